@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from clickstrata.operators import assignment, features as feat, hits as hit_ops
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports
+from clickstrata.plans import analysis, other_inputs, uploads
 from clickstrata.plans.clustering import cluster_hosts, cluster_report
 from clickstrata.plans.featurize import featurize
+from clickstrata.session import workspace
+from clickstrata.sources import feature_file, log_table, merge, runs
 from clickstrata.sources.log_lines import read_log as read_log_lines
 from clickstrata.sources.tables import read_table
 
@@ -283,3 +286,206 @@ def analyze_hosts(spark: SparkSession, tables: str) -> DataFrame:
     """Cluster report computed in memory (no stored run)."""
     f, c = _clustered(spark, tables)
     return cluster_report(c, f.vocabulary.frame, 1)
+
+
+# ------------------------------------------------------------------ feature files
+
+
+def read_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted feature-file lines as (line_id, host, features)."""
+    return feature_file.read_features(read_table(spark, tables, "feature_lines"))
+
+
+def validate_feature_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected feature-file lines with their reason, also written apart."""
+    lines = read_table(spark, tables, "feature_lines")
+    out = workspace(spark, "rejected-feature-lines")
+    feature_file.rejected_feature_lines(lines).write.parquet(f"{out}/rejected")
+    feature_file.read_features(lines).write.parquet(f"{out}/accepted")
+    return spark.read.parquet(f"{out}/rejected")
+
+
+def write_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the host vectors as a feature file and read its lines back."""
+    out = workspace(spark, "features")
+    rejected = feature_file.write_features(featurize(_lines(spark, tables)).vectors(), f"{out}/features")
+    rejected.write.parquet(f"{out}/rejected_hosts")
+    return feature_file.read_feature_file(spark, f"{out}/features")
+
+
+def feature_file_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
+    """Host vectors written as a feature file and read back: (host, features)."""
+    text = write_features(spark, tables)
+    return feature_file.read_features(text.withColumn("line_id", F.monotonically_increasing_id())).select(
+        "host", "features"
+    )
+
+
+def cluster_feature_file(spark: SparkSession, tables: str) -> DataFrame:
+    """The standalone feature-file clustering job (threshold 5)."""
+    lines = read_table(spark, tables, "feature_lines")
+    return other_inputs.cluster_feature_file(spark, lines, workspace(spark, "feature-clusters"), 5)
+
+
+def kmeans_from_seeds(spark: SparkSession, tables: str) -> DataFrame:
+    """k-means on the feature file from start centroid set 'set_a'."""
+    return other_inputs.kmeans_from_seeds(
+        read_table(spark, tables, "feature_lines"), read_table(spark, tables, "start_centroids"), "set_a"
+    )
+
+
+# ----------------------------------------------------------------- tables and runs
+
+
+def read_log_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line through the standard seven-column declaration."""
+    lines = read_log_lines(_lines(spark, tables))
+    return log_table.read_typed(lines, keep=("upload_id", "line_no"))
+
+
+def _landed(spark: SparkSession, tables: str) -> tuple[str, str]:
+    root = workspace(spark, "runs")
+    run_id = runs.new_run_id()
+    runs.land_log(_lines(spark, tables), runs.run_path(root, run_id, "data"))
+    return root, run_id
+
+
+def create_log_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Land the log and register the standard typed table over it."""
+    root, run_id = _landed(spark, tables)
+    return log_table.create_log_table(spark, run_id, runs.run_path(root, run_id, "data"))
+
+
+def drop_log_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Register, then drop the table; the landed lines are still readable."""
+    root, run_id = _landed(spark, tables)
+    log_table.create_log_table(spark, run_id, runs.run_path(root, run_id, "data"))
+    log_table.drop_log_table(spark, run_id)
+    if spark.catalog.tableExists(run_id):
+        raise RuntimeError(f"table {run_id} is still registered")
+    return runs.read_landed(spark, root, run_id)
+
+
+def validate_table_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Check each upload's declared column names and types."""
+    return log_table.validate_upload_columns(read_table(spark, tables, "upload_columns"))
+
+
+def list_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs among the listed folders, with decoded creation time."""
+    return runs.list_runs(read_table(spark, tables, "run_folders"))
+
+
+def ingest_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Land every upload as its own run."""
+    return runs.ingest_uploads(spark, _lines(spark, tables), workspace(spark, "runs"))
+
+
+def merge_log_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Upsert all log rows into an empty landed table twice (idempotent)."""
+    target = workspace(spark, "merged-log") + "/log_lines"
+    lines = _lines(spark, tables)
+    merge.merge_log_lines(spark, target, lines)
+    merge.merge_log_lines(spark, target, lines)
+    return merge.read_merged(spark, target)
+
+
+def analyze_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole run over all of log_lines; returns the cluster report."""
+    return analysis.analyze_log(spark, _lines(spark, tables), workspace(spark, "runs"))
+
+
+def analyze_log_alpha(spark: SparkSession, tables: str) -> DataFrame:
+    """The variant run: letters-only sections and signature threshold 5."""
+    options = analysis.AnalysisOptions(rule="letters", threshold=5)
+    return analysis.analyze_log(spark, _lines(spark, tables), workspace(spark, "runs"), options=options)
+
+
+def featurize_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Host vectors, also storing the feature file, vocabulary and totals."""
+    root = workspace(spark, "featurized")
+    f = featurize(_lines(spark, tables))
+    feature_file.write_features(f.vectors(), f"{root}/features")
+    f.vocabulary.frame.write.parquet(f"{root}/vocabulary")
+    f.totals().write.parquet(f"{root}/section_totals")
+    return f.vectors()
+
+
+def _stored_run(spark: SparkSession, tables: str) -> tuple[str, str]:
+    root = workspace(spark, "runs")
+    run_id = runs.new_run_id()
+    analysis.analyze_log(spark, _lines(spark, tables), root, run_id)
+    return root, run_id
+
+
+def cluster_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster report of a stored run, read from its saved tables."""
+    root, run_id = _stored_run(spark, tables)
+    return analysis.stored_cluster_report(spark, root, run_id).drop("signature")
+
+
+def section_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Popular sections of a stored run, read from its saved totals."""
+    root, run_id = _stored_run(spark, tables)
+    return analysis.stored_section_report(spark, root, run_id)
+
+
+def save_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    """Store a run and read back its section totals and cluster sizes."""
+    root, run_id = _stored_run(spark, tables)
+    return runs.load_summaries(spark, root, run_id)
+
+
+def load_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    """Two runs side by side (all lines; the first upload only); load the first."""
+    lines = _lines(spark, tables)
+    root = workspace(spark, "runs")
+    run_a, run_b = "table_1", "table_2"
+    analysis.analyze_log(spark, lines, root, run_a)
+    first = uploads.first_upload(lines)
+    analysis.analyze_log(spark, lines.filter(F.col("upload_id") == first), root, run_b)
+    return runs.load_summaries(spark, root, run_a)
+
+
+def write_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Members stored partitioned by cluster_id, read back."""
+    root, run_id = _stored_run(spark, tables)
+    return analysis.read_members(spark, root, run_id).select("cluster_id", "host", "features")
+
+
+def analyze_each_upload(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole analysis per upload, each stored as its own run."""
+    return uploads.analyze_each_upload(spark, _lines(spark, tables), workspace(spark, "runs"))
+
+
+def score_hosts_with_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Hosts of every upload scored with the model of the first upload."""
+    return uploads.score_hosts_with_model(spark, _lines(spark, tables), workspace(spark, "model"))
+
+
+# ------------------------------------------------------------------ other inputs
+
+
+def events_access_log(spark: SparkSession, tables: str) -> DataFrame:
+    """An access log derived from the event table."""
+    return other_inputs.events_access_log(read_table(spark, tables, "events"))
+
+
+def analyze_events_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Clusters of the event-derived log's visitors."""
+    return other_inputs.analyze_events_log(read_table(spark, tables, "events"))
+
+
+def cluster_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Reproducible k-means over the embedding vectors."""
+    return other_inputs.cluster_embeddings(read_table(spark, tables, "embeddings"))
+
+
+def page_url_sections(spark: SparkSession, tables: str) -> DataFrame:
+    """Section of each stored page's URL path."""
+    return other_inputs.page_url_sections(read_table(spark, tables, "pages"))
+
+
+def kmeans_scalable_init(spark: SparkSession, tables: str) -> DataFrame:
+    """Spark ML k-means with k-means|| seeding over host vectors."""
+    return other_inputs.builtin_kmeans(featurize(_lines(spark, tables)).vectors())

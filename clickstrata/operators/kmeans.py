@@ -208,19 +208,20 @@ class KMeansModel:
     def _broadcast(self, spark):
         return spark.sparkContext.broadcast(self.centroids)
 
-    def assign(self, points: DataFrame, all_distances: bool = False) -> DataFrame:
+    def assign(self, points: DataFrame, all_distances: bool = False, dense: bool = False) -> DataFrame:
         """Points with ``cluster_id`` and ``dist`` to the nearest centroid (ties
-        to the lowest id); with ``all_distances``, one row per centroid."""
+        to the lowest id), plus the dense vector as ``features`` when ``dense``;
+        with ``all_distances``, one row per point and centroid instead."""
         spark = points.sparkSession
         bc = self._broadcast(spark)
-        fields = [f for f in points.schema.fields]
+        fields = list(points.schema.fields)
         if all_distances:
             fields = [f for f in fields if f.name not in ("idx", "val")]
-        out_schema = T.StructType(
-            fields
-            + [T.StructField("cluster_id", T.IntegerType()), T.StructField("dist", T.DoubleType())]
-        )
-        kernel = assign_kernel(bc, self.group, self.distance, out_schema, all_distances)
+        extra = [T.StructField("cluster_id", T.IntegerType()), T.StructField("dist", T.DoubleType())]
+        if dense and not all_distances:
+            extra.append(T.StructField("features", T.ArrayType(T.DoubleType())))
+        out_schema = T.StructType(fields + extra)
+        kernel = assign_kernel(bc, self.group, self.distance, out_schema, all_distances, dense)
         return points.mapInArrow(kernel, out_schema)
 
     def centroid_frame(self, spark, dense: bool = True) -> DataFrame:

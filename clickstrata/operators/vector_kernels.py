@@ -13,6 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import types as T
 
@@ -21,17 +22,19 @@ _BLOCK_BUDGET = 2_000_000
 
 
 
-def _group_slices(batch: pa.RecordBatch, group: str | None):
-    """(group value, sub-batch) pairs of a record batch."""
+def _group_slices(batch: pa.RecordBatch, group):
+    """(group value, sub-batch) pairs of a record batch, split with Arrow compute."""
     if group is None:
         yield None, batch
         return
-    values = batch.column(group).to_pylist()
-    order: dict[Any, list[int]] = {}
-    for i, g in enumerate(values):
-        order.setdefault(g, []).append(i)
-    for g, rows in order.items():
-        yield g, batch.take(pa.array(rows, type=pa.int64()))
+    col = batch.column(group)
+    values = pc.unique(col)
+    if len(values) == 1:
+        yield values[0].as_py(), batch
+        return
+    for value in values:
+        if value.is_valid:
+            yield value.as_py(), batch.filter(pc.equal(col, value))
 
 
 def _sparse_arrays(batch: pa.RecordBatch):
@@ -122,9 +125,18 @@ def partial_sums_kernel(centroids_bc, group: str | None, mode: str):
     return run
 
 
-def assign_kernel(centroids_bc, group: str | None, mode: str, out_schema: T.StructType, all_distances: bool):
-    """mapInArrow function: every input column plus cluster_id and dist, or
-    with ``all_distances`` the keys with one row per centroid."""
+def _dense_list(offsets, idx, val, width: int) -> pa.Array:
+    n = len(offsets) - 1
+    dense = np.zeros((n, width))
+    dense[np.repeat(np.arange(n), np.diff(offsets)), idx] = val
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32)), pa.array(dense.reshape(-1)))
+
+
+def assign_kernel(centroids_bc, group, mode: str, out_schema: T.StructType, all_distances: bool, dense: bool):
+    """mapInArrow function: every input column plus cluster_id and dist (and
+    the dense ``features`` when asked), or with ``all_distances`` the keys
+    with one row per centroid."""
+    added = ("cluster_id", "dist", "features")
 
     def run(batches):
         table = centroids_bc.value
@@ -136,24 +148,19 @@ def assign_kernel(centroids_bc, group: str | None, mode: str, out_schema: T.Stru
                 offsets, idx, val = _sparse_arrays(part)
                 dist = _distances(offsets, idx, val, cent, mode)
                 n, k = dist.shape
+                passed = [f.name for f in out_schema.fields if f.name not in added]
                 if all_distances:
                     take = pa.array(np.repeat(np.arange(n), k))
-                    cols = {
-                        f.name: part.column(f.name).take(take)
-                        for f in out_schema.fields
-                        if f.name not in ("cluster_id", "dist")
-                    }
+                    cols = {name: part.column(name).take(take) for name in passed}
                     cols["cluster_id"] = pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), n))
                     cols["dist"] = pa.array(dist.reshape(-1))
                 else:
                     assign = dist.argmin(axis=1)
-                    cols = {
-                        f.name: part.column(f.name)
-                        for f in out_schema.fields
-                        if f.name not in ("cluster_id", "dist")
-                    }
+                    cols = {name: part.column(name) for name in passed}
                     cols["cluster_id"] = pa.array((assign + 1).astype(np.int32))
                     cols["dist"] = pa.array(dist[np.arange(n), assign])
+                    if dense:
+                        cols["features"] = _dense_list(offsets, idx, val, cent.shape[1])
                 yield pa.RecordBatch.from_pydict(cols)
 
     return run
