@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RUN_PREFIX = "table_"
-RUN_NAME_PATTERN = "^table_[0-9]+$"
+RUN_NAME_PATTERN = r"^table_[0-9]+\z"
 
 # Largest millisecond count a Spark timestamp can hold (microseconds fit a long).
 _MAX_MILLIS = 9223372036854775

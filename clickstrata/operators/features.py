@@ -184,3 +184,49 @@ def approx_distinct_hosts_by_upload(hits: DataFrame, rsd: float = DISTINCT_SKETC
     return hits.groupBy("upload_id").agg(
         F.greatest(F.approx_count_distinct("host", rsd), F.lit(1)).cast("double").alias("hosts_estimate")
     )
+
+
+# Reference SQL (DuckDB) for the featurization jobs; each starts from the hit
+# rules of ``clickstrata.operators.hits.LINES_SQL``.
+def _on_hits(tail: str) -> str:
+    from clickstrata.operators.hits import LINES_SQL
+
+    return LINES_SQL + tail
+
+
+HOST_SECTION_COUNTS_SQL = _on_hits(
+    "SELECT host, section, count(*)::BIGINT AS hits FROM hits GROUP BY host, section"
+)
+SECTION_TOTALS_SQL = _on_hits("SELECT section, count(*)::BIGINT AS hits FROM hits GROUP BY section")
+POPULAR_SECTIONS_SQL = _on_hits(
+    "SELECT section, count(*)::BIGINT AS hits FROM hits GROUP BY section HAVING count(*) > 5 ORDER BY section"
+)
+POPULAR_SECTIONS_ALPHA_SQL = _on_hits(
+    "SELECT letters_section AS section, count(*)::BIGINT AS hits FROM hits "
+    "GROUP BY letters_section HAVING count(*) > 5 ORDER BY section"
+)
+SECTION_VOCABULARY_SQL = _on_hits(
+    "SELECT (row_number() OVER (ORDER BY section))::INTEGER AS section_id, section "
+    "FROM (SELECT DISTINCT section FROM hits)"
+)
+HOST_VECTORS_SQL = _on_hits("""
+, vocab AS (SELECT row_number() OVER (ORDER BY section) AS section_id, section FROM (SELECT DISTINCT section FROM hits)),
+counts AS (SELECT host, section, count(*) AS hits FROM hits GROUP BY host, section),
+grid AS (SELECT h.host, v.section_id, v.section FROM (SELECT DISTINCT host FROM hits) h CROSS JOIN vocab v)
+SELECT g.host, list(coalesce(c.hits, 0)::DOUBLE ORDER BY g.section_id) AS features
+FROM grid g LEFT JOIN counts c ON c.host = g.host AND c.section = g.section
+GROUP BY g.host
+""")
+HOST_HIT_TOTALS_SQL = _on_hits(
+    "SELECT host, count(*)::BIGINT AS hits, count(DISTINCT section)::BIGINT AS sections FROM hits GROUP BY host"
+)
+SECTION_DISTINCT_HOSTS_SQL = _on_hits(
+    "SELECT section, count(DISTINCT host)::BIGINT AS hosts, count(*)::BIGINT AS hits FROM hits GROUP BY section"
+)
+SECTION_TOTALS_BY_UPLOAD_SQL = _on_hits(
+    "SELECT upload_id, section, count(*)::BIGINT AS hits FROM hits GROUP BY upload_id, section"
+)
+VOCABULARY_SIZE_GUARD_SQL = _on_hits(
+    "SELECT count(DISTINCT section)::BIGINT AS sections, count(DISTINCT host)::BIGINT AS hosts, "
+    "count(*)::BIGINT AS hits FROM hits"
+)

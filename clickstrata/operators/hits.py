@@ -127,3 +127,59 @@ def malformed_line_summary(lines: DataFrame) -> DataFrame:
         "upload_id", "reason", "lines", "total_lines"
     )
 
+
+
+# Reference SQL (DuckDB) for the hit rules, used by the tests to check the
+# jobs above over the same tables registered as views.
+LINES_SQL = """
+WITH lines AS (
+    SELECT DISTINCT upload_id, line_no, line_text FROM log_lines
+),
+judged AS (
+    SELECT upload_id, line_no, line_text,
+           string_split(line_text, chr(9)) AS f,
+           regexp_replace(string_split(line_text, chr(9))[1], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS host,
+           string_split(line_text, chr(9))[5] AS url
+    FROM lines
+),
+reasons AS (
+    SELECT *, CASE WHEN len(f) < 5 THEN 'too_few_fields'
+                   WHEN host = '' THEN 'empty_host'
+                   WHEN url = '' THEN 'empty_url' END AS reason
+    FROM judged
+),
+hits AS (
+    SELECT upload_id, line_no, host, url, line_text,
+           CASE WHEN contains(url, '/') THEN regexp_extract(url, '/[a-zA-Z1-9-]*', 0) ELSE url END AS section,
+           CASE WHEN contains(url, '/') THEN regexp_extract(url, '/[a-zA-Z]*', 0) ELSE url END AS letters_section
+    FROM reasons WHERE reason IS NULL
+)
+"""
+
+READ_LOG_SQL = LINES_SQL + "SELECT upload_id, line_no, line_text FROM lines"
+
+PARSE_HITS_SQL = LINES_SQL + "SELECT upload_id, line_no, host, url FROM hits"
+
+PARSE_HITS_SKIP_HEADER_SQL = LINES_SQL + (
+    "SELECT upload_id, line_no, host, url FROM hits "
+    "WHERE line_text <> 'host' || chr(9) || 'logname' || chr(9) || 'ts' || chr(9) || 'method' "
+    "|| chr(9) || 'url' || chr(9) || 'response' || chr(9) || 'bytes'"
+)
+
+URL_SECTION_SQL = LINES_SQL + "SELECT upload_id, line_no, host, url, section FROM hits"
+
+URL_SECTION_ALPHA_SQL = LINES_SQL + (
+    "SELECT upload_id, line_no, host, url, letters_section AS section FROM hits"
+)
+
+QUARANTINE_SQL = LINES_SQL + (
+    "SELECT upload_id, line_no, line_text, reason FROM reasons WHERE reason IS NOT NULL"
+)
+
+MALFORMED_SUMMARY_SQL = LINES_SQL + """
+SELECT r.upload_id, r.reason, count(*)::BIGINT AS lines, t.total_lines
+FROM reasons r
+JOIN (SELECT upload_id, count(*)::BIGINT AS total_lines FROM lines GROUP BY upload_id) t USING (upload_id)
+WHERE r.reason IS NOT NULL
+GROUP BY r.upload_id, r.reason, t.total_lines
+"""

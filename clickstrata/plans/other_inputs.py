@@ -165,3 +165,31 @@ def builtin_kmeans(vectors: DataFrame, k: int = km.DEFAULT_K, seed: int = 42) ->
     return centers.join(sizes, "cluster_id", "left").select(
         "cluster_id", "centroid", F.coalesce(F.col("count"), F.lit(0)).alias("hosts")
     )
+
+
+# Reference SQL (DuckDB) for the derived inputs.
+EVENTS_ACCESS_LOG_SQL = """
+SELECT event_id,
+       'h' || user_id::VARCHAR || '-' || (event_id % 4)::VARCHAR AS host,
+       '-' AS logname,
+       ts,
+       CASE WHEN event_type IN ('purchase', 'signup') THEN 'POST' ELSE 'GET' END AS method,
+       CASE WHEN k = 0 THEN '/'
+            WHEN k = 1 THEN 'index.html'
+            WHEN k = 2 THEN '/u' || user_id::VARCHAR || '/home.html'
+            WHEN k < 50 THEN '/topic-' || (user_id % 12)::VARCHAR || '/' || k::VARCHAR || '.html'
+            WHEN k IS NOT NULL THEN '/' || event_type || '/' || k::VARCHAR || '.html' END AS url,
+       (CASE WHEN event_type = 'error' THEN 404 ELSE 200 END)::INTEGER AS response,
+       floor(value * 100)::BIGINT AS bytes
+FROM (SELECT *, try_cast(nullif(regexp_extract(props, '[0-9]+', 0), '') AS BIGINT) AS k FROM events)
+"""
+
+PAGE_URL_SECTIONS_SQL = """
+SELECT page_id,
+       CASE WHEN contains(p, '/') THEN regexp_extract(p, '/[a-zA-Z1-9-]*', 0) ELSE p END AS section
+FROM (SELECT page_id,
+             CASE WHEN regexp_matches(url, '^[A-Za-z]+://')
+                  THEN coalesce(nullif(regexp_replace(url, '^[A-Za-z]+://[^/?#]*', ''), ''), '/')
+                  ELSE url END AS p
+      FROM pages)
+"""

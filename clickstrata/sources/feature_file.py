@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickstrata.functions.text import trim_blanks
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def feature_line(host: Column, features: Column) -> Column:
@@ -107,3 +107,58 @@ def rejected_feature_lines(lines: DataFrame, text: str = "line_text") -> DataFra
 def read_feature_file(spark, path: str) -> DataFrame:
     """A written feature file as (line_text) rows."""
     return spark.read.text(path).select(F.col("value").alias("line_text"))
+
+
+# Reference SQL (DuckDB) for reading a feature file, over the view feature_lines.
+FEATURE_LINES_SQL = """
+WITH parsed AS (
+    SELECT line_id, line_text,
+           len(string_split(line_text, '#')) - 1 AS hashes,
+           split_part(line_text, '#', 1) AS host,
+           list_filter(
+               list_transform(
+                   string_split(substr(line_text, strpos(line_text, '#') + 1), ','),
+                   lambda t: regexp_replace(t, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')),
+               lambda t: t <> '') AS tokens
+    FROM feature_lines
+),
+checked AS (
+    SELECT *, len(tokens) AS width,
+           len(list_filter(tokens, lambda t: NOT regexp_full_match(t, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'))) = 0 AS numeric,
+           CASE WHEN hashes = 0 THEN 'no_hash' WHEN hashes > 1 THEN 'many_hash' END AS hash_reason
+    FROM parsed
+),
+w AS (
+    SELECT width AS w FROM checked WHERE hash_reason IS NULL AND numeric
+    GROUP BY width ORDER BY count(*) DESC, width DESC LIMIT 1
+),
+judged AS (
+    SELECT c.*, CASE WHEN hash_reason IS NOT NULL THEN hash_reason
+                     WHEN NOT numeric THEN 'bad_number'
+                     WHEN w.w IS NULL OR width <> w.w THEN 'bad_width' END AS reason
+    FROM checked c LEFT JOIN w ON TRUE
+)
+"""
+
+READ_FEATURES_SQL = FEATURE_LINES_SQL + (
+    "SELECT line_id, host, list_transform(tokens, lambda t: t::DOUBLE) AS features "
+    "FROM judged WHERE reason IS NULL"
+)
+
+VALIDATE_FEATURE_LINES_SQL = FEATURE_LINES_SQL + (
+    "SELECT line_id, line_text, reason FROM judged WHERE reason IS NOT NULL"
+)
+
+
+def _vector_sql(tail: str) -> str:
+    from clickstrata.operators.features import HOST_VECTORS_SQL
+
+    return f"WITH vectors AS ({HOST_VECTORS_SQL}) {tail}"
+
+
+WRITE_FEATURES_SQL = _vector_sql(
+    "SELECT host || '#' || array_to_string(list_transform(features, lambda x: x::BIGINT::VARCHAR), ',') "
+    "AS line_text FROM vectors WHERE NOT contains(host, '#')"
+)
+
+FEATURE_FILE_ROUNDTRIP_SQL = _vector_sql("SELECT host, features FROM vectors WHERE NOT contains(host, '#')")

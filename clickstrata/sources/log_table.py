@@ -34,9 +34,9 @@ _INTEGER_TYPES = {
     "tinyint": "tinyint", "smallint": "smallint", "int": "int", "integer": "int",
     "bigint": "bigint", "long": "bigint",
 }
-_INTEGER_PATTERN = "^[+-]?[0-9]+$"
-_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 class InvalidDeclaration(ValueError):
@@ -239,3 +239,23 @@ def create_log_table(
 def drop_log_table(spark: SparkSession, name: str) -> None:
     """Remove the table from the catalog; its data files are left untouched."""
     spark.catalog.dropTempView(name)
+
+
+# Reference SQL (DuckDB) for the standard typed reading of log_lines.
+_TYPED_FIELDS_SQL = """
+    CASE WHEN f[1] IN ('', '\\N') THEN NULL ELSE f[1] END AS host,
+    CASE WHEN f[2] IN ('', '\\N') THEN NULL ELSE f[2] END AS logname,
+    CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(f[3], '%Y-%m-%d %H:%M:%S') END AS ts,
+    CASE WHEN f[4] IN ('', '\\N') THEN NULL ELSE f[4] END AS method,
+    CASE WHEN f[5] IN ('', '\\N') THEN NULL ELSE f[5] END AS url,
+    CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN try_cast(f[6] AS INTEGER) END AS response,
+    CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN try_cast(f[7] AS BIGINT) END AS bytes
+"""
+_SPLIT_LINES_SQL = """
+FROM (SELECT upload_id, line_no, string_split(line_text, chr(9)) AS f
+      FROM (SELECT DISTINCT upload_id, line_no, line_text FROM log_lines))
+"""
+READ_LOG_TABLE_SQL = "SELECT upload_id, line_no," + _TYPED_FIELDS_SQL + _SPLIT_LINES_SQL
+CREATE_LOG_TABLE_SQL = "SELECT" + _TYPED_FIELDS_SQL + _SPLIT_LINES_SQL
+DROP_LOG_TABLE_SQL = "SELECT line_text FROM (SELECT DISTINCT upload_id, line_no, line_text FROM log_lines)"

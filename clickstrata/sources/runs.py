@@ -166,3 +166,17 @@ def load_summaries(spark: SparkSession, root: str, run_id: str) -> DataFrame:
         F.col("hosts").alias("total"),
     )
     return totals.unionByName(sizes)
+
+
+# Reference SQL (DuckDB) for run listing and landing.
+LIST_RUNS_SQL = """
+SELECT folder_name AS run_id, make_timestamp(ms * 1000) AS created_at,
+       strftime(make_timestamp(ms * 1000), '%d-%m-%Y %I:%M') AS label
+FROM (SELECT folder_name, try_cast(substr(folder_name, 7) AS BIGINT) AS ms
+      FROM run_folders WHERE regexp_full_match(folder_name, 'table_[0-9]+'))
+WHERE ms IS NOT NULL
+"""
+
+INGEST_LOG_SQL = (
+    "SELECT upload_id AS run_id, count(DISTINCT line_no)::BIGINT AS lines FROM log_lines GROUP BY upload_id"
+)
