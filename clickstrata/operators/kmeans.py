@@ -241,10 +241,20 @@ class KMeansModel:
 
 
 def prepare_points(points: DataFrame) -> DataFrame:
-    """Checkpoint the points, cutting their lineage, and keep them in memory
-    for the passes; a lost executor re-reads the checkpoint files."""
-    checkpoint_dir(points.sparkSession)
-    return points.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    """Checkpoint the points (cutting their lineage) and keep them in memory
+    for the passes; a lost executor re-reads the checkpoint files.
+
+    Every pass is CPU-bound, so the points must span the cluster.  Large
+    point sets keep the partitioning adaptive execution gave them; a set that
+    was packed into fewer partitions than the session has cores is spread
+    evenly over the cores and checkpointed again (it is small, so this is cheap)."""
+    spark = points.sparkSession
+    checkpoint_dir(spark)
+    saved = points.checkpoint(eager=True)
+    cores = spark.sparkContext.defaultParallelism
+    if saved.rdd.getNumPartitions() < cores:
+        saved = saved.repartition(cores).checkpoint(eager=True)
+    return saved.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _check_centroid_volume(init: dict[Any, np.ndarray]) -> None:
@@ -256,6 +266,27 @@ def _check_centroid_volume(init: dict[Any, np.ndarray]) -> None:
         )
 
 
+def _scatter_stats(stats, current: dict[Any, np.ndarray], group: str | None):
+    """Per group: summed member vectors (k x width), member counts and cost,
+    from the combined partial-sum rows of one pass."""
+    sums = {g: np.zeros_like(c) for g, c in current.items()}
+    members = {g: np.zeros(c.shape[0], np.int64) for g, c in current.items()}
+    cost = {g: 0.0 for g in current}
+    cols = {name: stats.column(name).to_numpy(zero_copy_only=False) for name in ("cluster_id", "pos", "total", "members", "cost")}
+    groups = stats.column(group).to_pylist() if group else [None] * stats.num_rows
+    keys = np.array(groups, dtype=object)
+    for g in current:
+        mask = keys == g if group else np.ones(stats.num_rows, bool)
+        cid = cols["cluster_id"][mask] - 1
+        pos = cols["pos"][mask]
+        head = pos == 0
+        np.add.at(members[g], cid[head], cols["members"][mask][head])
+        cost[g] = float(cols["cost"][mask][head].sum())
+        body = ~head
+        np.add.at(sums[g], (cid[body], pos[body] - 1), cols["total"][mask][body])
+    return sums, members, cost
+
+
 def lloyd(
     points: DataFrame,
     init: dict[Any, np.ndarray],
@@ -299,20 +330,10 @@ def lloyd(
         stats = (
             partial.groupBy(*gcols, "cluster_id", "pos")
             .agg(F.sum("total").alias("total"), F.sum("members").alias("members"), F.sum("cost").alias("cost"))
-            .collect()
+            .toArrow()
         )
         bc.unpersist()
-        sums = {g: np.zeros_like(c) for g, c in current.items()}
-        members = {g: np.zeros(c.shape[0], np.int64) for g, c in current.items()}
-        cost = {g: 0.0 for g in current}
-        for r in stats:
-            g = r[group] if group else None
-            j = r["cluster_id"] - 1
-            if r["pos"] == 0:
-                members[g][j] += r["members"]
-                cost[g] += r["cost"]
-            else:
-                sums[g][j, r["pos"] - 1] += r["total"]
+        sums, members, cost = _scatter_stats(stats, current, group)
         for g, old in current.items():
             new = old.copy()
             filled = members[g] > 0
