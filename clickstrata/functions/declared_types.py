@@ -24,12 +24,13 @@ PLAIN_TYPES = (
     "binary", "decimal",
 )
 
-_TOKEN = re.compile(r"\s*(?:([A-Za-z_][A-Za-z0-9_]*)|(\d+)|(`(?:[^`]|``)+`)|([<>(),:]))")
+# Blanks (characters U+0000 to U+0020) may surround any token.
+_TOKEN = re.compile(r"[\x00-\x20]*(?:([A-Za-z_][A-Za-z0-9_]*)|([0-9]+)|(`(?:[^`]|``)+`)|([<>(),:]))")
 
 
 def _tokens(text: str):
     pos, out = 0, []
-    text = text.strip()
+    text = text.strip("".join(chr(c) for c in range(0x21)))
     while pos < len(text):
         m = _TOKEN.match(text, pos)
         if not m or m.end() == pos:

@@ -84,7 +84,7 @@ def host_section_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def section_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Hits per section."""
-    return feat.section_totals(feat.host_section_counts(_section_hits(spark, tables)))
+    return feat.section_hit_totals(_section_hits(spark, tables))
 
 
 def popular_sections(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,8 +94,7 @@ def popular_sections(spark: SparkSession, tables: str) -> DataFrame:
 
 def popular_sections_alpha(spark: SparkSession, tables: str) -> DataFrame:
     """Popular sections under the letters-only rule."""
-    counts = feat.host_section_counts(_section_hits(spark, tables, "letters"))
-    return feat.popular_sections(feat.section_totals(counts), 5)
+    return feat.popular_sections(feat.section_hit_totals(_section_hits(spark, tables, "letters")), 5)
 
 
 def section_vocabulary(spark: SparkSession, tables: str) -> DataFrame:

@@ -43,6 +43,11 @@ def section_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("section").agg(F.sum("hits").alias("hits"))
 
 
+def section_hit_totals(hits: DataFrame) -> DataFrame:
+    """Hits per section counted straight from hits (one shuffle, combined map-side)."""
+    return hits.groupBy("section").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def popular_sections(totals: DataFrame, threshold: int = 5) -> DataFrame:
     """Sections with strictly more than ``threshold`` hits, in code-point order."""
     return totals.filter(F.col("hits") > threshold).orderBy("section")

@@ -69,8 +69,8 @@ class EmptyInput(ValueError):
 
 
 def seed_digest(key: Column, seed: str = DEFAULT_SEED) -> Column:
-    """Lower-case hex MD5 of the UTF-8 text '<seed>:<key>'."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    """Lower-case hex MD5 of the UTF-8 text '<seed>:<key>' (a null key adds nothing)."""
+    return F.md5(F.concat_ws("", F.lit(f"{seed}:"), key.cast("string")))
 
 
 def dense_order_key(idx: Column, val: Column, width: int | Column) -> Column:

@@ -14,10 +14,12 @@ LINE_KEY = ["upload_id", "line_no"]
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (upload_id, line_no).
 
-    Rows sharing a key are copies, so any one of them may stand for the line.
-    The key is spread evenly, so this shuffle is free of hot keys, and Spark
-    combines copies map-side before it."""
-    return lines.dropDuplicates(LINE_KEY)
+    Rows sharing a key are copies, equal in every column, and every column
+    derived from them is equal too; so distinct rows are distinct lines.
+    Plain ``distinct`` keeps the merge a hash aggregation that combines copies
+    map-side (picking one copy per key would sort the whole log instead), and
+    its shuffle is keyed by the line itself, free of hot keys."""
+    return lines.distinct()
 
 
 def read_log(lines: DataFrame) -> DataFrame:

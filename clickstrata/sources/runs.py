@@ -37,8 +37,14 @@ MANIFEST = "_manifest"
 SUMMARY_TABLES = ("vocabulary", "section_totals", "centroids", "cluster_sizes", "signatures")
 
 
+_last_millis = 0
+
+
 def new_run_id() -> str:
-    return f"table_{int(time.time() * 1000)}"
+    """'table_<epoch ms>', strictly increasing within this process."""
+    global _last_millis
+    _last_millis = max(int(time.time() * 1000), _last_millis + 1)
+    return f"table_{_last_millis}"
 
 
 def run_path(root: str, run_id: str, part: str = "") -> str:
@@ -62,7 +68,7 @@ def _text_lines(lines: DataFrame, group: list[str]) -> DataFrame:
 def land_log(lines: DataFrame, path: str) -> None:
     """Write one log's distinct lines as text, in (upload_id, line_no) order,
     replacing whatever was at ``path``."""
-    _text_lines(distinct_lines(lines), []).write.mode("overwrite").option("lineSep", "\n").text(path)
+    _text_lines(distinct_lines(lines.select(*LINE_KEY, "line_text")), []).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def ingest_uploads(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
