@@ -21,8 +21,10 @@ assigned to the final centroids.
 Execution: the points are checkpointed once.  Each pass is one Spark job: an
 Arrow-batched kernel assigns the points of each partition and sums them per
 cluster inside the task, and only those partial sums (at most k x width
-values per task) are shuffled and combined.  Only the k centroids of each
-group travel to the driver and back as a broadcast.
+values per task) leave it: Spark combines them with a small shuffle, or, when
+tasks x k x width is below ``DIRECT_COMBINE_ROWS``, the driver adds them up
+from Arrow without that extra stage.  Only the k centroids of each group
+travel back to the tasks, as a broadcast.
 
 Distances: ``distance='exact'`` sums squared differences over all positions
 in order, the plain definition.  ``distance='sparse'`` uses
@@ -54,6 +56,11 @@ DEFAULT_MAX_ITER = 100
 # (groups x k x width); 50 million doubles are 400 MB.
 MAX_CENTROID_VALUES = 50_000_000
 
+# Largest number of per-task partial-sum rows (tasks x k x (width + 1))
+# combined on the driver straight from Arrow; above it Spark combines them
+# with a shuffle first, so the driver only ever receives k x width values.
+DIRECT_COMBINE_ROWS = 2_000_000
+
 # Salt buckets for the per-group top-k of the seeding, so that one group
 # holding most of the points is still ranked by many tasks.
 _SEED_SALTS = 64
@@ -321,17 +328,19 @@ def lloyd(
         ]
     )
     gcols = [group] if group else []
+    partial_rows = points.rdd.getNumPartitions() * sum(c.shape[0] * (c.shape[1] + 1) for c in init.values())
+    combine_in_spark = partial_rows > DIRECT_COMBINE_ROWS
     for pass_no in range(1, max_iter + 1):
         if not active:
             break
         current = {g: model.centroids[g] for g in active}
         bc = spark.sparkContext.broadcast(current)
         partial = points.mapInArrow(partial_sums_kernel(bc, group, distance), stat_schema)
-        stats = (
-            partial.groupBy(*gcols, "cluster_id", "pos")
-            .agg(F.sum("total").alias("total"), F.sum("members").alias("members"), F.sum("cost").alias("cost"))
-            .toArrow()
-        )
+        if combine_in_spark:
+            partial = partial.groupBy(*gcols, "cluster_id", "pos").agg(
+                F.sum("total").alias("total"), F.sum("members").alias("members"), F.sum("cost").alias("cost")
+            )
+        stats = partial.toArrow()
         bc.unpersist()
         sums, members, cost = _scatter_stats(stats, current, group)
         for g, old in current.items():
