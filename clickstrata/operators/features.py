@@ -118,22 +118,23 @@ def host_points(counts: DataFrame, vocabulary: DataFrame, keys: list[str] | None
 
 def host_vectors(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Dense host vectors: host, features (raw hits per vocabulary section, 0 if none)."""
-    entries = _entries(counts, vocabulary.frame, ["host"])
-    lookups = entries.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.struct("section_id", "hits"))).alias("m")
-    )
-    return lookups.select("host", dense_from_map("m", vocabulary.size).alias("features"))
+    return dense_vectors(host_points(counts, vocabulary.frame), vocabulary.size)
+
+
+def dense_vectors(points: DataFrame, width: int, keys: list[str] | None = None) -> DataFrame:
+    """Sparse rows (keys, idx, val) expanded to (keys, features) of ``width`` doubles.
 
+    The expansion runs on Arrow batches inside the tasks; a per-element SQL
+    lambda would cost a map lookup per vector element."""
+    from pyspark.sql import types as T
 
-def dense_from_map(lookup: str, width: int):
-    """A dense vector of ``width`` doubles from a map of 1-based position to value.
+    from clickstrata.operators.vector_kernels import densify_kernel
 
-    The map must be a column produced upstream (for example by an aggregate),
-    so that it is built once per row, not once per element."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda i: F.coalesce(F.try_element_at(F.col(lookup), i), F.lit(0.0)),
+    keys = keys or [c for c in points.columns if c not in ("idx", "val")]
+    schema = T.StructType(
+        [points.schema[k] for k in keys] + [T.StructField("features", T.ArrayType(T.DoubleType()))]
     )
+    return points.mapInArrow(densify_kernel(width, keys), schema)
 
 
 def host_hit_totals(hits: DataFrame) -> DataFrame:

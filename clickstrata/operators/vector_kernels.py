@@ -132,6 +132,23 @@ def _dense_list(offsets, idx, val, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32)), pa.array(dense.reshape(-1)))
 
 
+def densify_kernel(width: int, keep: list[str]):
+    """mapInArrow function: the ``keep`` columns plus ``features``, the dense
+    vector of each sparse row, built in blocks of bounded size."""
+    block = max(1, _BLOCK_BUDGET // max(1, width))
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, block):
+                part = batch.slice(start, block)
+                offsets, idx, val = _sparse_arrays(part)
+                cols = {name: part.column(name) for name in keep}
+                cols["features"] = _dense_list(offsets, idx, val, width)
+                yield pa.RecordBatch.from_pydict(cols)
+
+    return run
+
+
 def assign_kernel(centroids_bc, group, mode: str, out_schema: T.StructType, all_distances: bool, dense: bool):
     """mapInArrow function: every input column plus cluster_id and dist (and
     the dense ``features`` when asked), or with ``all_distances`` the keys
