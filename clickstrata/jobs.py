@@ -23,6 +23,12 @@ from clickstrata.sources.log_lines import read_log as read_log_lines
 from clickstrata.sources.tables import read_table
 
 
+# The shared jobs read logs with malformed lines in them, so they leave those
+# lines out; the library's own default is to stop at the first one.
+DROP = "drop"
+STANDARD_RUN = analysis.AnalysisOptions(on_malformed=DROP)
+
+
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "log_lines")
 
@@ -37,7 +43,7 @@ def read_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_hits(spark: SparkSession, tables: str) -> DataFrame:
     """Hits of well-formed lines; malformed lines dropped."""
-    return hit_ops.parse_hits(_lines(spark, tables), on_malformed="drop")
+    return hit_ops.parse_hits(_lines(spark, tables), on_malformed=DROP)
 
 
 def parse_hits_strict(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,17 +53,17 @@ def parse_hits_strict(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_hits_skip_header(spark: SparkSession, tables: str) -> DataFrame:
     """Hits without header lines; malformed lines dropped."""
-    return hit_ops.parse_hits(_lines(spark, tables), on_malformed="drop", skip_header=True)
+    return hit_ops.parse_hits(_lines(spark, tables), on_malformed=DROP, skip_header=True)
 
 
 def url_section(spark: SparkSession, tables: str) -> DataFrame:
     """Hits with their section under the default rule."""
-    return hit_ops.section_hits(_lines(spark, tables), "default", keep_url=True)
+    return hit_ops.section_hits(_lines(spark, tables), "default", DROP, keep_url=True)
 
 
 def url_section_alpha(spark: SparkSession, tables: str) -> DataFrame:
     """Hits with their section under the letters-only rule."""
-    return hit_ops.section_hits(_lines(spark, tables), "letters", keep_url=True)
+    return hit_ops.section_hits(_lines(spark, tables), "letters", DROP, keep_url=True)
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,7 +80,7 @@ def malformed_line_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _section_hits(spark: SparkSession, tables: str, rule: str = "default") -> DataFrame:
-    return hit_ops.section_hits(_lines(spark, tables), rule)
+    return hit_ops.section_hits(_lines(spark, tables), rule, DROP)
 
 
 def host_section_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,7 +111,7 @@ def section_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 
 def host_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Dense hit vectors per host."""
-    return featurize(_lines(spark, tables)).vectors()
+    return featurize(_lines(spark, tables), on_malformed=DROP).vectors()
 
 
 def host_hit_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,13 +140,13 @@ def approx_section_distinct_hosts(spark: SparkSession, tables: str) -> DataFrame
 
     Copies of a line cannot change a distinct count, so the line-level
     de-duplication shuffle is skipped."""
-    hits = hit_ops.section_hits(_lines(spark, tables), dedupe=False)
+    hits = hit_ops.section_hits(_lines(spark, tables), on_malformed=DROP, dedupe=False)
     return feat.approx_section_distinct_hosts(hits)
 
 
 def approx_distinct_hosts_by_upload(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct hosts per upload (no de-duplication needed)."""
-    hits = hit_ops.section_hits(_lines(spark, tables), dedupe=False)
+    hits = hit_ops.section_hits(_lines(spark, tables), on_malformed=DROP, dedupe=False)
     return feat.approx_distinct_hosts_by_upload(hits)
 
 
@@ -155,14 +161,14 @@ def _seeds(f):
 
 def sample_centroids(spark: SparkSession, tables: str) -> DataFrame:
     """The k = 10 start centroids: cluster_id, centroid, host."""
-    f = featurize(_lines(spark, tables))
+    f = featurize(_lines(spark, tables), on_malformed=DROP)
     rows, dense = _seeds(f)
     out = [(r["cluster_id"], [float(x) for x in dense[i]], r["host"]) for i, r in enumerate(rows)]
     return spark.createDataFrame(out, "cluster_id int, centroid array<double>, host string")
 
 
 def _start(spark: SparkSession, tables: str):
-    f = featurize(_lines(spark, tables))
+    f = featurize(_lines(spark, tables), on_malformed=DROP)
     rows, dense = _seeds(f)
     start = spark.createDataFrame(
         [(r["cluster_id"], [float(x) for x in dense[i]]) for i, r in enumerate(rows)],
@@ -198,7 +204,7 @@ def centroid_shift(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _clustered(spark: SparkSession, tables: str, distance: str = "exact", rule: str = "default"):
-    f = featurize(_lines(spark, tables), rule)
+    f = featurize(_lines(spark, tables), rule, DROP)
     return f, cluster_hosts(f, distance=distance)
 
 
@@ -307,7 +313,7 @@ def validate_feature_lines(spark: SparkSession, tables: str) -> DataFrame:
 def write_features(spark: SparkSession, tables: str) -> DataFrame:
     """Write the host vectors as a feature file and read its lines back."""
     out = workspace(spark, "features")
-    rejected = feature_file.write_features(featurize(_lines(spark, tables)).vectors(), f"{out}/features")
+    rejected = feature_file.write_features(featurize(_lines(spark, tables), on_malformed=DROP).vectors(), f"{out}/features")
     rejected.write.parquet(f"{out}/rejected_hosts")
     return feature_file.read_feature_file(spark, f"{out}/features")
 
@@ -391,19 +397,19 @@ def merge_log_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def analyze_log(spark: SparkSession, tables: str) -> DataFrame:
     """The whole run over all of log_lines; returns the cluster report."""
-    return analysis.analyze_log(spark, _lines(spark, tables), workspace(spark, "runs"))
+    return analysis.analyze_log(spark, _lines(spark, tables), workspace(spark, "runs"), options=STANDARD_RUN)
 
 
 def analyze_log_alpha(spark: SparkSession, tables: str) -> DataFrame:
     """The variant run: letters-only sections and signature threshold 5."""
-    options = analysis.AnalysisOptions(rule="letters", threshold=5)
+    options = analysis.AnalysisOptions(rule="letters", threshold=5, on_malformed=DROP)
     return analysis.analyze_log(spark, _lines(spark, tables), workspace(spark, "runs"), options=options)
 
 
 def featurize_log(spark: SparkSession, tables: str) -> DataFrame:
     """Host vectors, also storing the feature file, vocabulary and totals."""
     root = workspace(spark, "featurized")
-    f = featurize(_lines(spark, tables))
+    f = featurize(_lines(spark, tables), on_malformed=DROP)
     feature_file.write_features(f.vectors(), f"{root}/features")
     f.vocabulary.frame.write.parquet(f"{root}/vocabulary")
     f.totals().write.parquet(f"{root}/section_totals")
@@ -413,7 +419,7 @@ def featurize_log(spark: SparkSession, tables: str) -> DataFrame:
 def _stored_run(spark: SparkSession, tables: str) -> tuple[str, str]:
     root = workspace(spark, "runs")
     run_id = runs.new_run_id()
-    analysis.analyze_log(spark, _lines(spark, tables), root, run_id)
+    analysis.analyze_log(spark, _lines(spark, tables), root, run_id, STANDARD_RUN)
     return root, run_id
 
 
@@ -440,9 +446,9 @@ def load_summaries(spark: SparkSession, tables: str) -> DataFrame:
     lines = _lines(spark, tables)
     root = workspace(spark, "runs")
     run_a, run_b = "table_1", "table_2"
-    analysis.analyze_log(spark, lines, root, run_a)
+    analysis.analyze_log(spark, lines, root, run_a, STANDARD_RUN)
     first = uploads.first_upload(lines)
-    analysis.analyze_log(spark, lines.filter(F.col("upload_id") == first), root, run_b)
+    analysis.analyze_log(spark, lines.filter(F.col("upload_id") == first), root, run_b, STANDARD_RUN)
     return runs.load_summaries(spark, root, run_a)
 
 
@@ -454,12 +460,12 @@ def write_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 def analyze_each_upload(spark: SparkSession, tables: str) -> DataFrame:
     """The whole analysis per upload, each stored as its own run."""
-    return uploads.analyze_each_upload(spark, _lines(spark, tables), workspace(spark, "runs"))
+    return uploads.analyze_each_upload(spark, _lines(spark, tables), workspace(spark, "runs"), on_malformed=DROP)
 
 
 def score_hosts_with_model(spark: SparkSession, tables: str) -> DataFrame:
     """Hosts of every upload scored with the model of the first upload."""
-    return uploads.score_hosts_with_model(spark, _lines(spark, tables), workspace(spark, "model"))
+    return uploads.score_hosts_with_model(spark, _lines(spark, tables), workspace(spark, "model"), on_malformed=DROP)
 
 
 # ------------------------------------------------------------------ other inputs
@@ -487,4 +493,4 @@ def page_url_sections(spark: SparkSession, tables: str) -> DataFrame:
 
 def kmeans_scalable_init(spark: SparkSession, tables: str) -> DataFrame:
     """Spark ML k-means with k-means|| seeding over host vectors."""
-    return other_inputs.builtin_kmeans(featurize(_lines(spark, tables)).vectors())
+    return other_inputs.builtin_kmeans(featurize(_lines(spark, tables), on_malformed=DROP).vectors())

@@ -21,34 +21,45 @@ EMPTY_HOST = "empty_host"
 EMPTY_URL = "empty_url"
 
 
-def _host(fields: Column) -> Column:
-    return trim_blanks(F.get(fields, 0))
+# Default field positions (from 0) of the host and the URL in a log line.
+HOST_FIELD = 0
+URL_FIELD = 4
 
 
-def _url(fields: Column) -> Column:
-    return F.get(fields, 4)
+def _host(fields: Column, host_field: int = HOST_FIELD) -> Column:
+    return trim_blanks(F.get(fields, host_field))
 
 
-def malformed_reason(line_text: Column) -> Column:
-    """The first malformed-line rule a line breaks, or null for a well-formed line."""
+def _url(fields: Column, url_field: int = URL_FIELD) -> Column:
+    return F.get(fields, url_field)
+
+
+def malformed_reason(line_text: Column, host_field: int = HOST_FIELD, url_field: int = URL_FIELD) -> Column:
+    """The first malformed-line rule a line breaks, or null for a well-formed line.
+
+    With the default positions a line needs five fields; in general it needs
+    enough fields to hold both the host and the URL."""
     fields = tab_fields(line_text)
+    needed = max(host_field, url_field) + 1
     return (
-        F.when(F.size(fields) < 5, F.lit(TOO_FEW_FIELDS))
-        .when(_host(fields) == "", F.lit(EMPTY_HOST))
-        .when(_url(fields) == "", F.lit(EMPTY_URL))
+        F.when(F.size(fields) < needed, F.lit(TOO_FEW_FIELDS))
+        .when(_host(fields, host_field) == "", F.lit(EMPTY_HOST))
+        .when(_url(fields, url_field) == "", F.lit(EMPTY_URL))
     )
 
 
-def _checked(lines: DataFrame, on_malformed: str, skip_header: bool) -> DataFrame:
+def _checked(
+    lines: DataFrame, on_malformed: str, skip_header: bool, host_field: int, url_field: int
+) -> DataFrame:
     """Lines with host, url and reason; malformed lines dropped or failing the job."""
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
     fields = tab_fields(F.col("line_text"))
     out = lines.select(
         "upload_id", "line_no",
-        _host(fields).alias("host"),
-        _url(fields).alias("url"),
-        malformed_reason(F.col("line_text")).alias("reason"),
+        _host(fields, host_field).alias("host"),
+        _url(fields, url_field).alias("url"),
+        malformed_reason(F.col("line_text"), host_field, url_field).alias("reason"),
         *([F.col("line_text")] if skip_header else []),
     )
     if skip_header:
@@ -66,29 +77,37 @@ def _checked(lines: DataFrame, on_malformed: str, skip_header: bool) -> DataFram
     return out.filter(F.col("reason").isNull()).drop("reason")
 
 
-def parse_hits(lines: DataFrame, on_malformed: str = "drop", skip_header: bool = False) -> DataFrame:
+def parse_hits(
+    lines: DataFrame,
+    on_malformed: str = "fail",
+    skip_header: bool = False,
+    host_field: int = HOST_FIELD,
+    url_field: int = URL_FIELD,
+) -> DataFrame:
     """Hits of a log: upload_id, line_no, host (trimmed), url (raw).
 
-    ``on_malformed='fail'`` stops the job at the first malformed line with its
-    rule and position; ``'drop'`` leaves malformed lines out.  With
+    By default the job stops at the first malformed line, naming its rule and
+    position; ``on_malformed='drop'`` leaves malformed lines out instead.  With
     ``skip_header`` a line that is exactly the seven header names is not a hit."""
-    return distinct_lines(_checked(lines, on_malformed, skip_header))
+    return distinct_lines(_checked(lines, on_malformed, skip_header, host_field, url_field))
 
 
 def section_hits(
     lines: DataFrame,
     rule: str = "default",
-    on_malformed: str = "drop",
+    on_malformed: str = "fail",
     keep_url: bool = False,
     skip_header: bool = False,
     dedupe: bool = True,
+    host_field: int = HOST_FIELD,
+    url_field: int = URL_FIELD,
 ) -> DataFrame:
     """Hits with their site section: upload_id, line_no, host, [url,] section.
 
     The section is computed before copies of a line are merged, so the long
     URL need not travel through that shuffle when it is not kept.  Jobs that
     only count distinct values may pass ``dedupe=False`` to skip the merge."""
-    checked = _checked(lines, on_malformed, skip_header).withColumn(
+    checked = _checked(lines, on_malformed, skip_header, host_field, url_field).withColumn(
         "section", url_section(F.col("url"), rule)
     )
     columns = [*LINE_KEY, "host", *(["url"] if keep_url else []), "section"]

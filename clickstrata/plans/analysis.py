@@ -41,7 +41,7 @@ class AnalysisOptions:
     max_iter: int = km.DEFAULT_MAX_ITER
     distance: str = "exact"
     vocabulary_limit: int | None = feat.DEFAULT_VOCABULARY_LIMIT
-    on_malformed: str = "drop"
+    on_malformed: str = "fail"
     columns: tuple = log_table.STANDARD_COLUMNS
     types: tuple = log_table.STANDARD_TYPES
 
@@ -112,12 +112,31 @@ def _store_clusters(
 ) -> None:
     members_path = runs.run_path(root, run_id, "members")
     members = c.model.assign(c.points, dense=True).select("cluster_id", "host", "features")
-    members.write.mode("overwrite").partitionBy("cluster_id").parquet(members_path)
+    write_members(members, members_path)
     runs.save_table(c.centroids(), root, run_id, "centroids")
     runs.save_table(c.sizes(), root, run_id, "cluster_sizes")
     runs.save_table(c.signatures(threshold), root, run_id, "signatures")
 
 
+def member_line(host: F.Column, features: F.Column) -> F.Column:
+    """'(host,[v1,v2,...])' with doubles written like 3.0 and 1.0E-4."""
+    values = F.array_join(F.transform(features, lambda x: x.cast("string")), ",")
+    return F.concat(F.lit("("), host, F.lit(",["), values, F.lit("])"))
+
+
+def write_members(members: DataFrame, path: str, text: bool = False) -> None:
+    """Store (cluster_id, host, features) with one folder per cluster_id, as
+    Parquet or as text lines '(host,[v1,...])'.  Reading one cluster back
+    prunes every other folder."""
+    writer = members.write.mode("overwrite").partitionBy("cluster_id")
+    if text:
+        members.select("cluster_id", member_line(F.col("host"), F.col("features")).alias("value")).write.mode(
+            "overwrite"
+        ).partitionBy("cluster_id").text(path)
+    else:
+        writer.parquet(path)
+
+
 def stored_cluster_report(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """(cluster_id, label, hosts, signature, sections) from a run's stored tables,
     ordered by cluster_id; no clustering is run."""

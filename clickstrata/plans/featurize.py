@@ -52,7 +52,7 @@ def featurize_hits(hits: DataFrame, vocabulary_limit: int | None = feat.DEFAULT_
 def featurize(
     lines: DataFrame,
     rule: str = "default",
-    on_malformed: str = "drop",
+    on_malformed: str = "fail",
     vocabulary_limit: int | None = feat.DEFAULT_VOCABULARY_LIMIT,
 ) -> Featurized:
     """Parse a log and featurize its hits under a section rule."""

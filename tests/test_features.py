@@ -69,6 +69,6 @@ def test_vectors_sum_to_the_number_of_hits(spark, data_dir):
     from clickstrata.sources.tables import read_table
 
     lines = read_table(spark, f"{data_dir}/sf0.001", "log_lines")
-    f = featurize(lines)
+    f = featurize(lines, on_malformed="drop")
     total = sum(sum(r["features"]) for r in f.vectors().collect())
-    assert total == section_hits(lines).count()
+    assert total == section_hits(lines, on_malformed="drop").count()

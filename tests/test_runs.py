@@ -4,10 +4,14 @@ from pyspark.sql import functions as F
 
 from clickstrata import storage
 from clickstrata.plans import analysis
+from clickstrata.plans.analysis import AnalysisOptions
 from clickstrata.sources import merge, runs
 from conftest import line, log_frame
 
 
+LENIENT = AnalysisOptions(on_malformed="drop")
+
+
 def small_log(spark):
     hosts = {"a": ["/x/1"] * 3 + ["/y/1"], "b": ["/x/2"] * 2 + ["/y/2"], "c": ["/y/3"] * 2 + ["/z/1"] * 6}
     return log_frame(spark, [line(h, u) for h, urls in hosts.items() for u in urls] + ["broken"])
@@ -24,7 +28,7 @@ def test_run_labels_from_folder_names(spark):
 
 
 def test_analysis_stores_a_complete_run(spark, scratch):
-    report = analysis.analyze_log(spark, small_log(spark), scratch, "table_100")
+    report = analysis.analyze_log(spark, small_log(spark), scratch, "table_100", LENIENT)
     rows = report.collect()
     assert [r["label"] for r in rows] == [f"Cluster_{i}" for i in range(1, len(rows) + 1)]
     assert sum(r["hosts"] for r in rows) == 3
@@ -42,8 +46,8 @@ def test_analysis_stores_a_complete_run(spark, scratch):
 
 def test_two_runs_stay_independent(spark, scratch):
     lines = small_log(spark)
-    analysis.analyze_log(spark, lines, scratch, "table_1")
-    analysis.analyze_log(spark, lines.filter(F.col("line_no") <= 4), scratch, "table_2")
+    analysis.analyze_log(spark, lines, scratch, "table_1", LENIENT)
+    analysis.analyze_log(spark, lines.filter(F.col("line_no") <= 4), scratch, "table_2", LENIENT)
     a = {(r[0], r[1]): r[2] for r in runs.load_summaries(spark, scratch, "table_1").collect()}
     b = {(r[0], r[1]): r[2] for r in runs.load_summaries(spark, scratch, "table_2").collect()}
     assert a[("section", "/z")] == 6 and ("section", "/z") not in b
@@ -53,9 +57,9 @@ def test_resume_replaces_a_partial_run(spark, scratch):
     lines = small_log(spark)
     runs.land_log(lines.filter(F.col("line_no") <= 2), runs.run_path(scratch, "table_5", "data"))
     assert not runs.has_manifest(spark, scratch, "table_5")
-    resumed = analysis.resume_analysis(spark, lines, scratch, "table_5").collect()
+    resumed = analysis.resume_analysis(spark, lines, scratch, "table_5", LENIENT).collect()
     assert runs.read_landed(spark, scratch, "table_5").count() == 16
-    again = analysis.resume_analysis(spark, lines, scratch, "table_5").collect()
+    again = analysis.resume_analysis(spark, lines, scratch, "table_5", LENIENT).collect()
     assert [tuple(r) for r in resumed] == [tuple(r) for r in again]
 
 
@@ -82,3 +86,20 @@ def test_merge_is_an_idempotent_upsert(spark, scratch):
     merge.merge_log_lines(spark, target, later)
     got = sorted((r[0], r[1], r[2]) for r in merge.read_merged(spark, target).collect())
     assert got == [("u", 1, "a"), ("u", 2, "b"), ("u", 3, "d"), ("v", 1, "c")]
+
+
+def test_strict_analysis_stops_without_a_manifest(spark, scratch):
+    import pytest
+
+    with pytest.raises(Exception, match="malformed log line"):
+        analysis.analyze_log(spark, small_log(spark), scratch, "table_7")
+    assert not runs.has_manifest(spark, scratch, "table_7")
+
+
+def test_members_as_text(spark, scratch):
+    members = spark.createDataFrame(
+        [(1, "a", [3.0, 1.0, 0.0]), (2, "b", [0.5, 0.0001, 2.0])], "cluster_id int, host string, features array<double>"
+    )
+    analysis.write_members(members, f"{scratch}/m", text=True)
+    got = {r[0] for r in spark.read.text(f"{scratch}/m/cluster_id=2").collect()}
+    assert got == {"(b,[0.5,1.0E-4,2.0])"}
