@@ -168,39 +168,39 @@ def sample_centroids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _start(spark: SparkSession, tables: str):
+    """Featurized log, its sparse points, start centroids (k rows) and their model."""
     f = featurize(_lines(spark, tables), on_malformed=DROP)
     rows, dense = _seeds(f)
     start = spark.createDataFrame(
         [(r["cluster_id"], [float(x) for x in dense[i]]) for i, r in enumerate(rows)],
         "cluster_id int, centroid array<double>",
     )
-    return f, f.vectors(), start
+    return f.points(), start, assignment.model_of(start.collect())
 
 
 def centroid_distances(spark: SparkSession, tables: str) -> DataFrame:
     """Squared distance of every host to every start centroid."""
-    _, vectors, start = _start(spark, tables)
-    return assignment.centroid_distances(vectors, start)
+    points, _, model = _start(spark, tables)
+    return assignment.centroid_distances(points, model)
 
 
 def assign_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest start centroid of every host."""
-    _, vectors, start = _start(spark, tables)
-    return assignment.assign_clusters(vectors, start).select("host", "cluster_id", "dist")
+    points, _, model = _start(spark, tables)
+    return assignment.assign_clusters(points, model).select("host", "cluster_id", "dist")
 
 
 def update_centroids(spark: SparkSession, tables: str) -> DataFrame:
     """Centroids after one assignment."""
-    _, vectors, start = _start(spark, tables)
-    assigned = assignment.assign_clusters(vectors, start)
-    return assignment.update_centroids(assigned, start)
+    points, start, model = _start(spark, tables)
+    return assignment.update_centroids(assignment.assign_clusters(points, model), start)
 
 
 def centroid_shift(spark: SparkSession, tables: str) -> DataFrame:
     """Shift of the first pass."""
-    _, vectors, start = _start(spark, tables)
-    assigned = assignment.assign_clusters(vectors, start)
-    return assignment.centroid_shift(start, assignment.update_centroids(assigned, start))
+    points, start, model = _start(spark, tables)
+    new = assignment.update_centroids(assignment.assign_clusters(points, model), start)
+    return assignment.centroid_shift(start, new)
 
 
 def _clustered(spark: SparkSession, tables: str, distance: str = "exact", rule: str = "default"):

@@ -14,7 +14,7 @@ bad_width.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.text import trim_blanks
@@ -51,8 +51,8 @@ def _tokens(line: Column) -> tuple[Column, Column, Column]:
 def judge_feature_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Every line with host, features (doubles) and reason (null when accepted).
 
-    The width W is found by one small aggregation (one row per distinct token
-    count) and joined back as a single broadcast row."""
+    The width W comes from one small aggregation (one row per distinct token
+    count); only that number reaches the driver."""
     hashes, host, tokens = _tokens(F.col(text))
     parsed = lines.select(
         "*",
@@ -70,17 +70,17 @@ def judge_feature_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
         .when(~F.col("_numeric"), F.lit("bad_number"))
     )
     parsed = parsed.withColumn("_early", early)
-    widths = (
+    common = (
         parsed.filter(F.col("_early").isNull())
         .groupBy("_width").agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_rank", F.row_number().over(Window.orderBy(F.desc("_n"), F.desc("_width"))))
-        .filter(F.col("_rank") == 1)
-        .select(F.col("_width").alias("_w"))
+        .orderBy(F.desc("_n"), F.desc("_width"))
+        .first()
     )
-    judged = parsed.join(F.broadcast(widths), F.lit(True), "left")
+    width = F.lit(common["_width"] if common else None).cast("int")
+    judged = parsed
     reason = F.coalesce(
         F.col("_early"),
-        F.when(F.col("_w").isNull() | (F.col("_width") != F.col("_w")), F.lit("bad_width")),
+        F.when(width.isNull() | (F.col("_width") != width), F.lit("bad_width")),
     )
     features = F.transform("_tokens", lambda t: t.cast("double"))
     return judged.select(

@@ -145,18 +145,22 @@ def test_sparse_distances_agree_with_exact(spark):
 
 
 def test_single_step_operators_agree_with_the_loop(spark):
-    vectors = {"a": [3.0, 1.0, 0.0], "b": [2.0, 1.0, 0.0], "c": [0.0, 2.0, 6.0], "d": [0.0, 2.0, 4.0]}
-    dense = spark.createDataFrame(list(vectors.items()), "host string, features array<double>")
-    start = spark.createDataFrame([(1, vectors["a"]), (2, vectors["b"])], "cluster_id int, centroid array<double>")
-    dists = {(r[0], r[1]): r[2] for r in assignment.centroid_distances(dense, start).collect()}
+    points = points_of(spark, TINY)
+    start = spark.createDataFrame([(1, [3.0, 1.0, 0.0]), (2, [2.0, 1.0, 0.0])], "cluster_id int, centroid array<double>")
+    model = assignment.model_of(start.collect())
+    dists = {(r[0], r[1]): r[2] for r in assignment.centroid_distances(points, model).collect()}
     assert dists[("c", 1)] == 9 + 1 + 36 and len(dists) == 8
-    assigned = assignment.assign_clusters(dense, start)
+    assigned = assignment.assign_clusters(points, model)
     assert {r["host"]: r["cluster_id"] for r in assigned.collect()} == {"a": 1, "b": 2, "c": 2, "d": 2}
     new = assignment.update_centroids(assigned, start)
     got = {r["cluster_id"]: (r["centroid"], r["hosts"]) for r in new.collect()}
     np.testing.assert_allclose(got[2][0], [2 / 3, 5 / 3, 10 / 3])
     assert got[1] == ([3.0, 1.0, 0.0], 1)
     assert abs(assignment.centroid_shift(start, new).first()["shift"] - 40 / 3) < 1e-9
+    loop = cluster_points(points, 3, k=2, init=model.centroids, max_iter=1)
+    np.testing.assert_array_equal(
+        loop.model.centroids[None], np.array([got[1][0], got[2][0]])
+    )
 
 
 def test_reports_label_and_name_sections(spark):
