@@ -494,3 +494,10 @@ def page_url_sections(spark: SparkSession, tables: str) -> DataFrame:
 def kmeans_scalable_init(spark: SparkSession, tables: str) -> DataFrame:
     """Spark ML k-means with k-means|| seeding over host vectors."""
     return other_inputs.builtin_kmeans(featurize(_lines(spark, tables), on_malformed=DROP).vectors())
+
+
+def list_stored_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Store one run per upload, then list the complete runs from their manifests."""
+    root = workspace(spark, "runs")
+    uploads.analyze_each_upload(spark, _lines(spark, tables), root, on_malformed=DROP).collect()
+    return runs.stored_runs(spark, root)

@@ -186,3 +186,12 @@ WHERE ms IS NOT NULL
 INGEST_LOG_SQL = (
     "SELECT upload_id AS run_id, count(DISTINCT line_no)::BIGINT AS lines FROM log_lines GROUP BY upload_id"
 )
+
+# Every upload stored as its own run, listed with its decoded creation time.
+LIST_STORED_RUNS_SQL = """
+SELECT upload_id AS run_id, make_timestamp(ms * 1000) AS created_at,
+       strftime(make_timestamp(ms * 1000), '%d-%m-%Y %I:%M') AS label
+FROM (SELECT DISTINCT upload_id, try_cast(substr(upload_id, 7) AS BIGINT) AS ms
+      FROM log_lines WHERE regexp_full_match(upload_id, 'table_[0-9]+'))
+WHERE ms IS NOT NULL
+"""
