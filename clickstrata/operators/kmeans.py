@@ -397,11 +397,33 @@ def grouped_kmeans(
     key: str = "host",
     distance: str = "exact",
 ) -> KMeansModel:
-    """Independent k-means per group value, all groups sharing each pass's job."""
+    """Independent k-means per group value, all groups sharing each pass's job.
+
+    When the centroids of all groups together exceed the broadcast bound,
+    the groups are run in chunks that each fit under it."""
     seeds = sample_centroids(points, 1 + max(widths.values(), default=0), k, seed, key, group)
-    rows = seeds.collect()
-    init = centroids_from_rows(rows, lambda g: widths[g], group)
-    return lloyd(points, init, group, tol, max_iter, distance)
+    init = centroids_from_rows(seeds.collect(), lambda g: widths[g], group)
+    if not init:
+        raise EmptyInput("k-means needs at least one point")
+    chunks, current, size = [], [], 0
+    for g in sorted(init, key=str):
+        values = init[g].size
+        if current and size + values > MAX_CENTROID_VALUES:
+            chunks.append(current)
+            current, size = [], 0
+        current.append(g)
+        size += values
+    chunks.append(current)
+    if len(chunks) == 1:
+        return lloyd(points, init, group, tol, max_iter, distance)
+    merged = KMeansModel(centroids={}, group=group, distance=distance, tol=tol)
+    for chunk in chunks:
+        part = lloyd(
+            points.filter(F.col(group).isin(chunk)), {g: init[g] for g in chunk}, group, tol, max_iter, distance
+        )
+        for attr in ("centroids", "passes", "converged", "final_shift", "trace"):
+            getattr(merged, attr).update(getattr(part, attr))
+    return merged
 
 
 def final_cost(assigned: DataFrame, group: str | None = None) -> DataFrame:

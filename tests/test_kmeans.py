@@ -172,3 +172,22 @@ def test_reports_label_and_name_sections(spark):
     vocab = spark.createDataFrame([(1, "/a"), (2, "/b"), (3, "/c")], "section_id int, section string")
     got = {r["cluster_id"]: r["sections"] for r in reports.cluster_sections(sigs, vocab).collect()}
     assert got == {1: "/a /c", 2: ""}
+
+
+def test_grouped_runs_match_separate_runs_even_in_chunks(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = []
+    for g in ("u1", "u2", "u3"):
+        for i in range(30):
+            vec = [float(x) for x in rng.poisson(1.0, 4)]
+            idx = [j + 1 for j, x in enumerate(vec) if x]
+            rows.append((g, f"{g}h{i}", idx, [vec[j - 1] for j in idx]))
+    points = spark.createDataFrame(rows, "upload_id string, host string, idx array<int>, val array<double>")
+    together = km.grouped_kmeans(points, {"u1": 4, "u2": 4, "u3": 4}, "upload_id", k=3)
+    monkeypatch.setattr(km, "MAX_CENTROID_VALUES", 12)
+    chunked = km.grouped_kmeans(points, {"u1": 4, "u2": 4, "u3": 4}, "upload_id", k=3)
+    for g in ("u1", "u2", "u3"):
+        alone = cluster_points(points.filter(F.col("upload_id") == g).drop("upload_id"), 4, k=3)
+        np.testing.assert_allclose(together.centroids[g], alone.model.centroids[None], rtol=1e-12)
+        np.testing.assert_allclose(chunked.centroids[g], alone.model.centroids[None], rtol=1e-12)
+        assert together.passes[g] == alone.model.passes[None] == chunked.passes[g]
