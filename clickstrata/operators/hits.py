@@ -135,10 +135,10 @@ def malformed_line_summary(lines: DataFrame) -> DataFrame:
 
     One pass over distinct lines: per upload, the total and one count per
     reason, so the hot upload is combined map-side like any other."""
-    judged = distinct_lines(
+    classified = distinct_lines(
         lines.select("upload_id", "line_no", malformed_reason(F.col("line_text")).alias("reason"))
     )
-    per_reason = judged.groupBy("upload_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    per_reason = classified.groupBy("upload_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
     with_total = per_reason.withColumn(
         "total_lines", F.sum("lines").over(Window.partitionBy("upload_id"))
     )
@@ -154,7 +154,7 @@ LINES_SQL = """
 WITH lines AS (
     SELECT DISTINCT upload_id, line_no, line_text FROM log_lines
 ),
-judged AS (
+classified AS (
     SELECT upload_id, line_no, line_text,
            string_split(line_text, chr(9)) AS f,
            regexp_replace(string_split(line_text, chr(9))[1], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS host,
@@ -165,7 +165,7 @@ reasons AS (
     SELECT *, CASE WHEN len(f) < 5 THEN 'too_few_fields'
                    WHEN host = '' THEN 'empty_host'
                    WHEN url = '' THEN 'empty_url' END AS reason
-    FROM judged
+    FROM classified
 ),
 hits AS (
     SELECT upload_id, line_no, host, url, line_text,

@@ -12,7 +12,7 @@ from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports
 from clickstrata.plans.clustering import cluster_points
 from clickstrata.plans.featurize import featurize_hits
-from clickstrata.sources.feature_file import judge_feature_lines
+from clickstrata.sources.feature_file import classify_feature_lines
 
 
 def events_access_log(events: DataFrame) -> DataFrame:
@@ -90,15 +90,15 @@ def page_url_sections(pages: DataFrame) -> DataFrame:
 def feature_points(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Accepted feature-file lines as sparse points (line_id, host, idx, val),
     the rejected lines (line_id, line_text, reason) and the width."""
-    judged = judge_feature_lines(lines).persist()
-    accepted = judged.filter(F.col("reason").isNull())
+    classified = classify_feature_lines(lines).persist()
+    accepted = classified.filter(F.col("reason").isNull())
     first = accepted.select(F.size("features")).first()
     if first is None:
         raise km.EmptyInput("the feature file has no readable lines")
     width = int(first[0])
     idx, val = km.dense_to_sparse(F.col("features"))
     points = accepted.select("line_id", "host", idx.alias("idx"), val.alias("val"))
-    rejected = judged.filter(F.col("reason").isNotNull()).select("line_id", "line_text", "reason")
+    rejected = classified.filter(F.col("reason").isNotNull()).select("line_id", "line_text", "reason")
     return points, rejected, width
 
 

@@ -48,7 +48,7 @@ def _tokens(line: Column) -> tuple[Column, Column, Column]:
     return hashes, host, tokens
 
 
-def judge_feature_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
+def classify_feature_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Every line with host, features (doubles) and reason (null when accepted).
 
     The width W comes from one small aggregation (one row per distinct token
@@ -77,13 +77,13 @@ def judge_feature_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
         .first()
     )
     width = F.lit(common["_width"] if common else None).cast("int")
-    judged = parsed
+    classified = parsed
     reason = F.coalesce(
         F.col("_early"),
         F.when(width.isNull() | (F.col("_width") != width), F.lit("bad_width")),
     )
     features = F.transform("_tokens", lambda t: t.cast("double"))
-    return judged.select(
+    return classified.select(
         *[c for c in lines.columns],
         F.col("_host").alias("host"),
         F.when(reason.isNull(), features).alias("features"),
@@ -93,15 +93,15 @@ def judge_feature_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 def read_features(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Accepted lines: the input columns except the text, host and features."""
-    judged = judge_feature_lines(lines, text)
+    classified = classify_feature_lines(lines, text)
     keep = [c for c in lines.columns if c != text]
-    return judged.filter(F.col("reason").isNull()).select(*keep, "host", "features")
+    return classified.filter(F.col("reason").isNull()).select(*keep, "host", "features")
 
 
 def rejected_feature_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Rejected lines with their text and reason."""
-    judged = judge_feature_lines(lines, text)
-    return judged.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    classified = classify_feature_lines(lines, text)
+    return classified.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
 def read_feature_file(spark, path: str) -> DataFrame:
@@ -132,7 +132,7 @@ w AS (
     SELECT width AS w FROM checked WHERE hash_reason IS NULL AND numeric
     GROUP BY width ORDER BY count(*) DESC, width DESC LIMIT 1
 ),
-judged AS (
+classified AS (
     SELECT c.*, CASE WHEN hash_reason IS NOT NULL THEN hash_reason
                      WHEN NOT numeric THEN 'bad_number'
                      WHEN w.w IS NULL OR width <> w.w THEN 'bad_width' END AS reason
@@ -142,11 +142,11 @@ judged AS (
 
 READ_FEATURES_SQL = FEATURE_LINES_SQL + (
     "SELECT line_id, host, list_transform(tokens, lambda t: t::DOUBLE) AS features "
-    "FROM judged WHERE reason IS NULL"
+    "FROM classified WHERE reason IS NULL"
 )
 
 VALIDATE_FEATURE_LINES_SQL = FEATURE_LINES_SQL + (
-    "SELECT line_id, line_text, reason FROM judged WHERE reason IS NOT NULL"
+    "SELECT line_id, line_text, reason FROM classified WHERE reason IS NOT NULL"
 )
 
 

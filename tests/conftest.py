@@ -38,7 +38,8 @@ def scratch():
 
 
 def log_frame(spark, texts, upload="table_1"):
-    """Log lines (upload_id, line_no, line_text) numbered from 1."""
+    """Log lines (upload_id, line_no, line_text) numbered from 1; every line
+    handed to it is made up for the tests, broken ones included."""
     rows = [(upload, i + 1, t) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "upload_id string, line_no bigint, line_text string")
 

@@ -21,6 +21,7 @@ def test_write_then_read_returns_the_vectors(spark, scratch):
 
 
 def test_reading_rules_and_reasons(spark):
+    # Made-up feature lines, several deliberately unreadable.
     texts = [
         "a#1,2,3",
         "x#1,,2,3",
@@ -33,17 +34,17 @@ def test_reading_rules_and_reasons(spark):
         "g#",
         "h#7,8,9",
     ]
-    judged = {r["line_id"]: (r["features"], r["reason"]) for r in feature_file.judge_feature_lines(lines_of(spark, texts)).collect()}
-    assert judged[0] == ([1.0, 2.0, 3.0], None)
-    assert judged[1] == ([1.0, 2.0, 3.0], None)
-    assert judged[2] == ([4.0, 5.0, 6.0], None)
-    assert judged[3] == ([1.0, 2.0, 3.0], None)
-    assert judged[4][1] == "no_hash"
-    assert judged[5][1] == "many_hash"
-    assert judged[6][1] == "bad_number"
-    assert judged[7][1] == "bad_width"
-    assert judged[8][1] == "bad_width"
-    assert judged[9] == ([7.0, 8.0, 9.0], None)
+    classified = {r["line_id"]: (r["features"], r["reason"]) for r in feature_file.classify_feature_lines(lines_of(spark, texts)).collect()}
+    assert classified[0] == ([1.0, 2.0, 3.0], None)
+    assert classified[1] == ([1.0, 2.0, 3.0], None)
+    assert classified[2] == ([4.0, 5.0, 6.0], None)
+    assert classified[3] == ([1.0, 2.0, 3.0], None)
+    assert classified[4][1] == "no_hash"
+    assert classified[5][1] == "many_hash"
+    assert classified[6][1] == "bad_number"
+    assert classified[7][1] == "bad_width"
+    assert classified[8][1] == "bad_width"
+    assert classified[9] == ([7.0, 8.0, 9.0], None)
 
 
 def test_width_ties_go_to_the_larger(spark):

@@ -7,6 +7,7 @@ from clickstrata.sources import log_table
 
 
 def test_typed_reading_of_awkward_lines(spark):
+    # Made-up lines with deliberately bad fields.
     texts = ['a\t"q\t1', "b\t\\N\tx", "c", "d\tlongvalue\t4\textra", "e\t\t5", "f\tv\t+7\r", ""]
     lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line_text string")
     rows = log_table.read_typed(lines, ["h", "u", "n"], ["string", "string", "int"], keep=("line_id",)).collect()
