@@ -30,7 +30,8 @@ Distances: ``distance='exact'`` sums squared differences over all positions
 in order, the plain definition.  ``distance='sparse'`` uses
 ``|x|^2 - 2 x.c + |c|^2`` over the non-zero entries only, which costs
 O(non-zeros x k) per point instead of O(width x k) and agrees to within
-rounding (relative 1e-9) of the exact form.
+rounding (relative 1e-9) of the exact form.  ``distance='auto'`` picks exact
+up to ``EXACT_WIDTH_LIMIT`` positions and sparse beyond.
 """
 
 from __future__ import annotations
@@ -61,6 +62,10 @@ MAX_CENTROID_VALUES = 50_000_000
 # with a shuffle first, so the driver only ever receives k x width values.
 DIRECT_COMBINE_ROWS = 2_000_000
 
+# Widest vector for which ``distance='auto'`` uses exact distances; wider
+# vocabularies switch to the sparse form, whose cost follows the non-zeros.
+EXACT_WIDTH_LIMIT = 2048
+
 # Salt buckets for the per-group top-k of the seeding, so that one group
 # holding most of the points is still ranked by many tasks.
 _SEED_SALTS = 64
@@ -300,12 +305,15 @@ def lloyd(
     group: str | None = None,
     tol: float = DEFAULT_TOL,
     max_iter: int = DEFAULT_MAX_ITER,
-    distance: str = "exact",
+    distance: str = "auto",
 ) -> KMeansModel:
     """Run Lloyd passes from the given start centroids until every group's
     shift is at most ``tol`` or ``max_iter`` passes have run."""
+    if distance == "auto":
+        widest = max((c.shape[1] for c in init.values()), default=0)
+        distance = "exact" if widest <= EXACT_WIDTH_LIMIT else "sparse"
     if distance not in ("exact", "sparse"):
-        raise ValueError("distance must be 'exact' or 'sparse'")
+        raise ValueError("distance must be 'exact', 'sparse' or 'auto'")
     if not init:
         raise EmptyInput("k-means needs at least one point")
     _check_centroid_volume(init)
@@ -368,7 +376,7 @@ def kmeans(
     tol: float = DEFAULT_TOL,
     max_iter: int = DEFAULT_MAX_ITER,
     key: str = "host",
-    distance: str = "exact",
+    distance: str = "auto",
     init: dict[Any, np.ndarray] | None = None,
 ) -> KMeansModel:
     """Seed (unless ``init`` is given) and run Lloyd's algorithm on one set of points."""
@@ -395,7 +403,7 @@ def grouped_kmeans(
     tol: float = DEFAULT_TOL,
     max_iter: int = DEFAULT_MAX_ITER,
     key: str = "host",
-    distance: str = "exact",
+    distance: str = "auto",
 ) -> KMeansModel:
     """Independent k-means per group value, all groups sharing each pass's job.
 

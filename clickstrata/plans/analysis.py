@@ -39,7 +39,7 @@ class AnalysisOptions:
     seed: str = km.DEFAULT_SEED
     tol: float = km.DEFAULT_TOL
     max_iter: int = km.DEFAULT_MAX_ITER
-    distance: str = "exact"
+    distance: str = "auto"
     vocabulary_limit: int | None = feat.DEFAULT_VOCABULARY_LIMIT
     on_malformed: str = "fail"
     columns: tuple = log_table.STANDARD_COLUMNS

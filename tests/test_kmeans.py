@@ -191,3 +191,12 @@ def test_grouped_runs_match_separate_runs_even_in_chunks(spark, monkeypatch):
         np.testing.assert_allclose(together.centroids[g], alone.model.centroids[None], rtol=1e-12)
         np.testing.assert_allclose(chunked.centroids[g], alone.model.centroids[None], rtol=1e-12)
         assert together.passes[g] == alone.model.passes[None] == chunked.passes[g]
+
+
+def test_auto_distance_follows_the_width(spark, monkeypatch):
+    points = points_of(spark, TINY)
+    assert cluster_points(points, 3, k=2).model.distance == "exact"
+    monkeypatch.setattr(km, "EXACT_WIDTH_LIMIT", 2)
+    wide = cluster_points(points, 3, k=2)
+    assert wide.model.distance == "sparse"
+    np.testing.assert_allclose(wide.model.centroids[None], cluster_points(points, 3, k=2, distance="exact").model.centroids[None])
