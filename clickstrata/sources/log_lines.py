@@ -25,3 +25,21 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def read_log(lines: DataFrame) -> DataFrame:
     """Every line exactly as stored: upload_id, line_no, line_text."""
     return distinct_lines(lines.select("upload_id", "line_no", "line_text"))
+
+
+def read_text_log(spark, path: str, upload_id: str) -> DataFrame:
+    """A tab-separated log file (or folder of files) as lines of one upload:
+    upload_id, line_no, line_text.
+
+    Only '\\n' ends a line, so a trailing '\\r' stays part of the text.
+    line_no follows the order of the lines in the files and is unique, but it
+    is not consecutive across file splits (numbering them densely would need a
+    pass over every split first)."""
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return raw.select(
+        F.lit(upload_id).alias("upload_id"),
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )

@@ -200,3 +200,14 @@ def test_auto_distance_follows_the_width(spark, monkeypatch):
     wide = cluster_points(points, 3, k=2)
     assert wide.model.distance == "sparse"
     np.testing.assert_allclose(wide.model.centroids[None], cluster_points(points, 3, k=2, distance="exact").model.centroids[None])
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(8)
+    data = rng.poisson(0.8, size=(120, 9))
+    points = points_of(spark, {f"h{i}": [float(x) for x in r] for i, r in enumerate(data)})
+    one = cluster_points(points.coalesce(1), 9, k=4)
+    many = cluster_points(points.repartition(7), 9, k=4)
+    np.testing.assert_array_equal(one.model.centroids[None], many.model.centroids[None])
+    assert one.model.passes[None] == many.model.passes[None]
+    assert sorted(tuple(r) for r in one.sizes().collect()) == sorted(tuple(r) for r in many.sizes().collect())

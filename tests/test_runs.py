@@ -103,3 +103,16 @@ def test_members_as_text(spark, scratch):
     analysis.write_members(members, f"{scratch}/m", text=True)
     got = {r[0] for r in spark.read.text(f"{scratch}/m/cluster_id=2").collect()}
     assert got == {"(b,[0.5,1.0E-4,2.0])"}
+
+
+def test_analysis_of_a_raw_log_file(spark, scratch):
+    from clickstrata.sources.log_lines import read_text_log
+
+    texts = [line(h, u) for h, u in [("a", "/x/1"), ("a", "/x/2"), ("b", "/y/1"), ("b", "/y/1"), ("c", "/x/3")]]
+    with open(f"{scratch}/log.tsv", "w") as out:
+        out.write("\n".join(texts + ["c\t-\t1\tGET\t/z/1\r"]) + "\n")
+    lines = read_text_log(spark, f"{scratch}/log.tsv", "table_42")
+    assert lines.count() == 6 and lines.select("line_no").distinct().count() == 6
+    report = analysis.analyze_log(spark, lines, scratch, "table_42").collect()
+    assert sum(r["hosts"] for r in report) == 3
+    assert "c\t-\t1\tGET\t/z/1\r" in {r[0] for r in runs.read_landed(spark, scratch, "table_42").collect()}
