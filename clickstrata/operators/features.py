@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 DEFAULT_VOCABULARY_LIMIT = 10_000
 
+# Largest vocabulary broadcast to every task and numbered in one window task;
+# larger ones (only possible when the limit is lifted) are joined with a
+# shuffle and numbered across the cluster.
+BROADCAST_VOCABULARY_ROWS = 1_000_000
+
 # Relative standard deviation asked of the HyperLogLog++ sketches.  At 1% the
 # chance that any single estimate is off by more than 5% is about 6e-7.
 DISTINCT_SKETCH_RSD = 0.01
@@ -68,12 +73,39 @@ def section_vocabulary(counts: DataFrame, limit: int | None = DEFAULT_VOCABULARY
     sections = counts.select("section").distinct()
     size = sections.count()
     check_vocabulary_size(size, limit)
-    numbered = sections.select(
-        F.row_number().over(Window.orderBy("section")).cast("int").alias("section_id"), "section"
-    )
+    if size <= BROADCAST_VOCABULARY_ROWS:
+        numbered = sections.select(
+            F.row_number().over(Window.orderBy("section")).cast("int").alias("section_id"), "section"
+        )
+    else:
+        numbered = number_in_order(sections, "section", "section_id")
     return Vocabulary(numbered, size)
 
 
+def number_in_order(frame: DataFrame, column: str, name: str) -> DataFrame:
+    """Number the rows of ``frame`` from 1 in ``column`` order across the cluster.
+
+    Rows are range-partitioned and ranked inside each partition; each
+    partition's offset is the count of rows in the partitions before it (one
+    small row per partition), so no task holds more than its own range."""
+    spark = frame.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ranged = frame.repartitionByRange(slots, column).withColumn("_part", F.spark_partition_id())
+    ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_part").orderBy(column)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
+    )
+    return ranked.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + F.col("_rank")).cast("int").alias(name), column
+    )
+
+
+def vocabulary_side(vocabulary: DataFrame, size: int) -> DataFrame:
+    """The vocabulary marked for broadcast when it is small enough, else as is."""
+    return F.broadcast(vocabulary) if size <= BROADCAST_VOCABULARY_ROWS else vocabulary
+
+
 def grouped_vocabulary(
     counts: DataFrame, group: str, limit: int | None = DEFAULT_VOCABULARY_LIMIT
 ) -> tuple[DataFrame, DataFrame]:
@@ -93,21 +125,23 @@ def grouped_vocabulary(
     return numbered, widths
 
 
-def _entries(counts: DataFrame, vocabulary: DataFrame, keys: list[str]) -> DataFrame:
-    # The vocabulary has passed the size check, so broadcasting it is bounded.
+def _entries(counts: DataFrame, vocabulary: DataFrame, keys: list[str], size: int | None) -> DataFrame:
     join_keys = [k for k in keys if k != "host"] + ["section"]
-    return counts.join(F.broadcast(vocabulary), join_keys).select(
+    side = vocabulary_side(vocabulary, size) if size is not None else vocabulary
+    return counts.join(side, join_keys).select(
         *keys, "section_id", F.col("hits").cast("double").alias("hits")
     )
 
 
-def host_points(counts: DataFrame, vocabulary: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def host_points(
+    counts: DataFrame, vocabulary: DataFrame, keys: list[str] | None = None, size: int | None = None
+) -> DataFrame:
     """Sparse host vectors: keys, idx (1-based section ids, ascending) and val (hits).
 
     A host's entries are at most the vocabulary's width, so even the busiest
     host makes one bounded row."""
     keys = keys or ["host"]
-    entries = _entries(counts, vocabulary, keys)
+    entries = _entries(counts, vocabulary, keys, size)
     grouped = entries.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("section_id", "hits"))).alias("e")
     )
@@ -118,7 +152,7 @@ def host_points(counts: DataFrame, vocabulary: DataFrame, keys: list[str] | None
 
 def host_vectors(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Dense host vectors: host, features (raw hits per vocabulary section, 0 if none)."""
-    return dense_vectors(host_points(counts, vocabulary.frame), vocabulary.size)
+    return dense_vectors(host_points(counts, vocabulary.frame, size=vocabulary.size), vocabulary.size)
 
 
 def dense_vectors(points: DataFrame, width: int, keys: list[str] | None = None) -> DataFrame:

@@ -52,9 +52,9 @@ def cluster_sections(signatures: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(cluster_id, label, sections): the names of a signature's sections in
     vocabulary order joined by spaces; '' for an empty signature.
 
-    The vocabulary is size-checked, so it is broadcast."""
+    Both sides hold at most k x width rows; Spark picks the join strategy."""
     exploded = signatures.select("cluster_id", F.explode_outer("section_ids").alias("section_id"))
-    named = exploded.join(F.broadcast(vocabulary), "section_id", "left")
+    named = exploded.join(vocabulary, "section_id", "left")
     grouped = named.groupBy("cluster_id").agg(
         F.array_sort(F.collect_list(F.struct("section_id", "section"))).alias("s")
     )
@@ -80,6 +80,6 @@ def centroid_sections(centroids: DataFrame, vocabulary: DataFrame) -> DataFrame:
     entries = centroids.select(
         "cluster_id", F.posexplode("centroid").alias("pos", "mean_hits")
     ).filter(F.col("mean_hits") > 0)
-    return entries.join(
-        F.broadcast(vocabulary), F.col("pos") + 1 == F.col("section_id")
-    ).select("cluster_id", "section", "mean_hits")
+    return entries.join(vocabulary, F.col("pos") + 1 == F.col("section_id")).select(
+        "cluster_id", "section", "mean_hits"
+    )

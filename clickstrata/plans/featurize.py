@@ -30,7 +30,7 @@ class Featurized:
 
     def points(self) -> DataFrame:
         """Sparse host vectors (host, idx, val)."""
-        return feat.host_points(self.counts, self.vocabulary.frame)
+        return feat.host_points(self.counts, self.vocabulary.frame, size=self.vocabulary.size)
 
     def vectors(self) -> DataFrame:
         """Dense host vectors (host, features)."""

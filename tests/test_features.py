@@ -72,3 +72,16 @@ def test_vectors_sum_to_the_number_of_hits(spark, data_dir):
     f = featurize(lines, on_malformed="drop")
     total = sum(sum(r["features"]) for r in f.vectors().collect())
     assert total == section_hits(lines, on_malformed="drop").count()
+
+
+def test_wide_vocabularies_are_numbered_across_the_cluster(spark, monkeypatch):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    urls = [f"/q{a}{b}" for a in letters for b in letters][:300] + ["/B", "/a", "/Z"]
+    counts = feat.host_section_counts(section_hits(log_frame(spark, [line("h", u) for u in urls])))
+    small = [tuple(r) for r in feat.section_vocabulary(counts).frame.orderBy("section_id").collect()]
+    monkeypatch.setattr(feat, "BROADCAST_VOCABULARY_ROWS", 10)
+    wide = [tuple(r) for r in feat.section_vocabulary(counts).frame.orderBy("section_id").collect()]
+    assert wide == small
+    assert [r[0] for r in wide] == list(range(1, len(urls) + 1))
+    f = featurize(log_frame(spark, [line("h", u) for u in urls]))
+    assert sum(f.vectors().first()["features"]) == len(urls)
