@@ -82,22 +82,28 @@ def section_vocabulary(counts: DataFrame, limit: int | None = DEFAULT_VOCABULARY
     return Vocabulary(numbered, size)
 
 
-def number_in_order(frame: DataFrame, column: str, name: str) -> DataFrame:
-    """Number the rows of ``frame`` from 1 in ``column`` order across the cluster.
-
-    Rows are range-partitioned and ranked inside each partition; each
-    partition's offset is the count of rows in the partitions before it (one
-    small row per partition), so no task holds more than its own range."""
+def number_in_order(frame: DataFrame, column: str, name: str, group: str | None = None) -> DataFrame:
+    """Number the rows of ``frame`` from 1 in ``column`` order (within each
+    ``group``) across the cluster.
+
+    Rows are range-partitioned on (group, column) and ranked inside each
+    partition; a row's offset is the number of rows of its group in earlier
+    partitions (one small row per partition and group), so no task holds more
+    than its own range, however large one group is."""
     spark = frame.sparkSession
     slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ranged = frame.repartitionByRange(slots, column).withColumn("_part", F.spark_partition_id())
-    ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_part").orderBy(column)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    gcols = [group] if group else []
+    ranged = frame.repartitionByRange(slots, *gcols, column).withColumn("_part", F.spark_partition_id())
+    ranked = ranged.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_part", *gcols).orderBy(column))
+    )
+    sizes = ranged.groupBy("_part", *gcols).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
+        "_part", *gcols,
+        (F.sum("_n").over(Window.partitionBy(*gcols).orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
-    return ranked.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_rank")).cast("int").alias(name), column
+    return ranked.join(offsets, ["_part", *gcols]).select(
+        *gcols, (F.col("_offset") + F.col("_rank")).cast("int").alias(name), column
     )
 
 
@@ -117,11 +123,14 @@ def grouped_vocabulary(
     widths = sections.groupBy(group).agg(F.count(F.lit(1)).cast("int").alias("width"))
     widest = widths.agg(F.max("width")).first()[0] or 0
     check_vocabulary_size(widest, limit)
-    numbered = sections.select(
-        group,
-        F.row_number().over(Window.partitionBy(group).orderBy("section")).cast("int").alias("section_id"),
-        "section",
-    )
+    if widest <= BROADCAST_VOCABULARY_ROWS:
+        numbered = sections.select(
+            group,
+            F.row_number().over(Window.partitionBy(group).orderBy("section")).cast("int").alias("section_id"),
+            "section",
+        )
+    else:
+        numbered = number_in_order(sections, "section", "section_id", group)
     return numbered, widths
 
 

@@ -85,3 +85,17 @@ def test_wide_vocabularies_are_numbered_across_the_cluster(spark, monkeypatch):
     assert [r[0] for r in wide] == list(range(1, len(urls) + 1))
     f = featurize(log_frame(spark, [line("h", u) for u in urls]))
     assert sum(f.vectors().first()["features"]) == len(urls)
+
+
+def test_grouped_numbering_across_the_cluster(spark, monkeypatch):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [("u1", f"/q{a}{b}") for a in letters for b in letters[:10]] + [("u2", "/b"), ("u2", "/a")]
+    sections = spark.createDataFrame(rows, "upload_id string, section string")
+    got = feat.number_in_order(sections, "section", "section_id", "upload_id").collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["upload_id"], []).append((r["section_id"], r["section"]))
+    for g, items in by_group.items():
+        items.sort()
+        assert [i for i, _ in items] == list(range(1, len(items) + 1))
+        assert [s for _, s in items] == sorted(s for _, s in items)
