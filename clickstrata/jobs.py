@@ -129,6 +129,11 @@ def section_totals_by_upload(spark: SparkSession, tables: str) -> DataFrame:
     return feat.section_totals_by_upload(_section_hits(spark, tables))
 
 
+def section_hits_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits per request day and section."""
+    return feat.section_hits_by_day(_lines(spark, tables), on_malformed=DROP)
+
+
 def vocabulary_size_guard(spark: SparkSession, tables: str) -> DataFrame:
     """Sections, hosts and hits, refusing a vocabulary above 10,000 sections."""
     counts = feat.host_section_counts(_section_hits(spark, tables))

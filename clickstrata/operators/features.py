@@ -218,6 +218,19 @@ def vocabulary_report(counts: DataFrame, limit: int | None = DEFAULT_VOCABULARY_
     )
 
 
+def section_hits_by_day(lines: DataFrame, rule: str = "default", on_malformed: str = "fail") -> DataFrame:
+    """Hits per (request day, section): day is the UTC date of the request time
+    (field 3, exactly 'yyyy-MM-dd HH:mm:ss'), null when that field does not parse."""
+    from clickstrata.functions.declared_types import parse_type
+    from clickstrata.functions.text import tab_fields
+    from clickstrata.operators.hits import section_hits
+    from clickstrata.sources.log_table import typed_field
+
+    request_time = typed_field(F.get(tab_fields(F.col("line_text")), 2), parse_type("timestamp_ntz"))
+    hits = section_hits(lines, rule, on_malformed, extra={"day": F.to_date(request_time)})
+    return hits.groupBy("day", "section").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def approx_section_distinct_hosts(hits: DataFrame, rsd: float = DISTINCT_SKETCH_RSD) -> DataFrame:
     """Estimated distinct hosts per section with HyperLogLog++ sketches.
 
@@ -279,3 +292,10 @@ VOCABULARY_SIZE_GUARD_SQL = _on_hits(
     "SELECT count(DISTINCT section)::BIGINT AS sections, count(DISTINCT host)::BIGINT AS hosts, "
     "count(*)::BIGINT AS hits FROM hits"
 )
+
+SECTION_HITS_BY_DAY_SQL = _on_hits("""
+SELECT CAST(CASE WHEN regexp_full_match(string_split(line_text, chr(9))[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(string_split(line_text, chr(9))[3], '%Y-%m-%d %H:%M:%S') END AS DATE) AS day,
+       section, count(*)::BIGINT AS hits
+FROM hits GROUP BY 1, section
+""")

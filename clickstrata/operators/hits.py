@@ -49,7 +49,8 @@ def malformed_reason(line_text: Column, host_field: int = HOST_FIELD, url_field:
 
 
 def _checked(
-    lines: DataFrame, on_malformed: str, skip_header: bool, host_field: int, url_field: int
+    lines: DataFrame, on_malformed: str, skip_header: bool, host_field: int, url_field: int,
+    extra: dict | None = None,
 ) -> DataFrame:
     """Lines with host, url and reason; malformed lines dropped or failing the job."""
     if on_malformed not in ("drop", "fail"):
@@ -61,6 +62,7 @@ def _checked(
         _url(fields, url_field).alias("url"),
         malformed_reason(F.col("line_text"), host_field, url_field).alias("reason"),
         *([F.col("line_text")] if skip_header else []),
+        *[expr.alias(name) for name, expr in (extra or {}).items()],
     )
     if skip_header:
         out = out.filter(F.col("line_text") != F.lit(LOG_HEADER_LINE)).drop("line_text")
@@ -101,16 +103,18 @@ def section_hits(
     dedupe: bool = True,
     host_field: int = HOST_FIELD,
     url_field: int = URL_FIELD,
+    extra: dict | None = None,
 ) -> DataFrame:
-    """Hits with their site section: upload_id, line_no, host, [url,] section.
+    """Hits with their site section: upload_id, line_no, host, [url,] section,
+    and any ``extra`` columns (name to expression over the line) carried along.
 
     The section is computed before copies of a line are merged, so the long
     URL need not travel through that shuffle when it is not kept.  Jobs that
     only count distinct values may pass ``dedupe=False`` to skip the merge."""
-    checked = _checked(lines, on_malformed, skip_header, host_field, url_field).withColumn(
+    checked = _checked(lines, on_malformed, skip_header, host_field, url_field, extra).withColumn(
         "section", url_section(F.col("url"), rule)
     )
-    columns = [*LINE_KEY, "host", *(["url"] if keep_url else []), "section"]
+    columns = [*LINE_KEY, "host", *(["url"] if keep_url else []), "section", *(extra or {})]
     selected = checked.select(*columns)
     return distinct_lines(selected) if dedupe else selected
 

@@ -31,6 +31,7 @@ CASES = [
     (jobs.host_hit_totals, features.HOST_HIT_TOTALS_SQL),
     (jobs.section_distinct_hosts, features.SECTION_DISTINCT_HOSTS_SQL),
     (jobs.section_totals_by_upload, features.SECTION_TOTALS_BY_UPLOAD_SQL),
+    (jobs.section_hits_by_day, features.SECTION_HITS_BY_DAY_SQL),
     (jobs.vocabulary_size_guard, features.VOCABULARY_SIZE_GUARD_SQL),
     (jobs.write_features, feature_file.WRITE_FEATURES_SQL),
     (jobs.feature_file_roundtrip, feature_file.FEATURE_FILE_ROUNDTRIP_SQL),
