@@ -13,6 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickstrata.functions.declared_types import parse_type
+from clickstrata.functions.text import tab_fields
+from clickstrata.operators.hits import LINES_SQL, section_hits
+from clickstrata.operators.vector_kernels import densify_kernel
+from clickstrata.sources.log_table import typed_field
 
 DEFAULT_VOCABULARY_LIMIT = 10_000
 
@@ -169,10 +176,6 @@ def dense_vectors(points: DataFrame, width: int, keys: list[str] | None = None)
 
     The expansion runs on Arrow batches inside the tasks; a per-element SQL
     lambda would cost a map lookup per vector element."""
-    from pyspark.sql import types as T
-
-    from clickstrata.operators.vector_kernels import densify_kernel
-
     keys = keys or [c for c in points.columns if c not in ("idx", "val")]
     schema = T.StructType(
         [points.schema[k] for k in keys] + [T.StructField("features", T.ArrayType(T.DoubleType()))]
@@ -221,11 +224,6 @@ def vocabulary_report(counts: DataFrame, limit: int | None = DEFAULT_VOCABULARY_
 def section_hits_by_day(lines: DataFrame, rule: str = "default", on_malformed: str = "fail") -> DataFrame:
     """Hits per (request day, section): day is the UTC date of the request time
     (field 3, exactly 'yyyy-MM-dd HH:mm:ss'), null when that field does not parse."""
-    from clickstrata.functions.declared_types import parse_type
-    from clickstrata.functions.text import tab_fields
-    from clickstrata.operators.hits import section_hits
-    from clickstrata.sources.log_table import typed_field
-
     request_time = typed_field(F.get(tab_fields(F.col("line_text")), 2), parse_type("timestamp_ntz"))
     hits = section_hits(lines, rule, on_malformed, extra={"day": F.to_date(request_time)})
     return hits.groupBy("day", "section").agg(F.count(F.lit(1)).alias("hits"))
@@ -251,8 +249,6 @@ def approx_distinct_hosts_by_upload(hits: DataFrame, rsd: float = DISTINCT_SKETC
 # Reference SQL (DuckDB) for the featurization jobs; each starts from the hit
 # rules of ``clickstrata.operators.hits.LINES_SQL``.
 def _on_hits(tail: str) -> str:
-    from clickstrata.operators.hits import LINES_SQL
-
     return LINES_SQL + tail
 
 

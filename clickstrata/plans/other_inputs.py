@@ -3,6 +3,10 @@ dense embeddings, stored web pages and feature files."""
 
 from __future__ import annotations
 
+import numpy as np
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,8 +133,6 @@ class WidthMismatch(ValueError):
 def kmeans_from_seeds(lines: DataFrame, seeds: DataFrame, set_name: str = "set_a") -> DataFrame:
     """k-means on a feature file from the named set of start centroids:
     (cluster_id, centroid, points)."""
-    import numpy as np
-
     points, _, width = feature_points(lines)
     rows = seeds.filter(F.col("set_name") == set_name).orderBy("cluster_id").collect()
     if not rows:
@@ -152,9 +154,6 @@ def kmeans_from_seeds(lines: DataFrame, seeds: DataFrame, set_name: str = "set_a
 def builtin_kmeans(vectors: DataFrame, k: int = km.DEFAULT_K, seed: int = 42) -> DataFrame:
     """Spark ML's k-means with its parallel k-means|| seeding, for host counts
     where exact reproducible seeding is not needed: (cluster_id, centroid, hosts)."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
     data = vectors.select("host", array_to_vector("features").alias("v"))
     model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="p", initMode="k-means||").fit(data)
     sizes = model.transform(data).groupBy((F.col("p") + 1).cast("int").alias("cluster_id")).count()
