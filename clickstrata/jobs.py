@@ -251,9 +251,9 @@ def kmeans_cost_trace(spark: SparkSession, tables: str) -> DataFrame:
 
 def cluster_members(spark: SparkSession, tables: str) -> DataFrame:
     """Hosts of cluster 1 with their vectors."""
-    f, c = _clustered(spark, tables)
-    members = reports.cluster_members(c.assigned, 1).select("host")
-    return f.vectors().join(members, "host", "left_semi")
+    _, c = _clustered(spark, tables)
+    members = c.model.assign(c.points, dense=True)
+    return reports.cluster_members(members, 1).select("host", "features")
 
 
 def cluster_sizes(spark: SparkSession, tables: str) -> DataFrame:

@@ -116,3 +116,15 @@ def test_analysis_of_a_raw_log_file(spark, scratch):
     report = analysis.analyze_log(spark, lines, scratch, "table_42").collect()
     assert sum(r["hosts"] for r in report) == 3
     assert "c\t-\t1\tGET\t/z/1\r" in {r[0] for r in runs.read_landed(spark, scratch, "table_42").collect()}
+
+
+def test_uploads_already_analyzed_are_not_redone(spark, scratch):
+    from clickstrata.plans import uploads
+
+    rows = [("table_1", i + 1, line(h, u)) for i, (h, u) in enumerate([("a", "/x/1"), ("b", "/y/1"), ("a", "/x/2")])]
+    rows += [("table_2", 1, line("c", "/z/1")), ("table_2", 2, line("d", "/z/2"))]
+    lines = spark.createDataFrame(rows, "upload_id string, line_no bigint, line_text string")
+    first = sorted(tuple(r) for r in uploads.analyze_each_upload(spark, lines, scratch).collect())
+    again = sorted(tuple(r) for r in uploads.analyze_each_upload(spark, lines, scratch).collect())
+    assert first == again
+    assert {r[0] for r in runs.stored_runs(spark, scratch).collect()} == {"table_1", "table_2"}
