@@ -236,7 +236,7 @@ class KMeansModel:
         kernel = assign_kernel(bc, self.group, self.distance, out_schema, all_distances, dense)
         return points.mapInArrow(kernel, out_schema)
 
-    def centroid_frame(self, spark, dense: bool = True) -> DataFrame:
+    def centroid_frame(self, spark) -> DataFrame:
         """(group,) cluster_id, centroid as a small DataFrame (k rows per group)."""
         rows = []
         for g, cent in self.centroids.items():
@@ -245,13 +245,6 @@ class KMeansModel:
         gfield = f"{self.group} string, " if self.group else ""
         return spark.createDataFrame(rows, f"{gfield}cluster_id int, centroid array<double>")
 
-    def summary_rows(self) -> list[tuple]:
-        return [
-            (g, self.k(g), self.passes[g], self.converged[g], self.final_shift[g])
-            for g in self.centroids
-        ]
-
-
 def prepare_points(points: DataFrame) -> DataFrame:
     """Checkpoint the points (cutting their lineage) and keep them in memory
     for the passes; a lost executor re-reads the checkpoint files.
@@ -280,22 +273,22 @@ def _check_centroid_volume(init: dict[Any, np.ndarray]) -> None:
 
 def _scatter_stats(stats, current: dict[Any, np.ndarray], group: str | None):
     """Per group: summed member vectors (k x width), member counts and cost,
-    from the combined partial-sum rows of one pass."""
+    from the partial-sum rows of one pass (one pass over the rows)."""
     sums = {g: np.zeros_like(c) for g, c in current.items()}
     members = {g: np.zeros(c.shape[0], np.int64) for g, c in current.items()}
     cost = {g: 0.0 for g in current}
-    cols = {name: stats.column(name).to_numpy(zero_copy_only=False) for name in ("cluster_id", "pos", "total", "members", "cost")}
-    groups = stats.column(group).to_pylist() if group else [None] * stats.num_rows
-    keys = np.array(groups, dtype=object)
-    for g in current:
-        mask = keys == g if group else np.ones(stats.num_rows, bool)
-        cid = cols["cluster_id"][mask] - 1
-        pos = cols["pos"][mask]
+    frame = stats.to_pandas()
+    parts = frame.groupby(group, sort=False) if group else [(None, frame)]
+    for g, part in parts:
+        if g not in current:
+            continue
+        cid = part["cluster_id"].to_numpy() - 1
+        pos = part["pos"].to_numpy()
         head = pos == 0
-        np.add.at(members[g], cid[head], cols["members"][mask][head])
-        cost[g] = float(cols["cost"][mask][head].sum())
+        np.add.at(members[g], cid[head], part["members"].to_numpy()[head])
+        cost[g] = float(part["cost"].to_numpy()[head].sum())
         body = ~head
-        np.add.at(sums[g], (cid[body], pos[body] - 1), cols["total"][mask][body])
+        np.add.at(sums[g], (cid[body], pos[body] - 1), part["total"].to_numpy()[body])
     return sums, members, cost
 
 
