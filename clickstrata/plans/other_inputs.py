@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.text import url_path, url_section
-from clickstrata.operators import features as feat
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports
 from clickstrata.plans.clustering import cluster_points
