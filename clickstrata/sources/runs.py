@@ -105,16 +105,41 @@ def read_landed(spark: SparkSession, root: str, run_id: str) -> DataFrame:
 
 
 def has_manifest(spark: SparkSession, root: str, run_id: str) -> bool:
-    return storage.exists(spark, run_path(root, run_id, f"{MANIFEST}/_SUCCESS"))
+    """Whether the run is complete.  Manifests are moved into place whole, so
+    the folder exists only once its content is written."""
+    return storage.exists(spark, run_path(root, run_id, MANIFEST))
 
 
 def write_manifest(spark: SparkSession, root: str, run_id: str, **facts) -> None:
     """Mark a run complete; call after every other part is written."""
-    row = {"run_id": run_id, "created_at_ms": run_millis_value(run_id), **facts}
-    cols = ", ".join(f"{k} {_ddl(v)}" for k, v in row.items())
-    spark.createDataFrame([tuple(row.values())], cols).coalesce(1).write.mode("overwrite").json(
-        run_path(root, run_id, MANIFEST)
-    )
+    write_manifests(spark, root, [{"run_id": run_id, **facts}])
+
+
+def write_manifests(spark: SparkSession, root: str, manifests: list[dict]) -> None:
+    """Mark many runs complete with one write: every manifest is written into
+    a staging folder, partitioned by run, and each run's folder is then moved
+    to ``<root>/<run_id>/_manifest``."""
+    if not manifests:
+        return
+    rows = [
+        {"run_id": m["run_id"], "created_at_ms": run_millis_value(m["run_id"]), **m, "run_dir": m["run_id"]}
+        for m in manifests
+    ]
+    columns = list(rows[0])
+
+    def column_type(c: str) -> str:
+        if c == "created_at_ms":
+            return "bigint"
+        return _ddl(next((r[c] for r in rows if r.get(c) is not None), ""))
+
+    ddl = ", ".join(f"{c} {column_type(c)}" for c in columns)
+    staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    frame = spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], ddl)
+    frame.write.partitionBy("run_dir").json(staging)
+    for folder in storage.child_dirs(spark, staging):
+        if folder.startswith("run_dir="):
+            storage.rename(spark, f"{staging}/{folder}", run_path(root, unquote(folder[len("run_dir="):]), MANIFEST))
+    storage.delete_own(spark, staging)
 
 
 def _ddl(value) -> str:
