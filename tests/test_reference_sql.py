@@ -89,3 +89,18 @@ def test_strict_parse_fails_on_the_shared_log(spark, tables):
     path, _ = tables
     with pytest.raises(Exception, match="malformed log line"):
         jobs.parse_hits_strict(spark, path).collect()
+
+
+def test_estimates_are_within_five_percent(spark, tables):
+    path, _ = tables
+    exact = {r[0]: r[1] for r in jobs.section_distinct_hosts(spark, path).collect()}
+    estimated = {r[0]: r[1] for r in jobs.approx_section_distinct_hosts(spark, path).collect()}
+    assert set(exact) == set(estimated)
+    assert all(abs(estimated[s] - exact[s]) <= 0.05 * exact[s] and estimated[s] >= 1 for s in exact)
+    per_upload = {r[0]: r[1] for r in jobs.approx_distinct_hosts_by_upload(spark, path).collect()}
+    hits = jobs.parse_hits(spark, path)
+    exact_upload = {
+        r[0]: r[1] for r in hits.selectExpr("upload_id", "host").distinct().groupBy("upload_id").count().collect()
+    }
+    assert set(per_upload) == set(exact_upload)
+    assert all(abs(per_upload[u] - exact_upload[u]) <= 0.05 * exact_upload[u] for u in exact_upload)
