@@ -15,7 +15,8 @@ from clickstrata.operators import assignment, features as feat, hits as hit_ops
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports
 from clickstrata.plans import analysis, other_inputs, uploads
-from clickstrata.plans.clustering import cluster_hosts, cluster_report
+from clickstrata.plans import clustering as clustering_plan
+from clickstrata.plans.clustering import cluster_hosts
 from clickstrata.plans.featurize import featurize
 from clickstrata.session import workspace
 from clickstrata.sources import feature_file, log_table, merge, runs
@@ -295,7 +296,7 @@ def cluster_centroid_sections(spark: SparkSession, tables: str) -> DataFrame:
 def analyze_hosts(spark: SparkSession, tables: str) -> DataFrame:
     """Cluster report computed in memory (no stored run)."""
     f, c = _clustered(spark, tables)
-    return cluster_report(c, f.vocabulary.frame, 1)
+    return clustering_plan.cluster_report(c, f.vocabulary.frame, 1)
 
 
 # ------------------------------------------------------------------ feature files

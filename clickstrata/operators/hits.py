@@ -57,7 +57,7 @@ def _checked(
         raise ValueError("on_malformed must be 'drop' or 'fail'")
     fields = tab_fields(F.col("line_text"))
     out = lines.select(
-        "upload_id", "line_no",
+        *[c for c in LINE_KEY if c in lines.columns],
         _host(fields, host_field).alias("host"),
         _url(fields, url_field).alias("url"),
         malformed_reason(F.col("line_text"), host_field, url_field).alias("reason"),
@@ -79,6 +79,19 @@ def _checked(
     return out.filter(F.col("reason").isNull()).drop("reason")
 
 
+def check_lines(lines: DataFrame, host_field: int = HOST_FIELD, url_field: int = URL_FIELD) -> DataFrame:
+    """The lines unchanged, failing the job at the first malformed one with its
+    rule and position; fused into whatever pass reads the lines next."""
+    reason = malformed_reason(F.col("line_text"), host_field, url_field)
+    error = F.raise_error(
+        F.format_string(
+            "malformed log line (rule %s) at upload_id=%s line_no=%s",
+            reason, F.col("upload_id"), F.col("line_no"),
+        )
+    )
+    return lines.filter(F.when(reason.isNull(), F.lit(True)).otherwise(error.cast("boolean")))
+
+
 def parse_hits(
     lines: DataFrame,
     on_malformed: str = "fail",
@@ -114,7 +127,8 @@ def section_hits(
     checked = _checked(lines, on_malformed, skip_header, host_field, url_field, extra).withColumn(
         "section", url_section(F.col("url"), rule)
     )
-    columns = [*LINE_KEY, "host", *(["url"] if keep_url else []), "section", *(extra or {})]
+    keys = [c for c in LINE_KEY if c in lines.columns]
+    columns = [*keys, "host", *(["url"] if keep_url else []), "section", *(extra or {})]
     selected = checked.select(*columns)
     return distinct_lines(selected) if dedupe else selected
 

@@ -10,19 +10,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.operators import features as feat
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports
-from clickstrata.operators.hits import section_hits
+from clickstrata.operators.hits import check_lines, section_hits
 from clickstrata.plans.clustering import Clustering, cluster_hosts
 from clickstrata.plans.featurize import Featurized, featurize_hits
 from clickstrata.sources import log_table, runs
 from clickstrata.sources.feature_file import write_features
-from clickstrata.sources.log_lines import distinct_lines
 
 
 class RunExists(RuntimeError):
@@ -66,37 +64,39 @@ def analyze_log(
         raise RunExists(f"run {run_id} is already complete")
     log_table.validate_declaration(opts.columns, opts.types)
 
-    distinct = distinct_lines(lines.select("upload_id", "line_no", "line_text")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # Landing merges copies of each line and, in strict mode, checks every
+    # line in the same pass.  The analysis then reads the landed text: it
+    # holds exactly the distinct lines and sits on shared storage, so no
+    # copy of the log is kept in executors and the lineage stops there.
+    source = lines.select("upload_id", "line_no", "line_text")
+    if opts.on_malformed == "fail":
+        source = check_lines(source)
+    data_path = runs.run_path(root, run_id, "data")
+    runs.land_log(source, data_path)
+    log_table.create_log_table(spark, run_id, data_path, opts.columns, opts.types)
+
+    landed = runs.read_landed(spark, root, run_id)
+    hits = section_hits(landed, opts.rule, "drop", dedupe=False)
+    featurized = featurize_hits(hits, opts.vocabulary_limit)
     try:
-        data_path = runs.run_path(root, run_id, "data")
-        runs.land_log(distinct, data_path)
-        log_table.create_log_table(spark, run_id, data_path, opts.columns, opts.types)
-
-        hits = section_hits(distinct, opts.rule, opts.on_malformed, dedupe=False)
-        featurized = featurize_hits(hits, opts.vocabulary_limit)
+        _store_features(spark, featurized, root, run_id)
+        clustering = cluster_hosts(
+            featurized, distance=opts.distance, k=opts.k, seed=opts.seed,
+            tol=opts.tol, max_iter=opts.max_iter,
+        )
         try:
-            _store_features(spark, featurized, root, run_id)
-            clustering = cluster_hosts(
-                featurized, distance=opts.distance, k=opts.k, seed=opts.seed,
-                tol=opts.tol, max_iter=opts.max_iter,
+            _store_clusters(spark, featurized, clustering, root, run_id, opts.threshold)
+            model = clustering.model
+            runs.write_manifest(
+                spark, root, run_id,
+                k=model.k(None), passes=model.passes[None], converged=model.converged[None],
+                final_shift=float(model.final_shift[None]), threshold=opts.threshold,
+                rule=opts.rule, sections=featurized.width,
             )
-            try:
-                _store_clusters(spark, featurized, clustering, root, run_id, opts.threshold)
-                model = clustering.model
-                runs.write_manifest(
-                    spark, root, run_id,
-                    k=model.k(None), passes=model.passes[None], converged=model.converged[None],
-                    final_shift=float(model.final_shift[None]), threshold=opts.threshold,
-                    rule=opts.rule, sections=featurized.width,
-                )
-            finally:
-                clustering.release()
         finally:
-            featurized.release()
+            clustering.release()
     finally:
-        distinct.unpersist()
+        featurized.release()
     return stored_cluster_report(spark, root, run_id)
 
 

@@ -128,3 +128,12 @@ def test_uploads_already_analyzed_are_not_redone(spark, scratch):
     again = sorted(tuple(r) for r in uploads.analyze_each_upload(spark, lines, scratch).collect())
     assert first == again
     assert {r[0] for r in runs.stored_runs(spark, scratch).collect()} == {"table_1", "table_2"}
+
+
+def test_stored_run_equals_the_in_memory_analysis(spark, data_dir):
+    from clickstrata import jobs
+
+    tables = f"{data_dir}/sf0.001"
+    stored = [tuple(r) for r in jobs.analyze_log(spark, tables).collect()]
+    in_memory = [tuple(r) for r in jobs.analyze_hosts(spark, tables).orderBy("cluster_id").collect()]
+    assert stored == in_memory
