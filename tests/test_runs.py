@@ -137,3 +137,38 @@ def test_stored_run_equals_the_in_memory_analysis(spark, data_dir):
     stored = [tuple(r) for r in jobs.analyze_log(spark, tables).collect()]
     in_memory = [tuple(r) for r in jobs.analyze_hosts(spark, tables).orderBy("cluster_id").collect()]
     assert stored == in_memory
+
+
+def test_scoring_uses_the_training_vocabulary(spark, scratch):
+    import numpy as np
+
+    from clickstrata.plans import uploads
+
+    train = [("a", "/x/1")] * 4 + [("b", "/y/1")] * 4 + [("c", "/x/2")] * 3 + [("c", "/y/2")]
+    later = [("a", "/y/3")] * 2 + [("d", "/new/1")] * 5 + [("b", "/x/9")]
+    rows = [("table_1", i + 1, line(h, u)) for i, (h, u) in enumerate(train)]
+    rows += [("table_22", i + 1, line(h, u)) for i, (h, u) in enumerate(later)]
+    lines = spark.createDataFrame(rows, "upload_id string, line_no bigint, line_text string")
+    scored = {(r[0], r[1]): r[2] for r in uploads.score_hosts_with_model(spark, lines, f"{scratch}/model", k=2).collect()}
+    centroids = {
+        r["cluster_id"]: np.array(r["centroid"]) for r in spark.read.parquet(f"{scratch}/model/centroids").collect()
+    }
+    vocab = {r["section"]: r["section_id"] for r in spark.read.parquet(f"{scratch}/model/vocabulary").collect()}
+    assert set(vocab) == {"/x", "/y"}
+
+    def nearest(vec):
+        d = {j: float(((vec - c) ** 2).sum()) for j, c in centroids.items()}
+        return min(d, key=lambda j: (d[j], j))
+
+    def vector(pairs):
+        v = np.zeros(len(vocab))
+        for _, u in pairs:
+            s = "/" + u.split("/")[1]
+            if s in vocab:
+                v[vocab[s] - 1] += 1
+        return v
+
+    for upload, data in (("table_1", train), ("table_22", later)):
+        for host in {h for h, _ in data}:
+            assert scored[(upload, host)] == nearest(vector([p for p in data if p[0] == host]))
+    assert len(scored) == 3 + 3
