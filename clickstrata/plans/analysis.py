@@ -72,7 +72,7 @@ def analyze_log(
     if opts.on_malformed == "fail":
         source = check_lines(source)
     data_path = runs.run_path(root, run_id, "data")
-    runs.land_log(source, data_path)
+    runs.land_log(source, data_path, mode="overwrite")
     log_table.create_log_table(spark, run_id, data_path, opts.columns, opts.types)
 
     landed = runs.read_landed(spark, root, run_id)
@@ -101,7 +101,7 @@ def analyze_log(
 
 
 def _store_features(spark: SparkSession, f: Featurized, root: str, run_id: str) -> None:
-    rejected = write_features(f.vectors(), runs.run_path(root, run_id, "features"))
+    rejected = write_features(f.vectors(), runs.run_path(root, run_id, "features"), mode="overwrite")
     runs.save_table(rejected, root, run_id, "rejected_hosts")
     runs.save_table(f.vocabulary.frame, root, run_id, "vocabulary")
     runs.save_table(f.totals(), root, run_id, "section_totals")
@@ -112,7 +112,7 @@ def _store_clusters(
 ) -> None:
     members_path = runs.run_path(root, run_id, "members")
     members = c.model.assign(c.points, dense=True).select("cluster_id", "host", "features")
-    write_members(members, members_path)
+    write_members(members, members_path, mode="overwrite")
     runs.save_table(c.centroids(), root, run_id, "centroids")
     runs.save_table(c.sizes(), root, run_id, "cluster_sizes")
     runs.save_table(c.signatures(threshold), root, run_id, "signatures")
@@ -124,17 +124,16 @@ def member_line(host: F.Column, features: F.Column) -> F.Column:
     return F.concat(F.lit("("), host, F.lit(",["), values, F.lit("])"))
 
 
-def write_members(members: DataFrame, path: str, text: bool = False) -> None:
+def write_members(members: DataFrame, path: str, text: bool = False, mode: str = "errorifexists") -> None:
     """Store (cluster_id, host, features) with one folder per cluster_id, as
     Parquet or as text lines '(host,[v1,...])'.  Reading one cluster back
-    prunes every other folder."""
-    writer = members.write.mode("overwrite").partitionBy("cluster_id")
+    prunes every other folder.  An existing ``path`` is refused unless
+    ``mode`` says otherwise."""
     if text:
-        members.select("cluster_id", member_line(F.col("host"), F.col("features")).alias("value")).write.mode(
-            "overwrite"
-        ).partitionBy("cluster_id").text(path)
+        lines = members.select("cluster_id", member_line(F.col("host"), F.col("features")).alias("value"))
+        lines.write.mode(mode).partitionBy("cluster_id").text(path)
     else:
-        writer.parquet(path)
+        members.write.mode(mode).partitionBy("cluster_id").parquet(path)
 
 
 def stored_cluster_report(spark: SparkSession, root: str, run_id: str) -> DataFrame:

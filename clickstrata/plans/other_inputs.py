@@ -114,11 +114,10 @@ def cluster_feature_file(
     cluster go to ``members/`` partitioned by cluster_id.  Returns
     (cluster_id, points, signature) with threshold-``threshold`` signatures."""
     points, rejected, width = feature_points(lines)
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rejected.write.parquet(f"{out_dir}/rejected")
     c = cluster_points(points, width, k=k, key="host")
-    c.model.assign(c.points, dense=True).select("cluster_id", "line_id", "host", "features").write.mode(
-        "overwrite"
-    ).partitionBy("cluster_id").parquet(f"{out_dir}/members")
+    members = c.model.assign(c.points, dense=True).select("cluster_id", "line_id", "host", "features")
+    members.write.partitionBy("cluster_id").parquet(f"{out_dir}/members")
     return (
         c.sizes().join(c.signatures(threshold), "cluster_id")
         .select("cluster_id", F.col("hosts").alias("points"), "signature")

@@ -29,13 +29,12 @@ def feature_line(host: Column, features: Column) -> Column:
     return F.concat(host, F.lit("#"), F.array_join(counts, ","))
 
 
-def write_features(vectors: DataFrame, path: str) -> DataFrame:
+def write_features(vectors: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the feature file of dense host vectors as text; returns the hosts
-    that were not written because they contain '#'."""
+    that were not written because they contain '#'.  An existing ``path`` is
+    refused unless ``mode`` says otherwise."""
     writable = vectors.filter(~F.col("host").contains("#"))
-    writable.select(feature_line(F.col("host"), F.col("features")).alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    writable.select(feature_line(F.col("host"), F.col("features")).alias("value")).write.mode(mode).text(path)
     return vectors.filter(F.col("host").contains("#")).select("host")
 
 

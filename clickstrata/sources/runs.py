@@ -65,10 +65,11 @@ def _text_lines(lines: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def land_log(lines: DataFrame, path: str) -> None:
-    """Write one log's distinct lines as text, in (upload_id, line_no) order,
-    replacing whatever was at ``path``."""
-    _text_lines(distinct_lines(lines.select(*LINE_KEY, "line_text")), []).write.mode("overwrite").option("lineSep", "\n").text(path)
+def land_log(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one log's distinct lines as text, in (upload_id, line_no) order.
+    An existing ``path`` is refused unless ``mode`` says otherwise."""
+    distinct = distinct_lines(lines.select(*LINE_KEY, "line_text"))
+    _text_lines(distinct, []).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def ingest_uploads(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
