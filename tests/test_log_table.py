@@ -82,3 +82,12 @@ def test_upload_declarations_are_validated_per_upload(spark):
         "u1": (2, True, None), "u2": (2, False, "gap"), "u3": (2, False, "missing_name"),
         "u4": (2, False, "duplicate_name"), "u5": (2, False, "missing_type"), "u6": (2, False, "bad_type"),
     }
+
+
+def test_declared_names_are_used_verbatim(spark, scratch):
+    spark.createDataFrame([("a\tb\t3",)], "value string").write.text(f"{scratch}/data")
+    names = ["select", "my col", "we`ird;--"]
+    table = log_table.create_log_table(spark, "odd_names", f"{scratch}/data", names, ["string", "STRING", " int "])
+    assert table.columns == names
+    assert tuple(table.first()) == ("a", "b", 3)
+    log_table.drop_log_table(spark, "odd_names")
