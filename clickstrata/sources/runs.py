@@ -77,20 +77,25 @@ def ingest_uploads(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
 
     One partitioned write puts all uploads into a staging folder; each
     upload's folder is then moved into place.  An upload whose run already
-    exists is left untouched.  Returns (run_id, lines) for every upload."""
-    distinct = distinct_lines(lines.select(*LINE_KEY, "line_text"))
-    ids = [r[0] for r in distinct.select("upload_id").distinct().collect()]
+    exists is left untouched.  Returns (run_id, lines) for every upload,
+    counted from the landed files in one scan (no second merge of copies)."""
+    ids = [r[0] for r in lines.select("upload_id").distinct().collect()]
     existing = [i for i in ids if storage.exists(spark, run_path(root, i, "data"))]
-    fresh = distinct.filter(~F.col("upload_id").isin(existing)) if existing else distinct
+    fresh = lines.filter(~F.col("upload_id").isin(existing)) if existing else lines
+    distinct = distinct_lines(fresh.select(*LINE_KEY, "line_text"))
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    _text_lines(fresh, ["upload_id"]).write.partitionBy("upload_id").option("lineSep", "\n").text(staging)
+    _text_lines(distinct, ["upload_id"]).write.partitionBy("upload_id").option("lineSep", "\n").text(staging)
     for name in storage.child_dirs(spark, staging):
         if name.startswith("upload_id="):
             upload = unquote(name[len("upload_id="):])
             storage.rename(spark, f"{staging}/{name}", run_path(root, upload, "data"))
     storage.delete_own(spark, staging)
-    return distinct.groupBy(F.col("upload_id").alias("run_id")).agg(
-        F.count(F.lit(1)).alias("lines")
+    landed = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/data")
+    run = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/data/[^/]+$", 1)
+    return (
+        landed.select(run.alias("run_id"))
+        .filter(F.col("run_id").isin(ids))
+        .groupBy("run_id").agg(F.count(F.lit(1)).alias("lines"))
     )
 
 
