@@ -68,8 +68,10 @@ def url_section_alpha(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Malformed lines with their reason."""
-    return hit_ops.quarantine_lines(_lines(spark, tables))
+    """Malformed lines with their reason, written as their own table and read back."""
+    path = workspace(spark, "quarantine") + "/malformed_lines"
+    hit_ops.quarantine_lines(_lines(spark, tables)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def malformed_line_summary(spark: SparkSession, tables: str) -> DataFrame:
