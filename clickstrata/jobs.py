@@ -414,6 +414,13 @@ def analyze_log_alpha(spark: SparkSession, tables: str) -> DataFrame:
     return analysis.analyze_log(spark, _lines(spark, tables), workspace(spark, "runs"), options=options)
 
 
+def analyze_log_sparse(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole stored run with sparse distances (O(non-zeros x k) per host),
+    for vocabularies too wide for exact distances; same report as analyze_log."""
+    options = analysis.AnalysisOptions(distance="sparse", on_malformed=DROP)
+    return analysis.analyze_log(spark, _lines(spark, tables), workspace(spark, "runs"), options=options)
+
+
 def featurize_log(spark: SparkSession, tables: str) -> DataFrame:
     """Host vectors, also storing the feature file, vocabulary and totals."""
     root = workspace(spark, "featurized")

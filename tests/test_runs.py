@@ -172,3 +172,13 @@ def test_scoring_uses_the_training_vocabulary(spark, scratch):
         for host in {h for h, _ in data}:
             assert scored[(upload, host)] == nearest(vector([p for p in data if p[0] == host]))
     assert len(scored) == 3 + 3
+
+
+def test_sparse_run_equals_the_exact_run(spark, data_dir):
+    from clickstrata import jobs
+
+    for sf in ("sf0.001", "sf0.01"):
+        tables = f"{data_dir}/{sf}"
+        exact = [tuple(r) for r in jobs.analyze_log(spark, tables).collect()]
+        sparse = [tuple(r) for r in jobs.analyze_log_sparse(spark, tables).collect()]
+        assert sparse == exact
