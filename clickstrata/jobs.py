@@ -483,6 +483,13 @@ def score_hosts_with_model(spark: SparkSession, tables: str) -> DataFrame:
     return uploads.score_hosts_with_model(spark, _lines(spark, tables), workspace(spark, "model"), on_malformed=DROP)
 
 
+def host_cluster_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Hosts whose cluster under the first upload's model changes from one of
+    their uploads to the next."""
+    scored = uploads.score_hosts_with_model(spark, _lines(spark, tables), workspace(spark, "model"), on_malformed=DROP)
+    return uploads.host_cluster_changes(scored)
+
+
 # ------------------------------------------------------------------ other inputs
 
 

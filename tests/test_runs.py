@@ -182,3 +182,30 @@ def test_sparse_run_equals_the_exact_run(spark, data_dir):
         exact = [tuple(r) for r in jobs.analyze_log(spark, tables).collect()]
         sparse = [tuple(r) for r in jobs.analyze_log_sparse(spark, tables).collect()]
         assert sparse == exact
+
+
+def test_host_cluster_changes_by_brute_force(spark):
+    from clickstrata.plans import uploads
+
+    # Per-upload scores made up for the test; 'table_10' comes after 'table_9'
+    # and names without a number come last, in name order.
+    scored = [
+        ("table_9", "a", 1), ("table_10", "a", 2), ("table_11", "a", 2), ("zz", "a", 1),
+        ("table_9", "b", 3), ("table_10", "b", 3), ("table_2", "c", 4), ("other", "c", 5),
+        ("table_10", "d", 1),
+    ]
+    frame = spark.createDataFrame(scored, "upload_id string, host string, cluster_id int")
+    got = {tuple(r) for r in uploads.host_cluster_changes(frame).collect()}
+
+    def order(upload):
+        number = upload[len("table_"):] if upload.startswith("table_") else ""
+        return (0, int(number), upload) if number.isdigit() else (1, 0, upload)
+
+    expected = set()
+    for host in {h for _, h, _ in scored}:
+        seq = sorted(((u, c) for u, h, c in scored if h == host), key=lambda x: order(x[0]))
+        for (pu, pc), (u, c) in zip(seq, seq[1:]):
+            if c != pc:
+                expected.add((host, u, c, pu, pc))
+    assert got == expected
+    assert ("a", "table_10", 2, "table_9", 1) in got and ("a", "zz", 1, "table_11", 2) in got
