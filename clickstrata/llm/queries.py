@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.llm import exact_duplicates as exact
-from clickstrata.llm import mixing, packing, simhash
+from clickstrata.llm import languages, mixing, packing, quality, simhash, toxicity
+from clickstrata.llm.frames import fold_number
 from clickstrata.sources.tables import read_table
 
 
@@ -21,6 +22,33 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document; every fifth document, by a hash of its id, is never learned from."""
+    docs = read_table(spark, tables, "documents")
+    found = languages.document_languages(docs, languages.fit_languages(docs, folds=5, held_out=0))
+    return found.select("doc_id", _held_out(5, 0), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document; every third one, by a hash of its id, is never learned from."""
+    docs = read_table(spark, tables, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables, "labels"), folds=3, held_out=1)
+    found = toxicity.toxicity_scores(docs, model).withColumnRenamed("toxicity", "score")
+    return found.select("doc_id", _held_out(3, 1), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of every document; every fifth one, by a hash of its id, is never learned from."""
+    docs = read_table(spark, tables, "documents")
+    model = quality.fit_quality(docs, read_table(spark, tables, "labels"), folds=5, held_out=0)
+    found = quality.quality_scores(docs, model).withColumnRenamed("quality", "score")
+    return found.select("doc_id", _held_out(5, 0), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return (fold_number(F.col("doc_id"), folds) == fold).alias("held_out")
+
+
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """For every document the copy that stays, its group's size and its text's SHA-256."""
     found = exact.exact_duplicates(read_table(spark, tables, "documents"), every_digest=True)
