@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.llm import exact_duplicates as exact
-from clickstrata.llm import languages, mixing, packing, quality, simhash, toxicity
+from clickstrata.llm import (
+    languages, mixing, packing, pseudo_likelihood, quality, simhash, spot_signatures, toxicity,
+)
 from clickstrata.llm.frames import fold_number
 from clickstrata.sources.tables import read_table
 
@@ -71,3 +73,18 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     mix = mixing.mix_sources(read_table(spark, tables, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def word_pseudo_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document's words are, each given its neighbours on both sides."""
+    docs = read_table(spark, tables, "documents")
+    return pseudo_likelihood.pseudo_likelihoods(docs, pseudo_likelihood.fit_window_model(docs))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it stays to an edited text and to the next document."""
+    found = spot_signatures.edited_fingerprints(read_table(spark, tables, "documents"))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )

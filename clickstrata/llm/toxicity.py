@@ -131,11 +131,28 @@ def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> I
         for start in range(0, whole.num_rows, 512):
             batch = whole.slice(start, 512)
             scores = pa.array(model.scores(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "toxicity"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "toxicity"])
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every document and its ``toxicity`` between 0 and 1."""
-    rows = docs.select(*[docs[c] for c in keep], F.lower(docs["text"]).alias("text"))
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(partial(_score_batches, model=model), f"{schema}, toxicity double")
+def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id, toxicity``: a score between 0 and 1 for every document."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(
+        partial(_score_batches, model=model), f"doc_id {kind}, toxicity double"
+    )
+
+
+def _keep_batches(
+    batches: Iterator[pa.RecordBatch], model: ToxicityModel, limit: float
+) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for start in range(0, whole.num_rows, 512):
+            batch = whole.slice(start, 512)
+            clean = pa.array(model.scores(batch.columns[-1]) < limit)
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1], batch.schema.names[:-1]).filter(clean)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, columns unchanged."""
+    rows = docs.select(*[docs[c] for c in docs.columns], F.lower(docs["text"]).alias("_lower_text"))
+    return rows.mapInArrow(partial(_keep_batches, model=model, limit=limit), docs.schema)
