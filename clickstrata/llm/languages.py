@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.llm.frames import fold_number
+from clickstrata.llm.frames import fitted, fold_number
 from clickstrata.llm.text_arrays import Texts, character_grams, counted, gram_sums
 
 #: Families of common languages, by ISO 639-1 code.
@@ -172,12 +172,12 @@ def fit_languages(docs: DataFrame, folds: int = 5, held_out: int = 0, rows: int
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = usable.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "text")
     found = found.mapInArrow(_feature_rows, f"doc_id {kind}, lang string, places binary, shares binary")
-    found = found.select(F.xxhash64("doc_id").alias("order"), "*").toPandas().sort_values(["order", "doc_id"], kind="stable")
-    features = [
-        (np.frombuffer(p, np.int32), np.frombuffer(s, np.float32).astype(float))
-        for p, s in zip(found["places"], found["shares"])
-    ]
-    return fit_rows(features, found["lang"].tolist())
+    return fitted(found, ["places", "shares", "lang"], _fit_features)
+
+
+def _fit_features(places: list[bytes], shares: list[bytes], languages: list[str]) -> LanguageModel:
+    rows = [(np.frombuffer(p, np.int32), np.frombuffer(s, np.float32).astype(float)) for p, s in zip(places, shares)]
+    return fit_rows(rows, languages)
 
 
 def _predict_batches(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.llm.frames import labelled_sample
+from clickstrata.llm.frames import fitted, labelled_sample
 from clickstrata.llm.text_arrays import (
     BLANKS, Texts, buckets, character_grams, counted, gram_sums, word_hashes, word_sums,
 )
@@ -136,11 +136,14 @@ def fit_quality(
     sample = sample.select("doc_id", F.col("label").cast("int").alias("label"), "text")
     kind = sample.schema["doc_id"].dataType.simpleString()
     found = sample.mapInArrow(_feature_rows, f"doc_id {kind}, label int, features binary, shares binary")
-    found = found.select(F.xxhash64("doc_id").alias("order"), "*").toPandas()
-    found = found.sort_values(["order", "doc_id"], kind="stable")
-    features = [np.frombuffer(f, np.uint16) for f in found["features"]]
-    shares = [np.frombuffer(s, np.float16).astype(float) for s in found["shares"]]
-    return fit_rows(features, shares, found["label"].tolist(), training)
+    return fitted(found, ["features", "shares", "label"], partial(_fit_features, training=training))
+
+
+def _fit_features(
+    features: list[bytes], shares: list[bytes], labels: list[int], training: Training
+) -> QualityModel:
+    places = [np.frombuffer(f, np.uint16) for f in features]
+    return fit_rows(places, [np.frombuffer(s, np.float16).astype(float) for s in shares], labels, training)
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:

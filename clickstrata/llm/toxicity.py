@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.llm.frames import labelled_sample
+from clickstrata.llm.frames import fitted, labelled_sample
 from clickstrata.llm.text_arrays import MARKS, Texts, buckets, word_hashes
 
 BITS = 22
@@ -116,14 +116,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """A model of ``labels.toxic``, learned from at most ``rows`` labelled documents outside the held-out fold.
 
-    Features are made in Spark; only those of the bounded sample come to the driver."""
+    Features are made in many tasks; one task learns from those of the bounded sample."""
     sample = labelled_sample(docs, labels, "toxic", folds, held_out, rows)
     sample = sample.select("doc_id", F.col("label").cast("int").alias("label"), F.lower("text").alias("text"))
     kind = sample.schema["doc_id"].dataType.simpleString()
     found = sample.mapInArrow(_feature_rows, f"doc_id {kind}, label int, features binary")
-    found = found.select(F.xxhash64("doc_id").alias("order"), "doc_id", "label", "features").toPandas()
-    found = found.sort_values(["order", "doc_id"], kind="stable")
-    return fit_rows([np.frombuffer(f, np.int32) for f in found["features"]], found["label"].tolist(), settings)
+    return fitted(found, ["features", "label"], partial(_fit_features, settings=settings))
+
+
+def _fit_features(features: list[bytes], labels: list[int], settings: Ftrl) -> ToxicityModel:
+    return fit_rows([np.frombuffer(f, np.int32) for f in features], labels, settings)
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
