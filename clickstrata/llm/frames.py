@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -62,19 +63,24 @@ def labelled_sample(
 def fitted(sample: DataFrame, columns: Sequence[str], fit: Callable[..., object]) -> object:
     """The result of ``fit(*columns)`` over a bounded ``sample`` with a ``doc_id``.
 
-    One task holds the sample and trains; only the finished model comes back.  Rows are taken in the order of
+    One task holds the sample as Arrow columns and trains on them in place; only the finished model comes back.  Rows are taken in the order of
     a hash of their id."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [batch for batch in batches if batch.num_rows]
         if rows:
             table = pa.Table.from_batches(rows)
-            model = cloudpickle.dumps(fit(*[table[c].to_pylist() for c in columns]))
+            model = cloudpickle.dumps(fit(*[table[c] for c in columns]))
             yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", *columns)
     found = ordered.mapInArrow(train, "model binary").collect()
-    return cloudpickle.loads(found[0]["model"]) if found else fit(*[[] for _ in columns])
+    return cloudpickle.loads(found[0]["model"]) if found else fit(*[pa.array([]) for _ in columns])
+
+
+def number_rows(column: pa.ChunkedArray | pa.Array, kind: type) -> list[np.ndarray]:
+    """Each binary value as an array of numbers, without a copy."""
+    return [np.frombuffer(value.as_buffer(), kind) for value in column]
 
 
 def text_or_empty(docs: DataFrame) -> Column:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.llm.frames import fitted, fold_number
+from clickstrata.llm.frames import fitted, fold_number, number_rows
 from clickstrata.llm.text_arrays import Texts, character_grams, counted, gram_sums
 
 #: Families of common languages, by ISO 639-1 code.
@@ -175,9 +175,9 @@ def fit_languages(docs: DataFrame, folds: int = 5, held_out: int = 0, rows: int
     return fitted(found, ["places", "shares", "lang"], _fit_features)
 
 
-def _fit_features(places: list[bytes], shares: list[bytes], languages: list[str]) -> LanguageModel:
-    rows = [(np.frombuffer(p, np.int32), np.frombuffer(s, np.float32).astype(float)) for p, s in zip(places, shares)]
-    return fit_rows(rows, languages)
+def _fit_features(places: pa.ChunkedArray, shares: pa.ChunkedArray, languages: pa.ChunkedArray) -> LanguageModel:
+    rows = list(zip(number_rows(places, np.int32), number_rows(shares, np.float32)))
+    return fit_rows(rows, languages.to_pylist())
 
 
 def _predict_batches(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ id are packed as documents of their own; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import os
+import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,8 +30,9 @@ from clickstrata.llm.frames import stored
 
 #: Pieces that are packed together.
 GROUP_PIECES = 16_384
-#: Distinct stretches of text whose tokens a task remembers.
-REMEMBERED = 250_000
+#: How byte-level tokenizers split a text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPECIAL = b"<|endoftext|>"
 PIECE_SCHEMA = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -55,41 +56,34 @@ class Capacity:
 class TextEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    Byte-level pieces never cross a blank between two visible characters, so texts are cut there and the
-    tokens of each stretch are remembered; texts with other white space beside blanks are encoded whole."""
+    The vocabulary of a byte-level tokenizer file is ordered by merge, so its ids serve as merge ranks and the
+    faster of two public encoders gives the same ids.  Names of special tokens in a text are ordinary text."""
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_stretches(text) for text in texts]
-        new = list(set().union(*cut).difference(self._known)) if cut else []
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known = {}
-            new = list(set().union(*cut))
-        self._known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self._known.__getitem__, parts)) for parts in cut]
-
-
-def _stretches(text: str) -> list[str]:
-    words = text.split(" ")
-    if len(words) > 1 and _plain_blanks(words):
-        return words[:1] + [" " + word for word in words[1:]]
-    return [text]
-
-
-def _plain_blanks(words: list[str]) -> bool:
-    """Whether every blank that was cut at stands between two visible characters."""
-    return all(words) and not any(word[0].isspace() or word[-1].isspace() for word in words)
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        # Printable bytes stand for themselves in the file, the others for the characters from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(map(byte_of.get, token)): i for token, i in vocabulary.items() if set(token) <= byte_of.keys()}
+        ranks.pop(SPECIAL, None)
+        self._fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._path = path
+
+    def encode(self, text: str) -> bytes:
+        try:
+            return np.array(self._fast.encode_ordinary(text), "<u4").tobytes()
+        except BaseException as error:  # the splitter gives up on endless runs of blanks
+            if isinstance(error, (KeyboardInterrupt, SystemExit, MemoryError)):
+                raise
+            from tokenizers import Tokenizer
+
+            plain = Tokenizer.from_file(self._path)
+            plain.encode_special_tokens = True
+            return np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def cut_pieces(ids: bytes, tokens: int) -> list[tuple[int, int, int, int]]:
@@ -109,7 +103,7 @@ def _piece_batches(
         for start in range(0, whole.num_rows, 256):
             batch = whole.slice(start, 256)
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            pieces = [cut_pieces(ids + end, tokens) for ids in encoder.encode(texts)]
+            pieces = [cut_pieces(encoder.encode(text) + end, tokens) for text in texts]
             owner = np.repeat(np.arange(len(texts)), [len(p) for p in pieces])
             piece, begin, length, crc = zip(*[p for of_text in pieces for p in of_text])
             yield pa.RecordBatch.from_arrays(

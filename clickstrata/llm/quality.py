@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.llm.frames import fitted, labelled_sample
+from clickstrata.llm.frames import fitted, labelled_sample, number_rows
 from clickstrata.llm.text_arrays import (
     BLANKS, Texts, buckets, character_grams, counted, gram_sums, word_hashes, word_sums,
 )
@@ -114,7 +114,7 @@ def fit_rows(
         for i in rng.permutation(len(labels)):
             rate = training.rate * (1 - step / steps)
             step += 1
-            part = shares[i][:, None]
+            part = shares[i].astype(float)[:, None]
             mean = (vectors[features[i]] * part).sum(axis=0)
             odds = np.exp((z := mean @ output + bias) - z.max())
             error = odds / odds.sum()
@@ -140,10 +140,9 @@ def fit_quality(
 
 
 def _fit_features(
-    features: list[bytes], shares: list[bytes], labels: list[int], training: Training
+    features: pa.ChunkedArray, shares: pa.ChunkedArray, labels: pa.ChunkedArray, training: Training
 ) -> QualityModel:
-    places = [np.frombuffer(f, np.uint16) for f in features]
-    return fit_rows(places, [np.frombuffer(s, np.float16).astype(float) for s in shares], labels, training)
+    return fit_rows(number_rows(features, np.uint16), number_rows(shares, np.float16), labels.to_pylist(), training)
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:

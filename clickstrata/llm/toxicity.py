@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.llm.frames import fitted, labelled_sample
+from clickstrata.llm.frames import fitted, labelled_sample, number_rows
 from clickstrata.llm.text_arrays import MARKS, Texts, buckets, word_hashes
 
 BITS = 22
@@ -92,7 +92,7 @@ def fit_rows(rows: Sequence[np.ndarray], labels: Sequence[int], settings: Ftrl =
     share = float(np.mean(labels)) if len(labels) else 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(30.0 * (2 * share - 1), np.empty(0, np.int64), np.empty(0))
-    z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    z, n = np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
     intercept = np.log(share / (1 - share))
 
     def weights(at) -> np.ndarray:
@@ -124,8 +124,8 @@ def fit_toxicity(
     return fitted(found, ["features", "label"], partial(_fit_features, settings=settings))
 
 
-def _fit_features(features: list[bytes], labels: list[int], settings: Ftrl) -> ToxicityModel:
-    return fit_rows([np.frombuffer(f, np.int32) for f in features], labels, settings)
+def _fit_features(features: pa.ChunkedArray, labels: pa.ChunkedArray, settings: Ftrl) -> ToxicityModel:
+    return fit_rows(number_rows(features, np.int32), labels.to_pylist(), settings)
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
