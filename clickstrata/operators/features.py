@@ -3,8 +3,8 @@ section totals and host vectors.
 
 Counts are aggregated with map-side combining, so a host or section holding a
 large share of all hits is reduced inside each map task before the shuffle.
-The vocabulary is the only piece that must fit in one task: it is counted
-first and refused above a configurable size, and only then broadcast.
+The vocabulary may have any size: it is counted first, broadcast while it is
+small and otherwise numbered and joined across the cluster.  A limit can be set.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from clickstrata.functions.declared_types import parse_type
 from clickstrata.functions.text import tab_fields
 from clickstrata.operators.hits import LINES_SQL, section_hits
 from clickstrata.operators.vector_kernels import densify_kernel
+from clickstrata.session import checkpoint_dir
 from clickstrata.sources.log_table import typed_field
 
+# Width that the vocabulary guard accepts unless told otherwise; nothing else has a limit.
 DEFAULT_VOCABULARY_LIMIT = 10_000
 
 # Largest vocabulary broadcast to every task and numbered in one window task;
-# larger ones (only possible when the limit is lifted) are joined with a
+# larger ones are joined with a
 # shuffle and numbered across the cluster.
 BROADCAST_VOCABULARY_ROWS = 1_000_000
 
@@ -72,7 +74,7 @@ def check_vocabulary_size(size: int, limit: int | None) -> None:
         )
 
 
-def section_vocabulary(counts: DataFrame, limit: int | None = DEFAULT_VOCABULARY_LIMIT) -> Vocabulary:
+def section_vocabulary(counts: DataFrame, limit: int | None = None) -> Vocabulary:
     """Distinct sections sorted by code point and numbered from 1.
 
     Spark compares strings by their UTF-8 bytes, which is code-point order.
@@ -101,6 +103,9 @@ def number_in_order(frame: DataFrame, column: str, name: str, group: str | None
     slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     gcols = [group] if group else []
     ranged = frame.repartitionByRange(slots, *gcols, column).withColumn("_part", F.spark_partition_id())
+    # Both uses below must see the same ranges, also after a lost executor.
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     ranked = ranged.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_part", *gcols).orderBy(column))
     )
@@ -120,7 +125,7 @@ def vocabulary_side(vocabulary: DataFrame, size: int) -> DataFrame:
 
 
 def grouped_vocabulary(
-    counts: DataFrame, group: str, limit: int | None = DEFAULT_VOCABULARY_LIMIT
+    counts: DataFrame, group: str, limit: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Per-group vocabularies: (group, section_id, section) and (group, width).
 

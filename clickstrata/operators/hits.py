@@ -133,11 +133,6 @@ def section_hits(
     return distinct_lines(selected) if dedupe else selected
 
 
-def with_section(hits: DataFrame, rule: str = "default") -> DataFrame:
-    """Add the site section of each hit's URL."""
-    return hits.withColumn("section", url_section(F.col("url"), rule))
-
-
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every malformed line with its raw text and reason:
     upload_id, line_no, line_text, reason."""

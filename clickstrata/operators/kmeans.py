@@ -425,9 +425,3 @@ def grouped_kmeans(
         for attr in ("centroids", "passes", "converged", "final_shift", "trace"):
             getattr(merged, attr).update(getattr(part, attr))
     return merged
-
-
-def final_cost(assigned: DataFrame, group: str | None = None) -> DataFrame:
-    """Sum over points of the squared distance to their assigned centroid."""
-    gcols = [group] if group else []
-    return assigned.groupBy(*gcols).agg(F.sum("dist").alias("cost"))

@@ -38,7 +38,7 @@ class AnalysisOptions:
     tol: float = km.DEFAULT_TOL
     max_iter: int = km.DEFAULT_MAX_ITER
     distance: str = "auto"
-    vocabulary_limit: int | None = feat.DEFAULT_VOCABULARY_LIMIT
+    vocabulary_limit: int | None = None
     on_malformed: str = "fail"
     columns: tuple = log_table.STANDARD_COLUMNS
     types: tuple = log_table.STANDARD_TYPES

@@ -41,7 +41,7 @@ class Featurized:
         self.vocabulary.frame.unpersist()
 
 
-def featurize_hits(hits: DataFrame, vocabulary_limit: int | None = feat.DEFAULT_VOCABULARY_LIMIT) -> Featurized:
+def featurize_hits(hits: DataFrame, vocabulary_limit: int | None = None) -> Featurized:
     """Counts and vocabulary of hits that already carry a section."""
     counts = feat.host_section_counts(hits).persist(StorageLevel.MEMORY_AND_DISK)
     vocabulary = feat.section_vocabulary(counts, vocabulary_limit)
@@ -53,7 +53,7 @@ def featurize(
     lines: DataFrame,
     rule: str = "default",
     on_malformed: str = "fail",
-    vocabulary_limit: int | None = feat.DEFAULT_VOCABULARY_LIMIT,
+    vocabulary_limit: int | None = None,
 ) -> Featurized:
     """Parse a log and featurize its hits under a section rule."""
     return featurize_hits(section_hits(lines, rule, on_malformed), vocabulary_limit)

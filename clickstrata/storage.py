@@ -17,11 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.mkdirs(p)
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder; the target's parent is created first."""
     fs, src = _fs_path(spark, source)
@@ -43,13 +38,3 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fails if it already exists."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
