@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.operators import assignment, features as feat, hits as hit_ops
 from clickstrata.operators import kmeans as km
-from clickstrata.operators import reports
+from clickstrata.operators import reports, visits
 from clickstrata.plans import analysis, other_inputs, uploads
 from clickstrata.plans import clustering as clustering_plan
 from clickstrata.plans.clustering import cluster_hosts
@@ -137,6 +137,19 @@ def section_hits_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return feat.section_hits_by_day(_lines(spark, tables), on_malformed=DROP)
 
 
+def host_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits of each host; hits without a readable time are written apart."""
+    hits = visits.timed_hits(_lines(spark, tables), on_malformed=DROP)
+    hits.filter(F.col("ts").isNull()).drop("ts").write.parquet(workspace(spark, "visits") + "/hits_without_time")
+    return visits.host_visits(hits)
+
+
+def sections_visited_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of sections that more than five hosts visited both (copies of a line cannot change them)."""
+    hits = hit_ops.section_hits(_lines(spark, tables), on_malformed=DROP, dedupe=False)
+    return visits.sections_visited_together(hits)
+
+
 def vocabulary_size_guard(spark: SparkSession, tables: str) -> DataFrame:
     """Sections, hosts and hits, refusing a vocabulary above 10,000 sections."""
     counts = feat.host_section_counts(_section_hits(spark, tables))

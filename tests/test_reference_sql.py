@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from clickstrata import jobs
-from clickstrata.operators import features, hits
+from clickstrata.operators import features, hits, visits
 from clickstrata.plans import other_inputs
 from clickstrata.sources import feature_file, log_table, merge, runs
 
@@ -32,6 +32,8 @@ CASES = [
     (jobs.section_distinct_hosts, features.SECTION_DISTINCT_HOSTS_SQL),
     (jobs.section_totals_by_upload, features.SECTION_TOTALS_BY_UPLOAD_SQL),
     (jobs.section_hits_by_day, features.SECTION_HITS_BY_DAY_SQL),
+    (jobs.host_visits, visits.HOST_VISITS_SQL),
+    (jobs.sections_visited_together, visits.SECTIONS_VISITED_TOGETHER_SQL),
     (jobs.vocabulary_size_guard, features.VOCABULARY_SIZE_GUARD_SQL),
     (jobs.write_features, feature_file.WRITE_FEATURES_SQL),
     (jobs.feature_file_roundtrip, feature_file.FEATURE_FILE_ROUNDTRIP_SQL),
