@@ -392,6 +392,12 @@ def drop_log_table(spark: SparkSession, tables: str) -> DataFrame:
     return runs.read_landed(spark, root, run_id)
 
 
+def register_upload_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Land every upload and register it as a table with its declared columns."""
+    columns = read_table(spark, tables, "upload_columns")
+    return log_table.register_upload_tables(spark, _lines(spark, tables), columns, workspace(spark, "tables"))
+
+
 def validate_table_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Check each upload's declared column names and types."""
     return log_table.validate_upload_columns(read_table(spark, tables, "upload_columns"))

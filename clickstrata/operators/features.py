@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstrata.functions.declared_types import parse_type
-from clickstrata.functions.text import tab_fields
 from clickstrata.operators.hits import LINES_SQL, section_hits
 from clickstrata.operators.vector_kernels import densify_kernel
 from clickstrata.session import checkpoint_dir
-from clickstrata.sources.log_table import typed_field
+from clickstrata.sources.log_table import line_field, typed_field
 
 # Width that the vocabulary guard accepts unless told otherwise; nothing else has a limit.
 DEFAULT_VOCABULARY_LIMIT = 10_000
@@ -229,7 +228,7 @@ def vocabulary_report(counts: DataFrame, limit: int | None = DEFAULT_VOCABULARY_
 def section_hits_by_day(lines: DataFrame, rule: str = "default", on_malformed: str = "fail") -> DataFrame:
     """Hits per (request day, section): day is the UTC date of the request time
     (field 3, exactly 'yyyy-MM-dd HH:mm:ss'), null when that field does not parse."""
-    request_time = typed_field(F.get(tab_fields(F.col("line_text")), 2), parse_type("timestamp_ntz"))
+    request_time = F.expr(typed_field(line_field("line_text", 2), parse_type("timestamp_ntz")))
     hits = section_hits(lines, rule, on_malformed, extra={"day": F.to_date(request_time)})
     return hits.groupBy("day", "section").agg(F.count(F.lit(1)).alias("hits"))
 

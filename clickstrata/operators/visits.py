@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.functions.declared_types import parse_type
-from clickstrata.functions.text import tab_fields
 from clickstrata.operators.hits import LINES_SQL, section_hits
-from clickstrata.sources.log_table import typed_field
+from clickstrata.sources.log_table import line_field, typed_field
 
 # Seconds without a request after which the next request starts a new visit.
 VISIT_GAP = 1800
@@ -19,7 +18,7 @@ TIME_FIELD = 2
 
 def timed_hits(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Hits with their section and request time ``ts`` (null if it does not parse)."""
-    ts = typed_field(F.get(tab_fields(F.col("line_text")), TIME_FIELD), parse_type("timestamp"))
+    ts = F.expr(typed_field(line_field("line_text", TIME_FIELD), parse_type("timestamp")))
     return section_hits(lines, on_malformed=on_malformed, extra={"ts": ts})
 
 

@@ -9,18 +9,18 @@ other value is null.  Nested fields use Hive's default separators: ``\\x02``
 between items and ``\\x03`` between a map key and its value.
 
 Declarations are checked before anything is registered (see
-``validate_declaration``); column names are used verbatim as identifiers and
-are never spliced into SQL text.
+``validate_declaration``); column names are used verbatim, as quoted identifiers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstrata.functions.declared_types import is_valid_type, parse_type
-from clickstrata.functions.text import BLANKS, tab_fields
+from clickstrata.functions.text import BLANKS
+from clickstrata.sources import runs
 
 # The standard seven-column declaration of an access log.
 STANDARD_COLUMNS = ("host", "logname", "ts", "method", "url", "response", "bytes")
@@ -36,6 +36,8 @@ _INTEGER_TYPES = {
 }
 _INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 _TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+# Start and length of year, month, day, hour, minute and second.
+_TIMESTAMP_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -145,61 +147,68 @@ def spark_type(tree) -> T.DataType:
     raise InvalidDeclaration(f"unsupported type {kind}")
 
 
-def _timestamp(text: Column, kind: str) -> Column:
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+def _quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    args = (part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    value = (
-        F.try_make_timestamp(*args, timezone=F.lit("UTC"))
-        if kind == "timestamp"
-        else F.try_make_timestamp_ntz(*args)
-    )
-    return F.when(text.rlike(_TIMESTAMP_PATTERN), value)
+
+def _name(text: str) -> str:
+    """A SQL identifier, whatever characters it has."""
+    return "`" + text.replace("`", "``") + "`"
+
+
+def line_field(line: str, position: int) -> str:
+    """SQL for the field at ``position`` (from 0) of a tab-separated ``line``."""
+    return f"get(split({line}, '\t', -1), {position})"
 
 
-def typed_field(text: Column, tree) -> Column:
-    """The value of one text field under a declared type (null if it does not parse)."""
+def _timestamp(text: str, kind: str) -> str:
+    parts = ", ".join(f"CAST(substring({text}, {start}, {size}) AS INT)" for start, size in _TIMESTAMP_PARTS)
+    made = f"try_make_timestamp({parts}, 'UTC')" if kind == "timestamp" else f"try_make_timestamp_ntz({parts})"
+    return f"CASE WHEN {text} RLIKE {_quoted(_TIMESTAMP_PATTERN)} THEN {made} END"
+
+
+def typed_field(text: str, tree, depth: int = 0) -> str:
+    """SQL for the value of one text field under a declared type (null if it does not parse).
+
+    It is SQL text because a table that outlives the session stores its definition as text."""
     kind, params, children = tree
-    present = text.isNotNull() & (text != "") & (text != NULL_TEXT)
+    item, other = f"item_{depth}", f"other_{depth}"
     if kind in ("string", "varchar", "char"):
         value = text
     elif kind in _INTEGER_TYPES:
-        value = F.when(text.rlike(_INTEGER_PATTERN), text.try_cast(_INTEGER_TYPES[kind]))
-    elif kind in ("float", "double", "boolean"):
-        value = text.try_cast(kind)
-    elif kind == "decimal":
-        value = text.try_cast(spark_type(tree))
+        value = f"CASE WHEN {text} RLIKE {_quoted(_INTEGER_PATTERN)} THEN try_cast({text} AS {_INTEGER_TYPES[kind]}) END"
+    elif kind in ("float", "double", "boolean", "decimal"):
+        value = f"try_cast({text} AS {spark_type(tree).simpleString()})"
     elif kind == "date":
-        value = F.when(text.rlike(_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+        value = f"CASE WHEN {text} RLIKE {_quoted(_DATE_PATTERN)} THEN try_to_date({text}, 'yyyy-MM-dd') END"
     elif kind in ("timestamp", "timestamp_ntz"):
         value = _timestamp(text, kind)
     elif kind == "binary":
-        value = text.cast("binary")
+        value = f"CAST({text} AS BINARY)"
     elif kind == "array":
-        value = F.transform(F.split(text, ITEM_SEPARATOR, -1), lambda t: typed_field(t, children[0]))
+        typed = typed_field(item, children[0], depth + 1)
+        value = f"transform(split({text}, '{ITEM_SEPARATOR}', -1), {item} -> {typed})"
     elif kind == "map":
-        raw = F.str_to_map(text, F.lit(ITEM_SEPARATOR), F.lit(KEY_SEPARATOR))
-        value = F.transform_values(
-            F.transform_keys(raw, lambda k, _: typed_field(k, children[0])),
-            lambda _, v: typed_field(v, children[1]),
-        )
+        keys, values = typed_field(item, children[0], depth + 1), typed_field(other, children[1], depth + 1)
+        raw = f"str_to_map({text}, '{ITEM_SEPARATOR}', '{KEY_SEPARATOR}')"
+        value = f"transform_values(transform_keys({raw}, ({item}, {other}) -> {keys}), ({item}, {other}) -> {values})"
     elif kind == "struct":
-        parts = F.split(text, ITEM_SEPARATOR, -1)
-        value = F.struct(
-            *[typed_field(F.get(parts, i), t).alias(n) for i, (n, t) in enumerate(zip(params, children))]
-        )
+        parts = [
+            f"{_quoted(name)}, " + typed_field(f"get(split({text}, '{ITEM_SEPARATOR}', -1), {i})", child, depth + 1)
+            for i, (name, child) in enumerate(zip(params, children))
+        ]
+        value = f"named_struct({', '.join(parts)})"
     else:
         raise InvalidDeclaration(f"unsupported type {kind}")
-    return F.when(present, value).cast(spark_type(tree))
+    return f"CASE WHEN {text} != '' AND {text} != {_quoted(NULL_TEXT)} THEN {value} END"
 
 
-def typed_columns(line: Column, names, types) -> list[Column]:
-    """One typed column per declared (name, type), read from a tab-separated line."""
+def typed_columns(line: str, names, types) -> list[str]:
+    """SQL for one typed column per declared (name, type), read from a tab-separated line."""
     validate_declaration(names, types)
-    fields = tab_fields(line)
     return [
-        typed_field(F.get(fields, i), parse_type(t)).alias(n.strip(BLANKS))
+        f"{typed_field(line_field(line, i), parse_type(t))} AS {_name(n.strip(BLANKS))}"
         for i, (n, t) in enumerate(zip(names, types))
     ]
 
@@ -212,7 +221,7 @@ def read_typed(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Lines read through a declaration; ``keep`` columns are carried along."""
-    return lines.select(*keep, *typed_columns(F.col(text), names, types))
+    return lines.select(*keep, *map(F.expr, typed_columns(text, names, types)))
 
 
 # ---------------------------------------------------------------- catalog
@@ -225,20 +234,56 @@ def create_log_table(
     names=STANDARD_COLUMNS,
     types=STANDARD_TYPES,
 ) -> DataFrame:
-    """Register ``name`` in the session catalog as a typed table over the
-    tab-separated text files at ``path``; the files stay where they are.
+    """Register ``name`` in the catalog as a typed table over the tab-separated
+    text files at ``path``; the files stay where they are.
 
-    The declaration is validated first; an invalid one registers nothing."""
-    validate_declaration(names, types)
-    raw = spark.read.option("lineSep", "\n").text(path)
-    table = read_typed(raw, names, types, text="value")
-    table.createOrReplaceTempView(name)
-    return spark.table(name)
+    The catalog gets an external table of the raw lines, ``<name>_lines``, and a
+    view ``name`` with the declared columns.  Both outlive the session.  The
+    declaration is validated first; an invalid one registers nothing.  A table
+    registered before under the same name is replaced."""
+    columns = typed_columns("value", names, types)
+    drop_log_table(spark, name)
+    spark.catalog.createTable(_name(f"{name}_lines"), path, "text", T.StructType().add("value", "string"), lineSep="\n")
+    spark.sql(f"CREATE VIEW {_name(name)} AS SELECT {', '.join(columns)} FROM {_name(f'{name}_lines')}")
+    return spark.table(_name(name))
 
 
 def drop_log_table(spark: SparkSession, name: str) -> None:
     """Remove the table from the catalog; its data files are left untouched."""
-    spark.catalog.dropTempView(name)
+    spark.sql(f"DROP VIEW IF EXISTS {_name(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {_name(f'{name}_lines')}")
+
+
+def register_upload_tables(spark: SparkSession, lines: DataFrame, columns: DataFrame, root: str) -> DataFrame:
+    """Land every upload under ``root`` and give it a table named by its upload_id,
+    with the columns its user declared: upload_id, registered, column_names, lines.
+
+    An upload with a refused declaration, or none, gets no table; the reasons are
+    stored in ``<root>/_refused_declarations``.  The driver handles one catalog
+    entry per upload and no lines."""
+    landed = runs.ingest_uploads(spark, lines, root).withColumnRenamed("run_id", "upload_id")
+    judged = validate_upload_columns(columns)
+    judged.filter("NOT valid").select("upload_id", "reason").write.mode("overwrite").parquet(
+        f"{root.rstrip('/')}/_refused_declarations"
+    )
+    declared = columns.groupBy("upload_id").agg(
+        F.array_sort(F.collect_list(F.struct("field_no", "column_name", "column_type"))).alias("fields")
+    ).join(judged.filter("valid"), "upload_id")
+    accepted = landed.join(declared, "upload_id", "left").select(
+        "upload_id", F.col("fields").isNotNull().alias("registered"), "fields.column_name", "fields.column_type", "lines"
+    ).collect()
+    for row in accepted:
+        if row["registered"]:
+            path = runs.run_path(root, row["upload_id"], "data")
+            create_log_table(spark, row["upload_id"], path, row["column_name"], row["column_type"])
+    return spark.createDataFrame(
+        [
+            (r["upload_id"], True, [n.strip(BLANKS) for n in r["column_name"]], r["lines"])
+            if r["registered"] else (r["upload_id"], False, None, None)
+            for r in accepted
+        ],
+        "upload_id string, registered boolean, column_names array<string>, lines bigint",
+    )
 
 
 # Reference SQL (DuckDB) for the standard typed reading of log_lines.

@@ -58,7 +58,7 @@ def test_create_and_drop_keep_the_files(spark, scratch):
     spark.createDataFrame([("a\tb\t1",), ("c\td\tx",)], "value string").write.text(f"{scratch}/data")
     table = log_table.create_log_table(spark, "landed_test", f"{scratch}/data", ["p", "q", "n"], ["string", "string", "int"])
     assert sorted(tuple(r) for r in table.collect()) == [("a", "b", 1), ("c", "d", None)]
-    assert spark.catalog.tableExists("landed_test")
+    assert spark.newSession().table("landed_test").count() == 2
     log_table.drop_log_table(spark, "landed_test")
     assert not spark.catalog.tableExists("landed_test")
     assert spark.read.text(f"{scratch}/data").count() == 2
@@ -91,3 +91,22 @@ def test_declared_names_are_used_verbatim(spark, scratch):
     assert table.columns == names
     assert tuple(table.first()) == ("a", "b", 3)
     log_table.drop_log_table(spark, "odd_names")
+
+
+def test_every_upload_gets_the_table_it_declares(spark, scratch):
+    # Made-up uploads: one good declaration, one refused, one missing, one without lines.
+    lines = [("up_1", 1, "a\t5"), ("up_1", 1, "a\t5"), ("up_1", 2, ""), ("up_1", 3, "b\tx\tmore"), ("up_2", 1, "c"), ("up_3", 1, "d")]
+    lines = spark.createDataFrame(lines, "upload_id string, line_no bigint, line_text string")
+    columns = [("up_1", 2, "N", "int"), ("up_1", 1, " my host ", "string"), ("up_2", 1, "a", "strng"), ("up_9", 1, "a", "int")]
+    columns = spark.createDataFrame(columns, "upload_id string, field_no int, column_name string, column_type string")
+    expected = [("up_1", True, ["my host", "N"], 3), ("up_2", False, None, None), ("up_3", False, None, None)]
+    for _ in range(2):
+        found = log_table.register_upload_tables(spark, lines, columns, scratch)
+        assert sorted(tuple(r) for r in found.collect()) == expected
+    later = spark.newSession()
+    rows = later.table("up_1").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([("a", 5), (None, None), ("b", None)], key=repr)
+    assert not later.catalog.tableExists("up_2") and not later.catalog.tableExists("up_9")
+    refused = spark.read.parquet(f"{scratch}/_refused_declarations").collect()
+    assert [tuple(r) for r in refused] == [("up_2", "bad_type")]
+    log_table.drop_log_table(spark, "up_1")
