@@ -497,6 +497,14 @@ def analyze_each_upload(spark: SparkSession, tables: str) -> DataFrame:
     return uploads.analyze_each_upload(spark, _lines(spark, tables), workspace(spark, "runs"), on_malformed=DROP)
 
 
+def analyze_landed_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Land every upload, analyse the landed runs in their own folders and list what each run holds."""
+    root = workspace(spark, "runs")
+    runs.ingest_uploads(spark, _lines(spark, tables), root)
+    uploads.analyze_landed_runs(spark, root)
+    return uploads.finished_runs(spark, root)
+
+
 def score_hosts_with_model(spark: SparkSession, tables: str) -> DataFrame:
     """Hosts of every upload scored with the model of the first upload."""
     return uploads.score_hosts_with_model(spark, _lines(spark, tables), workspace(spark, "model"), on_malformed=DROP)

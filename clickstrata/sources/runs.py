@@ -80,7 +80,7 @@ def ingest_uploads(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
     exists is left untouched.  Returns (run_id, lines) for every upload,
     counted from the landed files in one scan (no second merge of copies)."""
     ids = [r[0] for r in lines.select("upload_id").distinct().collect()]
-    existing = [i for i in ids if storage.exists(spark, run_path(root, i, "data"))]
+    existing = sorted(storage.parents_of(spark, root, "data") & set(ids))
     fresh = lines.filter(~F.col("upload_id").isin(existing)) if existing else lines
     distinct = distinct_lines(fresh.select(*LINE_KEY, "line_text"))
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
@@ -107,6 +107,16 @@ def read_landed(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     )
 
 
+def read_part(spark: SparkSession, root: str, part: str, kind: str = "parquet") -> DataFrame | None:
+    """One part of all runs under ``root``, with the ``run_id`` of each row; None if no run has it."""
+    if not storage.parents_of(spark, root, part):
+        return None
+    run = F.regexp_extract(F.col("_metadata.file_path"), f"/([^/]+)/{part}/", 1)
+    reader = spark.read.format(kind)
+    reader = reader.option("lineSep", "\n") if kind == "text" else reader
+    return reader.load(f"{root.rstrip('/')}/*/{part}").withColumn("run_id", run)
+
+
 # ---------------------------------------------------------------- manifests
 
 

@@ -38,3 +38,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def parents_of(spark: SparkSession, root: str, part: str) -> set[str]:
+    """Names of the folders directly inside ``root`` that hold ``part``, found in one listing."""
+    fs, p = _fs_path(spark, f"{root.rstrip('/')}/*/{part}")
+    return {s.getPath().getParent().getName() for s in fs.globStatus(p) or []}

@@ -209,3 +209,20 @@ def test_host_cluster_changes_by_brute_force(spark):
                 expected.add((host, u, c, pu, pc))
     assert got == expected
     assert ("a", "table_10", 2, "table_9", 1) in got and ("a", "zz", 1, "table_11", 2) in got
+
+
+def test_landed_runs_are_finished_later_and_only_once(spark, scratch):
+    from clickstrata.plans import uploads
+
+    lines = log_frame(spark, [line("a", "/x"), line("a#1", "/y"), line("b", "/x")], "table_1")
+    lines = lines.union(log_frame(spark, ["no hit in this made-up upload"], "table_2"))
+    runs.ingest_uploads(spark, lines, scratch)
+    # What a stopped attempt could leave: a part without a manifest.
+    runs.save_table(spark.range(3), scratch, "table_1", "vocabulary")
+    expected = [("table_1", 3, 3, 2, 3, 2, 2), ("table_2", 1, 0, 0, 0, 0, 0)]
+    for _ in range(2):
+        uploads.analyze_landed_runs(spark, scratch)
+        assert sorted(tuple(r) for r in uploads.finished_runs(spark, scratch).collect()) == expected
+    assert {r["host"] for r in analysis.read_members(spark, scratch, "table_1").collect()} == {"a", "a#1", "b"}
+    each = uploads.analyze_each_upload(spark, lines.filter("upload_id = 'table_1'"), scratch)
+    assert sorted((r["upload_id"], r["hosts"]) for r in each.collect()) == [("table_1", 1), ("table_1", 2)]
