@@ -29,9 +29,11 @@ travel back to the tasks, as a broadcast.
 Distances: ``distance='exact'`` sums squared differences over all positions
 in order, the plain definition.  ``distance='sparse'`` uses
 ``|x|^2 - 2 x.c + |c|^2`` over the non-zero entries only, which costs
-O(non-zeros x k) per point instead of O(width x k) and agrees to within
-rounding (relative 1e-9) of the exact form.  ``distance='auto'`` picks exact
-up to ``EXACT_WIDTH_LIMIT`` positions and sparse beyond.
+O(non-zeros x k) per point instead of O(width x k).  Where rounding could
+change the nearest centroid or more than a billionth of a distance, the task
+sums that distance in full, so both forms choose the same centroids.
+``distance='auto'`` picks exact up to ``EXACT_WIDTH_LIMIT`` positions and
+sparse beyond.
 """
 
 from __future__ import annotations

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 # Working-set budget, in doubles, for one block of points in the exact distance.
 _BLOCK_BUDGET = 2_000_000
-
+# Relative error up to which a sparse distance stands.
+_SPARSE_PRECISION = 1e-9
 
 
 def _group_slices(batch: pa.RecordBatch, group):
@@ -47,21 +48,47 @@ def _sparse_arrays(batch: pa.RecordBatch):
     return offsets, idx, val
 
 
+def _exact_pairs(offsets, idx, val, centroids: np.ndarray, points, clusters) -> np.ndarray:
+    """Squared distances of points[i] to centroids[clusters[i]], summed over all positions in order."""
+    out = np.empty(len(points))
+    block = max(1, _BLOCK_BUDGET // max(1, centroids.shape[1]))
+    for start in range(0, len(points), block):
+        part = points[start : start + block]
+        lens = offsets[part + 1] - offsets[part]
+        entries = np.arange(lens.sum()) + np.repeat(offsets[part] - np.cumsum(lens) + lens, lens)
+        diff = np.negative(centroids[clusters[start : start + block]].T, order="C")  # width x m
+        diff[idx[entries], np.repeat(np.arange(len(part)), lens)] += val[entries]
+        diff *= diff
+        out[start : start + block] = np.add.accumulate(diff, axis=0, out=diff)[-1]
+    return out
+
+
 def _distances(offsets, idx, val, centroids: np.ndarray, mode: str) -> np.ndarray:
-    """Squared distances (n x k) of n sparse points to k dense centroids."""
+    """Squared distances (n x k) of n sparse points to k dense centroids.
+
+    The sparse form loses digits where a point is close to a centroid.  Distances that lose too many, and those
+    of nearest centroids that rounding could swap, are summed again in full, so both modes choose alike."""
     n = len(offsets) - 1
     k, width = centroids.shape
     lens = np.diff(offsets)
     if mode == "sparse":
         rows = np.repeat(np.arange(n), lens)
         xx = np.bincount(rows, weights=val * val, minlength=n)
-        cc = np.einsum("ij,ij->i", centroids, centroids)
+        cc = np.square(centroids, dtype=np.longdouble).sum(axis=1).astype(np.float64)
         dot = np.zeros((n, k))
         nonempty = lens > 0
         if nonempty.any():
             gathered = centroids[:, idx] * val  # k x nnz
             dot[nonempty] = np.add.reduceat(gathered, offsets[:-1][nonempty], axis=1).T
-        return np.maximum(xx[:, None] - 2.0 * dot + cc[None, :], 0.0)
+        dist = np.maximum(xx[:, None] - 2.0 * dot + cc[None, :], 0.0)
+        eps = np.finfo(np.float64).eps
+        error = 2.0 * eps * (lens[:, None] + 8) * (xx[:, None] + cc[None, :])
+        margin = error + eps * width * dist  # the full sum rounds too
+        near = dist - margin <= (dist + margin).min(axis=1, keepdims=True)
+        near &= near.sum(axis=1, keepdims=True) > 1
+        points, clusters = np.nonzero(near | (error > _SPARSE_PRECISION * dist))
+        dist[points, clusters] = _exact_pairs(offsets, idx, val, centroids, points, clusters)
+        return dist
     out = np.empty((n, k))
     block = max(1, _BLOCK_BUDGET // max(1, width * k))
     ct = centroids.T  # width x k

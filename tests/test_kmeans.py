@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.operators import assignment
 from clickstrata.operators import kmeans as km
-from clickstrata.operators import reports
+from clickstrata.operators import reports, vector_kernels
 from clickstrata.plans.clustering import cluster_points
 
 
@@ -211,3 +211,17 @@ def test_results_do_not_depend_on_partitioning(spark):
     np.testing.assert_array_equal(one.model.centroids[None], many.model.centroids[None])
     assert one.model.passes[None] == many.model.passes[None]
     assert sorted(tuple(r) for r in one.sizes().collect()) == sorted(tuple(r) for r in many.sizes().collect())
+
+
+def test_sparse_distances_choose_like_exact_ones_for_busy_hosts():
+    rng = np.random.default_rng(5)
+    for hits in (2.4e6, 2.4e8, 2.4e11):
+        for _ in range(200):
+            host = np.floor(rng.dirichlet(np.ones(6)) * hits) + 1
+            centroids = np.zeros((3, 40))
+            centroids[:, 3:9] = host + rng.normal(0, 0.5, (3, 6))
+            centroids[2, 20] = hits
+            point = np.array([0, 6]), np.arange(3, 9), host
+            exact, sparse = (vector_kernels._distances(*point, centroids, mode) for mode in ("exact", "sparse"))
+            assert sparse.argmin() == exact.argmin()
+            np.testing.assert_allclose(sparse, exact, rtol=1e-8)
