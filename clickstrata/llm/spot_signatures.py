@@ -1,9 +1,9 @@
 """Document fingerprints from spot signatures.
 
-Very common words anchor a text: a signature is the chain of content words that follows an anchor, up to the
-next anchor and at most ``CHAIN_WORDS`` long.  The start of a text is an anchor too, so any text with a word has
-a signature.  The set of signatures is the fingerprint.  Two fingerprints are as alike as their sets' Jaccard
-coefficient, which cannot exceed the quotient of the set lengths.
+Very common words anchor a text: the content words from one anchor to the next are cut into successive chains of
+``CHAIN_WORDS`` (the last may be shorter), and each chain is a signature.  The start of a text is an anchor too, so
+every content word is part of a signature.  The set of signatures is the fingerprint.  Two fingerprints are as
+alike as their sets' Jaccard coefficient, which cannot exceed the quotient of the set lengths.
 
 Defined cases: a null text counts as empty; a text without words has an empty fingerprint, and two of those
 are alike; rows that repeat an id follow each other in the order of their texts' hashes; null ids come last;
@@ -32,9 +32,9 @@ RANGE_ROWS = 1_000
 def signatures(text: Column, anchors: list[str] = ANCHORS, chain_words: int = CHAIN_WORDS) -> Column:
     """The sorted 64-bit hashes of a text's distinct signatures."""
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    runs = F.split(words, f" (?:{'|'.join(anchors)})(?= )")
-    chains = F.transform(runs, lambda run: F.substring_index(F.trim(run), " ", chain_words))
-    chains = F.array_distinct(F.filter(chains, lambda chain: chain != ""))
+    runs = F.regexp_replace(words, f" (?:{'|'.join(anchors)})(?= )", "\n")
+    chain = rf"[^ \n]+(?: [^ \n]+){{0,{chain_words - 1}}}"
+    chains = F.array_distinct(F.regexp_extract_all(runs, F.lit(chain), F.lit(0)))
     return F.array_sort(F.transform(chains, lambda chain: F.xxhash64(chain)))
 
 

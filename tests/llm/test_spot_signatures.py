@@ -10,7 +10,7 @@ def plain_chains(text):
     chains, run = set(), []
     for word in words + ["the"]:
         if word in spots.ANCHORS:
-            chains |= {" ".join(run[: spots.CHAIN_WORDS])} if run else set()
+            chains |= {" ".join(run[i : i + spots.CHAIN_WORDS]) for i in range(0, len(run), spots.CHAIN_WORDS)}
             run = []
         else:
             run.append(word)
@@ -42,6 +42,12 @@ def test_edits_equal_brute_force(documents, odd_texts, monkeypatch):
         assert abs(row.near_next - jaccard(own, plain_chains(after))) < 1e-9
 
 
+def test_every_content_word_counts(documents):
+    texts = ["the red house stands near water", "the red house stands near stone", "uno dos tres cuatro", "uno dos tres seis"]
+    got = spots.edited_fingerprints(documents(list(enumerate(texts)))).collect()
+    assert len({r.fingerprint for r in got}) == len(texts)
+
+
 def test_missing_and_repeated_ids_and_small_tables(documents):
     rows = [(None, "the last one"), (1, "b"), (1, "b"), (2, None)]
     got = spots.edited_fingerprints(documents(rows)).collect()
