@@ -77,8 +77,7 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 def word_pseudo_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """How likely every document's words are, each given its neighbours on both sides."""
-    docs = read_table(spark, tables, "documents")
-    return pseudo_likelihood.pseudo_likelihoods(docs, pseudo_likelihood.fit_window_model(docs))
+    return pseudo_likelihood.pseudo_likelihoods(read_table(spark, tables, "documents"))
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
