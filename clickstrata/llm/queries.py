@@ -1,7 +1,7 @@
 """Named jobs over a folder of Parquet tables, one for each text operator.
 
-Each takes a SparkSession and the folder that holds ``documents.parquet`` and, where labels are learned,
-``labels.parquet``; each reads whole tables and whole texts.
+Each takes a SparkSession and the folder that holds ``documents.parquet`` or ``embeddings.parquet`` and, where
+labels are learned, ``labels.parquet``; each reads whole tables and whole texts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from clickstrata.llm import exact_duplicates as exact
 from clickstrata.llm import (
-    languages, mixing, packing, pseudo_likelihood, quality, simhash, spot_signatures, toxicity,
+    languages, mixing, nearest, packing, pseudo_likelihood, quality, simhash, spelling, spot_signatures, toxicity,
+    vector_codes,
 )
 from clickstrata.llm.frames import fold_number
 from clickstrata.sources.tables import read_table
@@ -87,3 +88,20 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
     )
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    return nearest.nearest_neighbours(read_table(spark, tables, "embeddings"), every=20, k=20)
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as eight codebook entries, with what the code loses."""
+    return vector_codes.vector_codes(read_table(spark, tables, "embeddings"))
+
+
+def word_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Every longer word of the documents with the common spelling it is a variant of.
+
+    One word in 199 loses a letter on the way, so that every text has misspellings to find."""
+    return spelling.spelling_variants(spelling.word_counts(read_table(spark, tables, "documents"), delete_every=199))
