@@ -1,7 +1,9 @@
-"""Decoding of run folder names 'table_<epoch milliseconds>'."""
+"""Names of runs: 'table_<epoch milliseconds>' decoded, and the folder name of any run id."""
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,31 @@ def run_label(millis: Column) -> Column:
             F.dayofmonth(date), F.month(date), F.year(date), hour12, minute,
         ),
     )
+
+
+# A run id names its folder.  Letters, digits, '-', '_' and '.' stay, everything else and a leading '_' or '.'
+# (which would hide the folder) becomes '%XX' of its UTF-8 bytes; the empty id is '%'.
+
+
+def folder_name(run_id: str) -> str:
+    """The folder name of a run id."""
+    name = quote(run_id, safe="").replace("~", "%7E")
+    return f"%{ord(name[0]):02X}{name[1:]}" if name[:1] in ("_", ".") else name or "%"
+
+
+def folder_run(name: str) -> str:
+    """The run id of a folder name."""
+    return "" if name == "%" else unquote(name)
+
+
+def run_folder(run_id: Column) -> Column:
+    """``folder_name`` as a column expression."""
+    name = F.replace(F.replace(F.url_encode(run_id), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    name = F.regexp_replace(F.regexp_replace(name, "^_", "%5F"), r"^\.", "%2E")
+    return F.when(name == "", "%").otherwise(name)
+
+
+def path_run(part: str) -> Column:
+    """The run id of each row read from files below ``<root>/<folder>/<part>``."""
+    folder = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), f".*/([^/]+)/{part}/", 1))
+    return F.when(folder == "%", "").otherwise(F.url_decode(folder))

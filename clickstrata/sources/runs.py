@@ -3,7 +3,8 @@
 A run lives in ``<root>/<run_id>/`` with these parts:
 
 ============================  =================================================
-``data/``                     the landed log, text, lines in (upload, line) order
+``data/``                     the landed log, text, lines in (upload, line) order;
+                              streamed lines lie in one folder for each batch
 ``features/``                 the feature file, text ``host#c1,...,cn``
 ``rejected_hosts/``           hosts left out of the feature file
 ``members/``                  hosts, vectors and cluster, partitioned by cluster_id
@@ -15,7 +16,8 @@ A run lives in ``<root>/<run_id>/`` with these parts:
 ``_manifest/``                one JSON row, written last: the run is complete
 ============================  =================================================
 
-Run ids are ``table_<epoch milliseconds>``.  Every part is written with
+Run ids of analysed logs are ``table_<epoch milliseconds>``; an upload's run may have any id, and characters that
+paths cannot hold are escaped in its folder name.  Every part is written with
 overwrite, so a run restarted after a failure replaces what the failed
 attempt left, never appends to it.
 """
@@ -26,11 +28,13 @@ import time
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata import storage
-from clickstrata.functions.runs import run_created_at, run_label, run_millis
+from clickstrata.functions.runs import (
+    folder_name, folder_run, path_run, run_created_at, run_folder, run_label, run_millis,
+)
 from clickstrata.sources.log_lines import LINE_KEY, distinct_lines
 
 MANIFEST = "_manifest"
@@ -48,73 +52,101 @@ def new_run_id() -> str:
 
 
 def run_path(root: str, run_id: str, part: str = "") -> str:
-    base = f"{root.rstrip('/')}/{run_id}"
+    base = f"{root.rstrip('/')}/{folder_name(run_id)}"
     return f"{base}/{part}" if part else base
 
 
 # ------------------------------------------------------------------ landing
 
 
-def _text_lines(lines: DataFrame, group: list[str]) -> DataFrame:
-    """Lines range-partitioned and sorted by key, so each task writes one
-    ordered stretch; a large upload is spread over many tasks."""
-    return (
-        lines.repartitionByRange(*LINE_KEY)
-        .sortWithinPartitions(*LINE_KEY)
-        .select(*group, F.col("line_text").alias("value"))
-    )
+def _text_lines(lines: DataFrame, folder: Column | None = None) -> DataFrame:
+    """Distinct lines range-partitioned and sorted by key, so each task writes one ordered stretch and a large
+    upload is spread over many tasks.  Copies of a line share its range, so they are merged after the same shuffle."""
+    distinct = distinct_lines(lines.select(*LINE_KEY, "line_text").repartitionByRange(*LINE_KEY))
+    value = F.col("line_text").alias("value")
+    if folder is None:
+        return distinct.sortWithinPartitions(*LINE_KEY).select(value)
+    return distinct.withColumn("folder", folder).sortWithinPartitions("folder", "line_no").select("folder", value)
 
 
 def land_log(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one log's distinct lines as text, in (upload_id, line_no) order.
     An existing ``path`` is refused unless ``mode`` says otherwise."""
-    distinct = distinct_lines(lines.select(*LINE_KEY, "line_text"))
-    _text_lines(distinct, []).write.mode(mode).option("lineSep", "\n").text(path)
+    _text_lines(lines).write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def ingest_uploads(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Land every upload as its own run ``<root>/<upload_id>/data``.
+def runs_with(spark: SparkSession, root: str, part: str) -> set[str]:
+    """Ids of the runs under ``root`` that hold ``part``."""
+    return {folder_run(name) for name in storage.parents_of(spark, root, part)}
+
+
+def _land_by_run(spark: SparkSession, lines: DataFrame, root: str, part: str) -> None:
+    """Write each upload's lines as ``part`` of its own run, unless the run has that part already.
 
-    One partitioned write puts all uploads into a staging folder; each
-    upload's folder is then moved into place.  An upload whose run already
-    exists is left untouched.  Returns (run_id, lines) for every upload,
-    counted from the landed files in one scan (no second merge of copies)."""
-    ids = [r[0] for r in lines.select("upload_id").distinct().collect()]
-    existing = sorted(storage.parents_of(spark, root, "data") & set(ids))
-    fresh = lines.filter(~F.col("upload_id").isin(existing)) if existing else lines
-    distinct = distinct_lines(fresh.select(*LINE_KEY, "line_text"))
+    One partitioned write puts all uploads into a staging folder; each upload's share is then moved into place
+    whole, so a part that exists is complete."""
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    _text_lines(distinct, ["upload_id"]).write.partitionBy("upload_id").option("lineSep", "\n").text(staging)
+    text = _text_lines(lines, run_folder(F.col("upload_id")))
+    text.write.partitionBy("folder").option("lineSep", "\n").text(staging)
+    move_parts(spark, staging, "folder", root, part)
+
+
+def move_parts(spark: SparkSession, staging: str, column: str, root: str, part: str) -> None:
+    """Move each ``<staging>/<column>=<folder>`` to ``<root>/<folder>/<part>`` unless that exists, and remove
+    ``staging``."""
+    present = storage.parents_of(spark, root, part)
     for name in storage.child_dirs(spark, staging):
-        if name.startswith("upload_id="):
-            upload = unquote(name[len("upload_id="):])
-            storage.rename(spark, f"{staging}/{name}", run_path(root, upload, "data"))
+        folder = unquote(name[len(column) + 1 :])
+        if name.startswith(f"{column}=") and folder not in present:
+            storage.rename(spark, f"{staging}/{name}", f"{root.rstrip('/')}/{folder}/{part}")
     storage.delete_own(spark, staging)
-    landed = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/data")
-    run = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/data/[^/]+$", 1)
-    return (
-        landed.select(run.alias("run_id"))
-        .filter(F.col("run_id").isin(ids))
-        .groupBy("run_id").agg(F.count(F.lit(1)).alias("lines"))
-    )
+
+
+def ingest_uploads(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Land every upload as its own run ``<root>/<upload_id>/data``.
+
+    An upload whose run already exists is left untouched.  Returns (run_id, lines) for every upload, counted
+    from the landed files in one scan (no second merge of copies)."""
+    ids = lines.select(F.col("upload_id").alias("run_id")).distinct()
+    existing = [(run,) for run in runs_with(spark, root, "data")]
+    if existing:
+        known = spark.createDataFrame(existing, "upload_id string")
+        lines = lines.join(known, "upload_id", "left_anti")
+    _land_by_run(spark, lines, root, "data")
+    landed = read_part(spark, root, "data", "text")
+    if landed is None:
+        return ids.select("run_id", F.lit(0).cast("bigint").alias("lines"))
+    return landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("lines")).join(ids, "run_id", "left_semi")
+
+
+def land_batch(spark: SparkSession, lines: DataFrame, root: str, batch: str) -> None:
+    """Add a batch of new lines to the runs of their uploads, as ``data/batch-<batch>``.
+
+    A batch that is delivered again, whole or after a stop midway, adds nothing twice."""
+    _land_by_run(spark, lines, root, f"data/batch-{batch}")
+
+
+def landed_batches(spark: SparkSession, root: str) -> dict[str, int]:
+    """For each landed run the number of batches that were added to it."""
+    batches = storage.parents_of(spark, root, "data/batch-*")
+    return {folder_run(name): batches[name] for name in storage.parents_of(spark, root, "data")}
 
 
 def read_landed(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """A run's landed lines as (line_text) rows."""
-    return (
-        spark.read.option("lineSep", "\n").text(run_path(root, run_id, "data"))
-        .select(F.col("value").alias("line_text"))
-    )
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+    return reader.text(run_path(root, run_id, "data")).select(F.col("value").alias("line_text"))
 
 
 def read_part(spark: SparkSession, root: str, part: str, kind: str = "parquet") -> DataFrame | None:
-    """One part of all runs under ``root``, with the ``run_id`` of each row; None if no run has it."""
+    """One part of all runs under ``root``, with the ``run_id`` of each row; None if no run has it.
+
+    Files are read as they lie, so columns that only folder names hold are missing."""
     if not storage.parents_of(spark, root, part):
         return None
-    run = F.regexp_extract(F.col("_metadata.file_path"), f"/([^/]+)/{part}/", 1)
-    reader = spark.read.format(kind)
+    reader = spark.read.format(kind).option("recursiveFileLookup", True)
     reader = reader.option("lineSep", "\n") if kind == "text" else reader
-    return reader.load(f"{root.rstrip('/')}/*/{part}").withColumn("run_id", run)
+    return reader.load(f"{root.rstrip('/')}/*/{part}").withColumn("run_id", path_run(part))
 
 
 # ---------------------------------------------------------------- manifests
@@ -133,12 +165,12 @@ def write_manifest(spark: SparkSession, root: str, run_id: str, **facts) -> None
 
 def write_manifests(spark: SparkSession, root: str, manifests: list[dict]) -> None:
     """Mark many runs complete with one write: every manifest is written into
-    a staging folder, partitioned by run, and each run's folder is then moved
-    to ``<root>/<run_id>/_manifest``."""
+    a staging folder, partitioned by run, and each run's share is then moved
+    into ``<root>/<run_id>/_manifest``.  A run done again has several."""
     if not manifests:
         return
     rows = [
-        {"run_id": m["run_id"], "created_at_ms": run_millis_value(m["run_id"]), **m, "run_dir": m["run_id"]}
+        {"run_id": m["run_id"], "created_at_ms": run_millis_value(m["run_id"]), **m, "run_dir": folder_name(m["run_id"])}
         for m in manifests
     ]
     columns = list(rows[0])
@@ -152,10 +184,7 @@ def write_manifests(spark: SparkSession, root: str, manifests: list[dict]) -> No
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     frame = spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], ddl)
     frame.write.partitionBy("run_dir").json(staging)
-    for folder in storage.child_dirs(spark, staging):
-        if folder.startswith("run_dir="):
-            storage.rename(spark, f"{staging}/{folder}", run_path(root, unquote(folder[len("run_dir="):]), MANIFEST))
-    storage.delete_own(spark, staging)
+    move_parts(spark, staging, "run_dir", root, f"{MANIFEST}/{uuid.uuid4().hex}")
 
 
 def _ddl(value) -> str:
@@ -175,8 +204,16 @@ def run_millis_value(run_id: str):
 
 def stored_runs(spark: SparkSession, root: str) -> DataFrame:
     """Complete runs under ``root`` (those with a manifest): run_id, created_at, label."""
-    manifests = spark.read.json(f"{root.rstrip('/')}/*/{MANIFEST}")
-    return list_runs(manifests.select(F.col("run_id").alias("folder_name")))
+    return list_runs(finished(spark, root).select(F.col("run_id").alias("folder_name")))
+
+
+def finished(spark: SparkSession, root: str) -> DataFrame:
+    """``run_id, batches`` of every complete run, with the number of streamed batches its results cover."""
+    schema = "run_id string, batches bigint"
+    if not storage.parents_of(spark, root, MANIFEST):
+        return spark.createDataFrame([], schema)
+    manifests = spark.read.schema(schema).option("recursiveFileLookup", True).json(f"{root.rstrip('/')}/*/{MANIFEST}")
+    return manifests.groupBy("run_id").agg(F.coalesce(F.max("batches"), F.lit(0)).alias("batches"))
 
 
 def list_runs(folders: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@ HDFS, object stores and local disks alike."""
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+
 from pyspark.sql import SparkSession
 
 
@@ -40,7 +43,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def parents_of(spark: SparkSession, root: str, part: str) -> set[str]:
-    """Names of the folders directly inside ``root`` that hold ``part``, found in one listing."""
+def parents_of(spark: SparkSession, root: str, part: str) -> Counter[str]:
+    """How often each folder directly inside ``root`` holds a path ``part`` (a pattern), found in one listing."""
     fs, p = _fs_path(spark, f"{root.rstrip('/')}/*/{part}")
-    return {s.getPath().getParent().getName() for s in fs.globStatus(p) or []}
+    above = range(part.count("/") + 1)
+    found = [s.getPath() for s in fs.globStatus(p) or []]
+    return Counter(reduce(lambda path, _: path.getParent(), above, path).getName() for path in found)

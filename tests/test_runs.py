@@ -226,3 +226,32 @@ def test_landed_runs_are_finished_later_and_only_once(spark, scratch):
     assert {r["host"] for r in analysis.read_members(spark, scratch, "table_1").collect()} == {"a", "a#1", "b"}
     each = uploads.analyze_each_upload(spark, lines.filter("upload_id = 'table_1'"), scratch)
     assert sorted((r["upload_id"], r["hosts"]) for r in each.collect()) == [("table_1", 1), ("table_1", 2)]
+
+
+ODD_IDS = ["my log", "a+b", "50%", "a/b", "_x", ".y", "", "é*~", "my%20log", "table_1"]
+
+
+def test_uploads_of_any_name_are_landed_analysed_and_listed(spark, scratch):
+    from clickstrata.plans import uploads
+
+    lines = log_frame(spark, [line("a", "/x/1"), line("b", "/y/1"), line("b", "/y/2")], ODD_IDS[0])
+    for upload in ODD_IDS[1:]:
+        lines = lines.union(log_frame(spark, [line("a", "/x/1"), line("b#", "/x/2"), line("b#", "/x/2")], upload))
+    root = f"{scratch}/data/runs"
+    landed = {tuple(r) for r in runs.ingest_uploads(spark, lines, root).collect()}
+    assert landed == {(upload, 3) for upload in ODD_IDS}
+    each = uploads.analyze_each_upload(spark, lines, root).collect()
+    assert sorted((r["upload_id"], r["cluster_id"], r["hosts"]) for r in each) == sorted(
+        (upload, c, 1) for upload in ODD_IDS for c in (1, 2)
+    )
+    uploads.analyze_landed_runs(spark, root)
+    held = {r["run_id"]: tuple(r)[1:] for r in uploads.finished_runs(spark, root).collect()}
+    assert held == {upload: (3, 3, 1, 2, 1, 2) for upload in ODD_IDS} | {"my log": (3, 3, 2, 2, 2, 2)}
+    assert analysis.read_members(spark, root, "a/b", 1).count() == 1
+
+
+def test_copies_are_merged_in_the_landing_shuffle(spark, scratch):
+    lines = log_frame(spark, ["a", "b"]).union(log_frame(spark, ["a", "b"]))
+    text = runs._text_lines(lines)
+    assert text.count() == 2
+    assert text._jdf.queryExecution().executedPlan().toString().count("Exchange ") <= 1
