@@ -224,14 +224,14 @@ def centroid_shift(spark: SparkSession, tables: str) -> DataFrame:
     return assignment.centroid_shift(start, new)
 
 
-def _clustered(spark: SparkSession, tables: str, distance: str = "auto", rule: str = "default"):
+def _clustered(spark: SparkSession, tables: str, distance: str = "sparse", rule: str = "default"):
     f = featurize(_lines(spark, tables), rule, DROP)
     return f, cluster_hosts(f, distance=distance)
 
 
 def kmeans(spark: SparkSession, tables: str) -> DataFrame:
     """Final centroids and sizes of k-means over host vectors (exact distances)."""
-    _, c = _clustered(spark, tables, distance="exact")
+    _, c = _clustered(spark, tables)
     return c.centroids().join(c.sizes(), "cluster_id").select("cluster_id", "centroid", "hosts")
 
 

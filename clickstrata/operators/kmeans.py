@@ -32,8 +32,7 @@ in order, the plain definition.  ``distance='sparse'`` uses
 O(non-zeros x k) per point instead of O(width x k).  Where rounding could
 change the nearest centroid or more than a billionth of a distance, the task
 sums that distance in full, so both forms choose the same centroids.
-``distance='auto'`` picks exact up to ``EXACT_WIDTH_LIMIT`` positions and
-sparse beyond.
+Sparse distances are the default.
 """
 
 from __future__ import annotations
@@ -64,10 +63,6 @@ MAX_CENTROID_VALUES = 50_000_000
 # with a shuffle first, so the driver only ever receives k x width values.
 DIRECT_COMBINE_ROWS = 2_000_000
 
-# Widest vector for which ``distance='auto'`` uses exact distances; wider
-# vocabularies switch to the sparse form, whose cost follows the non-zeros.
-EXACT_WIDTH_LIMIT = 2048
-
 # Salt buckets for the per-group top-k of the seeding, so that one group
 # holding most of the points is still ranked by many tasks.
 _SEED_SALTS = 64
@@ -274,11 +269,11 @@ def _check_centroid_volume(init: dict[Any, np.ndarray]) -> None:
 
 
 def _scatter_stats(stats, current: dict[Any, np.ndarray], group: str | None):
-    """Per group: summed member vectors (k x width), member counts and cost,
-    from the partial-sum rows of one pass (one pass over the rows)."""
+    """Per group: summed member vectors (k x width), and each cluster's member
+    count and cost, from the partial-sum rows of one pass (one pass over the rows)."""
     sums = {g: np.zeros_like(c) for g, c in current.items()}
     members = {g: np.zeros(c.shape[0], np.int64) for g, c in current.items()}
-    cost = {g: 0.0 for g in current}
+    cost = {g: np.zeros(c.shape[0]) for g, c in current.items()}
     frame = stats.to_pandas()
     parts = frame.groupby(group, sort=False) if group else [(None, frame)]
     for g, part in parts:
@@ -288,31 +283,56 @@ def _scatter_stats(stats, current: dict[Any, np.ndarray], group: str | None):
         pos = part["pos"].to_numpy()
         head = pos == 0
         np.add.at(members[g], cid[head], part["members"].to_numpy()[head])
-        cost[g] = float(part["cost"].to_numpy()[head].sum())
+        np.add.at(cost[g], cid[head], part["cost"].to_numpy()[head])
         body = ~head
         np.add.at(sums[g], (cid[body], pos[body] - 1), part["total"].to_numpy()[body])
     return sums, members, cost
 
 
+def cluster_statistics(points: DataFrame, centroids: dict[Any, np.ndarray], group: str | None, distance: str):
+    """Per group, with every point in its nearest cluster: the clusters' summed member vectors (k x width),
+    member counts and costs.  One job; ``points`` without a ``group`` column count for every group."""
+    gcols = [group] if group else []
+    schema = ", ".join([f"{g} string" for g in gcols] + ["cluster_id int, pos int, total double, members bigint, cost double"])
+    bc = points.sparkSession.sparkContext.broadcast(centroids)
+    partial = points.mapInArrow(partial_sums_kernel(bc, group, distance), schema)
+    rows = points.rdd.getNumPartitions() * sum(c.shape[0] * (c.shape[1] + 1) for c in centroids.values())
+    if rows > DIRECT_COMBINE_ROWS:
+        partial = partial.groupBy(*gcols, "cluster_id", "pos").agg(
+            F.sum("total").alias("total"), F.sum("members").alias("members"), F.sum("cost").alias("cost")
+        )
+    stats = partial.toArrow()
+    bc.destroy()
+    return _scatter_stats(stats, centroids, group)
+
+
+def in_bounded_sets(centroids: dict[Any, np.ndarray]) -> list[dict[Any, np.ndarray]]:
+    """The groups in sets whose centroids fit into one broadcast together."""
+    sets, size = [{}], 0
+    for g in sorted(centroids, key=str):
+        if sets[-1] and size + centroids[g].size > MAX_CENTROID_VALUES:
+            sets.append({})
+            size = 0
+        sets[-1][g] = centroids[g]
+        size += centroids[g].size
+    return sets
+
+
 def lloyd(
     points: DataFrame,
     init: dict[Any, np.ndarray],
     group: str | None = None,
     tol: float = DEFAULT_TOL,
     max_iter: int = DEFAULT_MAX_ITER,
-    distance: str = "auto",
+    distance: str = "sparse",
 ) -> KMeansModel:
     """Run Lloyd passes from the given start centroids until every group's
     shift is at most ``tol`` or ``max_iter`` passes have run."""
-    if distance == "auto":
-        widest = max((c.shape[1] for c in init.values()), default=0)
-        distance = "exact" if widest <= EXACT_WIDTH_LIMIT else "sparse"
     if distance not in ("exact", "sparse"):
-        raise ValueError("distance must be 'exact', 'sparse' or 'auto'")
+        raise ValueError("distance must be 'exact' or 'sparse'")
     if not init:
         raise EmptyInput("k-means needs at least one point")
     _check_centroid_volume(init)
-    spark = points.sparkSession
     model = KMeansModel(
         centroids={g: np.array(c, dtype=np.float64) for g, c in init.items()},
         group=group, distance=distance, tol=tol,
@@ -320,32 +340,11 @@ def lloyd(
     for g in init:
         model.passes[g], model.converged[g], model.final_shift[g], model.trace[g] = 0, False, float("nan"), []
     active = set(init)
-    stat_schema = T.StructType(
-        ([T.StructField(group, T.StringType())] if group else [])
-        + [
-            T.StructField("cluster_id", T.IntegerType()),
-            T.StructField("pos", T.IntegerType()),
-            T.StructField("total", T.DoubleType()),
-            T.StructField("members", T.LongType()),
-            T.StructField("cost", T.DoubleType()),
-        ]
-    )
-    gcols = [group] if group else []
-    partial_rows = points.rdd.getNumPartitions() * sum(c.shape[0] * (c.shape[1] + 1) for c in init.values())
-    combine_in_spark = partial_rows > DIRECT_COMBINE_ROWS
     for pass_no in range(1, max_iter + 1):
         if not active:
             break
         current = {g: model.centroids[g] for g in active}
-        bc = spark.sparkContext.broadcast(current)
-        partial = points.mapInArrow(partial_sums_kernel(bc, group, distance), stat_schema)
-        if combine_in_spark:
-            partial = partial.groupBy(*gcols, "cluster_id", "pos").agg(
-                F.sum("total").alias("total"), F.sum("members").alias("members"), F.sum("cost").alias("cost")
-            )
-        stats = partial.toArrow()
-        bc.unpersist()
-        sums, members, cost = _scatter_stats(stats, current, group)
+        sums, members, cost = cluster_statistics(points, current, group, distance)
         for g, old in current.items():
             new = old.copy()
             filled = members[g] > 0
@@ -356,7 +355,7 @@ def lloyd(
             model.centroids[g] = new
             model.passes[g] = pass_no
             model.final_shift[g] = shift
-            model.trace[g].append(PassRecord(pass_no, float(cost[g]), shift))
+            model.trace[g].append(PassRecord(pass_no, float(cost[g].sum()), shift))
             if shift <= tol:
                 model.converged[g] = True
                 active.discard(g)
@@ -371,7 +370,7 @@ def kmeans(
     tol: float = DEFAULT_TOL,
     max_iter: int = DEFAULT_MAX_ITER,
     key: str = "host",
-    distance: str = "auto",
+    distance: str = "sparse",
     init: dict[Any, np.ndarray] | None = None,
 ) -> KMeansModel:
     """Seed (unless ``init`` is given) and run Lloyd's algorithm on one set of points."""
@@ -398,7 +397,7 @@ def grouped_kmeans(
     tol: float = DEFAULT_TOL,
     max_iter: int = DEFAULT_MAX_ITER,
     key: str = "host",
-    distance: str = "auto",
+    distance: str = "sparse",
 ) -> KMeansModel:
     """Independent k-means per group value, all groups sharing each pass's job.
 
@@ -408,22 +407,12 @@ def grouped_kmeans(
     init = centroids_from_rows(seeds.collect(), lambda g: widths[g], group)
     if not init:
         raise EmptyInput("k-means needs at least one point")
-    chunks, current, size = [], [], 0
-    for g in sorted(init, key=str):
-        values = init[g].size
-        if current and size + values > MAX_CENTROID_VALUES:
-            chunks.append(current)
-            current, size = [], 0
-        current.append(g)
-        size += values
-    chunks.append(current)
-    if len(chunks) == 1:
+    sets = in_bounded_sets(init)
+    if len(sets) == 1:
         return lloyd(points, init, group, tol, max_iter, distance)
     merged = KMeansModel(centroids={}, group=group, distance=distance, tol=tol)
-    for chunk in chunks:
-        part = lloyd(
-            points.filter(F.col(group).isin(chunk)), {g: init[g] for g in chunk}, group, tol, max_iter, distance
-        )
+    for chunk in sets:
+        part = lloyd(points.filter(F.col(group).isin(list(chunk))), chunk, group, tol, max_iter, distance)
         for attr in ("centroids", "passes", "converged", "final_shift", "trace"):
             getattr(merged, attr).update(getattr(part, attr))
     return merged

@@ -23,10 +23,12 @@ _BLOCK_BUDGET = 2_000_000
 _SPARSE_PRECISION = 1e-9
 
 
-def _group_slices(batch: pa.RecordBatch, group):
-    """(group value, sub-batch) pairs of a record batch, split with Arrow compute."""
-    if group is None:
-        yield None, batch
+def _group_slices(batch: pa.RecordBatch, group, table: dict):
+    """(group value, sub-batch) pairs of a record batch, split with Arrow compute.
+
+    Points without a group column belong to every set of centroids in ``table``."""
+    if group not in batch.schema.names:
+        yield from ((g, batch) for g in table)
         return
     col = batch.column(group)
     values = pc.unique(col)
@@ -113,7 +115,7 @@ def partial_sums_kernel(centroids_bc, group: str | None, mode: str):
         table = centroids_bc.value
         acc: dict[Any, list] = {}
         for batch in batches:
-            for g, part in _group_slices(batch, group):
+            for g, part in _group_slices(batch, group, table):
                 cent = table.get(g)
                 if cent is None or part.num_rows == 0:
                     continue
@@ -152,6 +154,42 @@ def partial_sums_kernel(centroids_bc, group: str | None, mode: str):
     return run
 
 
+def silhouette_kernel(clusters_bc, group: str, mode: str):
+    """mapInArrow function: per task and set of clusters, the number of points and the sum of their silhouettes.
+
+    Each set holds its centroids, and of every non-empty cluster the number of members, their mean and their mean
+    squared distance to it.  That distance plus a point's squared distance to the mean is the point's mean
+    squared distance to the members, so no pair of points is formed."""
+
+    def run(batches):
+        table = clusters_bc.value
+        totals = {g: [0, 0.0] for g in table}
+        for batch in batches:
+            offsets, idx, val = _sparse_arrays(batch)
+            at = np.arange(batch.num_rows)
+            for g, (centroids, members, means, spread) in table.items():
+                nearest = _distances(offsets, idx, val, centroids, mode).argmin(axis=1)
+                own = (np.cumsum(members > 0) - 1)[nearest]
+                count = members[members > 0][own]
+                apart = _distances(offsets, idx, val, means, mode) + spread
+                within = apart[at, own] * count / np.maximum(count - 1, 1)
+                apart[at, own] = np.inf
+                other = apart.min(axis=1, initial=np.inf)
+                most = np.maximum(within, other)
+                defined = (count > 1) & (most > 0) & np.isfinite(other)
+                totals[g][0] += batch.num_rows
+                totals[g][1] += float(((other - within)[defined] / most[defined]).sum())
+        yield pa.RecordBatch.from_pydict(
+            {
+                group: pa.array(list(totals), pa.string()),
+                "points": pa.array([n for n, _ in totals.values()], pa.int64()),
+                "total": pa.array([t for _, t in totals.values()], pa.float64()),
+            }
+        )
+
+    return run
+
+
 def _dense_list(offsets, idx, val, width: int) -> pa.Array:
     n = len(offsets) - 1
     dense = np.zeros((n, width))
@@ -185,7 +223,7 @@ def assign_kernel(centroids_bc, group, mode: str, out_schema: T.StructType, all_
     def run(batches):
         table = centroids_bc.value
         for batch in batches:
-            for g, part in _group_slices(batch, group):
+            for g, part in _group_slices(batch, group, table):
                 cent = table.get(g)
                 if cent is None or part.num_rows == 0:
                     continue

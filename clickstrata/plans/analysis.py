@@ -37,7 +37,7 @@ class AnalysisOptions:
     seed: str = km.DEFAULT_SEED
     tol: float = km.DEFAULT_TOL
     max_iter: int = km.DEFAULT_MAX_ITER
-    distance: str = "auto"
+    distance: str = "sparse"
     vocabulary_limit: int | None = None
     on_malformed: str = "fail"
     columns: tuple = log_table.STANDARD_COLUMNS

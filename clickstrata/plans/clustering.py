@@ -53,7 +53,7 @@ def cluster_points(
     tol: float = km.DEFAULT_TOL,
     max_iter: int = km.DEFAULT_MAX_ITER,
     key: str = "host",
-    distance: str = "auto",
+    distance: str = "sparse",
     init=None,
 ) -> Clustering:
     """Checkpoint the points, fit k-means and assign every point once."""
@@ -63,7 +63,7 @@ def cluster_points(
     return Clustering(model, assigned, prepared)
 
 
-def cluster_hosts(featurized: Featurized, distance: str = "auto", **options) -> Clustering:
+def cluster_hosts(featurized: Featurized, distance: str = "sparse", **options) -> Clustering:
     """k-means over the sparse host vectors of a featurized log."""
     return cluster_points(featurized.points(), featurized.width, distance=distance, **options)
 

@@ -193,13 +193,12 @@ def test_grouped_runs_match_separate_runs_even_in_chunks(spark, monkeypatch):
         assert together.passes[g] == alone.model.passes[None] == chunked.passes[g]
 
 
-def test_auto_distance_follows_the_width(spark, monkeypatch):
+def test_distances_are_sparse_unless_asked(spark):
     points = points_of(spark, TINY)
-    assert cluster_points(points, 3, k=2).model.distance == "exact"
-    monkeypatch.setattr(km, "EXACT_WIDTH_LIMIT", 2)
-    wide = cluster_points(points, 3, k=2)
-    assert wide.model.distance == "sparse"
-    np.testing.assert_allclose(wide.model.centroids[None], cluster_points(points, 3, k=2, distance="exact").model.centroids[None])
+    default = cluster_points(points, 3, k=2).model
+    assert default.distance == "sparse"
+    exact = cluster_points(points, 3, k=2, distance="exact").model
+    np.testing.assert_allclose(default.centroids[None], exact.centroids[None])
 
 
 def test_results_do_not_depend_on_partitioning(spark):
