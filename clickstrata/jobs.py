@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickstrata.operators import assignment, features as feat, hits as hit_ops
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports, visits
-from clickstrata.plans import analysis, other_inputs, uploads
+from clickstrata.plans import analysis, cluster_counts, lasting_counts, other_inputs, refreshed_groups, uploads
 from clickstrata.plans import clustering as clustering_plan
 from clickstrata.plans.clustering import cluster_hosts
 from clickstrata.plans.featurize import featurize
@@ -505,6 +505,28 @@ def analyze_landed_runs(spark: SparkSession, tables: str) -> DataFrame:
     return uploads.finished_runs(spark, root)
 
 
+def update_section_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge every upload into lasting counts per host and section and report each numbered section."""
+    root = workspace(spark, "section-counts")
+    lasting_counts.merge_uploads(spark, _lines(spark, tables), root, on_malformed=DROP)
+    return lasting_counts.section_counts(spark, root)
+
+
+def refresh_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Visitor groups refined with every upload, with the hosts that are new in each or moved between them."""
+    root = workspace(spark, "groups")
+    return refreshed_groups.refresh_groups(spark, _lines(spark, tables), root, on_malformed=DROP)
+
+
+def compare_cluster_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Cost and silhouette of the hosts' clusters for every k from 2 to 20."""
+    f = featurize(_lines(spark, tables), on_malformed=DROP)
+    try:
+        return cluster_counts.compare_cluster_counts(f.points(), f.width)
+    finally:
+        f.release()
+
+
 def score_hosts_with_model(spark: SparkSession, tables: str) -> DataFrame:
     """Hosts of every upload scored with the model of the first upload."""
     return uploads.score_hosts_with_model(spark, _lines(spark, tables), workspace(spark, "model"), on_malformed=DROP)

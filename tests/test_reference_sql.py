@@ -10,7 +10,7 @@ import pytest
 
 from clickstrata import jobs
 from clickstrata.operators import features, hits, visits
-from clickstrata.plans import other_inputs, uploads
+from clickstrata.plans import lasting_counts, other_inputs, uploads
 from clickstrata.sources import feature_file, log_table, merge, runs
 
 CASES = [
@@ -40,6 +40,7 @@ CASES = [
     (jobs.read_features, feature_file.READ_FEATURES_SQL),
     (jobs.validate_feature_lines, feature_file.VALIDATE_FEATURE_LINES_SQL),
     (jobs.analyze_landed_runs, uploads.FINISHED_RUNS_SQL),
+    (jobs.update_section_counts, lasting_counts.SECTION_COUNTS_SQL),
     (jobs.list_runs, runs.LIST_RUNS_SQL),
     (jobs.ingest_log, runs.INGEST_LOG_SQL),
     (jobs.read_log_table, log_table.READ_LOG_TABLE_SQL),
