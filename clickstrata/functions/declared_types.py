@@ -133,4 +133,18 @@ def is_valid_type(text) -> bool:
     return parse_type(text) is not None
 
 
+def is_storable(tree) -> bool:
+    """Whether Spark can hold values of a parsed type: decimals of at most 38 digits, and no maps inside map keys."""
+    kind, params, children = tree
+    if kind == "decimal" and params and not (1 <= params[0] <= 38 and params[1] <= params[0]):
+        return False
+    if kind == "map" and _holds_map(children[0]):
+        return False
+    return all(is_storable(child) for child in children)
+
+
+def _holds_map(tree) -> bool:
+    return tree[0] == "map" or any(_holds_map(child) for child in tree[2])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

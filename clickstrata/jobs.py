@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from clickstrata.operators import assignment, features as feat, hits as hit_ops
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports, visits
-from clickstrata.plans import analysis, cluster_counts, lasting_counts, other_inputs, refreshed_groups, uploads
+from clickstrata.plans import (
+    analysis, cluster_counts, lasting_counts, other_inputs, refreshed_groups, uploads, visitor_sketches,
+)
 from clickstrata.plans import clustering as clustering_plan
 from clickstrata.plans.clustering import cluster_hosts
 from clickstrata.plans.featurize import featurize
 from clickstrata.session import workspace
-from clickstrata.sources import feature_file, log_table, merge, runs
+from clickstrata.sources import archive, feature_file, log_table, merge, runs
 from clickstrata.sources.log_lines import read_log as read_log_lines
 from clickstrata.sources.tables import read_table
 
@@ -512,6 +514,20 @@ def update_section_counts(spark: SparkSession, tables: str) -> DataFrame:
     return lasting_counts.section_counts(spark, root)
 
 
+def section_visitors_by_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Each section's estimated visitors by day, week and four weeks, from stored daily summaries."""
+    root = workspace(spark, "daily-visitors")
+    visitor_sketches.merge_visitors(spark, _lines(spark, tables), root, on_malformed=DROP)
+    return visitor_sketches.visitors_by_period(spark, root)
+
+
+def archive_uploads(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep all uploads in one catalog table and report each upload's traffic from it."""
+    path = workspace(spark, "archive")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    return archive.upload_traffic(archive.archive_uploads(spark, _lines(spark, tables), name, path))
+
+
 def refresh_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Visitor groups refined with every upload, with the hosts that are new in each or moved between them."""
     root = workspace(spark, "groups")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickstrata.functions.declared_types import is_valid_type, parse_type
+from clickstrata.functions.declared_types import is_storable, is_valid_type, parse_type
 from clickstrata.functions.text import BLANKS
 from clickstrata.sources import runs
 
@@ -152,7 +152,7 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _name(text: str) -> str:
+def quoted_name(text: str) -> str:
     """A SQL identifier, whatever characters it has."""
     return "`" + text.replace("`", "``") + "`"
 
@@ -173,7 +173,7 @@ def typed_field(text: str, tree, depth: int = 0) -> str:
 
     It is SQL text because a table that outlives the session stores its definition as text."""
     kind, params, children = tree
-    item, other = f"item_{depth}", f"other_{depth}"
+    item = f"item_{depth}"
     if kind in ("string", "varchar", "char"):
         value = text
     elif kind in _INTEGER_TYPES:
@@ -190,9 +190,13 @@ def typed_field(text: str, tree, depth: int = 0) -> str:
         typed = typed_field(item, children[0], depth + 1)
         value = f"transform(split({text}, '{ITEM_SEPARATOR}', -1), {item} -> {typed})"
     elif kind == "map":
-        keys, values = typed_field(item, children[0], depth + 1), typed_field(other, children[1], depth + 1)
-        raw = f"str_to_map({text}, '{ITEM_SEPARATOR}', '{KEY_SEPARATOR}')"
-        value = f"transform_values(transform_keys({raw}, ({item}, {other}) -> {keys}), ({item}, {other}) -> {values})"
+        # A key that does not parse, or one given twice, makes the whole map null.
+        entries = f"split({text}, '{ITEM_SEPARATOR}', -1)"
+        key, value = f"split({item}, '{KEY_SEPARATOR}', 2)[0]", f"get(split({item}, '{KEY_SEPARATOR}', 2), 1)"
+        keys = f"transform({entries}, {item} -> {typed_field(key, children[0], depth + 1)})"
+        values = f"transform({entries}, {item} -> {typed_field(value, children[1], depth + 1)})"
+        distinct = f"size(array_distinct({keys})) = size({keys}) AND NOT exists({keys}, {item} -> {item} IS NULL)"
+        value = f"CASE WHEN {distinct} THEN map_from_arrays({keys}, {values}) END"
     elif kind == "struct":
         parts = [
             f"{_quoted(name)}, " + typed_field(f"get(split({text}, '{ITEM_SEPARATOR}', -1), {i})", child, depth + 1)
@@ -208,7 +212,7 @@ def typed_columns(line: str, names, types) -> list[str]:
     """SQL for one typed column per declared (name, type), read from a tab-separated line."""
     validate_declaration(names, types)
     return [
-        f"{typed_field(line_field(line, i), parse_type(t))} AS {_name(n.strip(BLANKS))}"
+        f"{typed_field(line_field(line, i), parse_type(t))} AS {quoted_name(n.strip(BLANKS))}"
         for i, (n, t) in enumerate(zip(names, types))
     ]
 
@@ -243,43 +247,48 @@ def create_log_table(
     registered before under the same name is replaced."""
     columns = typed_columns("value", names, types)
     drop_log_table(spark, name)
-    spark.catalog.createTable(_name(f"{name}_lines"), path, "text", T.StructType().add("value", "string"), lineSep="\n")
-    spark.sql(f"CREATE VIEW {_name(name)} AS SELECT {', '.join(columns)} FROM {_name(f'{name}_lines')}")
-    return spark.table(_name(name))
+    spark.catalog.createTable(quoted_name(f"{name}_lines"), path, "text", T.StructType().add("value", "string"), lineSep="\n")
+    spark.sql(f"CREATE VIEW {quoted_name(name)} AS SELECT {', '.join(columns)} FROM {quoted_name(f'{name}_lines')}")
+    return spark.table(quoted_name(name))
 
 
 def drop_log_table(spark: SparkSession, name: str) -> None:
     """Remove the table from the catalog; its data files are left untouched."""
-    spark.sql(f"DROP VIEW IF EXISTS {_name(name)}")
-    spark.sql(f"DROP TABLE IF EXISTS {_name(f'{name}_lines')}")
+    spark.sql(f"DROP VIEW IF EXISTS {quoted_name(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted_name(f'{name}_lines')}")
 
 
 def register_upload_tables(spark: SparkSession, lines: DataFrame, columns: DataFrame, root: str) -> DataFrame:
     """Land every upload under ``root`` and give it a table named by its upload_id,
     with the columns its user declared: upload_id, registered, column_names, lines.
 
-    An upload with a refused declaration, or none, gets no table; the reasons are
+    An upload with a refused declaration, or none, gets no table; so does one that declares a type
+    that Spark cannot hold, such as decimal(50,2) (reason 'unsupported_type').  The reasons are
     stored in ``<root>/_refused_declarations``.  The driver handles one catalog
     entry per upload and no lines."""
     landed = runs.ingest_uploads(spark, lines, root).withColumnRenamed("run_id", "upload_id")
     judged = validate_upload_columns(columns)
-    judged.filter("NOT valid").select("upload_id", "reason").write.mode("overwrite").parquet(
-        f"{root.rstrip('/')}/_refused_declarations"
-    )
     declared = columns.groupBy("upload_id").agg(
         F.array_sort(F.collect_list(F.struct("field_no", "column_name", "column_type"))).alias("fields")
     ).join(judged.filter("valid"), "upload_id")
     accepted = landed.join(declared, "upload_id", "left").select(
         "upload_id", F.col("fields").isNotNull().alias("registered"), "fields.column_name", "fields.column_type", "lines"
     ).collect()
+    unsupported = {
+        r["upload_id"] for r in accepted if r["registered"] and not all(is_storable(parse_type(t)) for t in r["column_type"])
+    }
+    refused = judged.filter("NOT valid").select("upload_id", "reason").unionByName(
+        spark.createDataFrame([(u, "unsupported_type") for u in sorted(unsupported)], "upload_id string, reason string")
+    )
+    refused.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_refused_declarations")
     for row in accepted:
-        if row["registered"]:
+        if row["registered"] and row["upload_id"] not in unsupported:
             path = runs.run_path(root, row["upload_id"], "data")
             create_log_table(spark, row["upload_id"], path, row["column_name"], row["column_type"])
     return spark.createDataFrame(
         [
             (r["upload_id"], True, [n.strip(BLANKS) for n in r["column_name"]], r["lines"])
-            if r["registered"] else (r["upload_id"], False, None, None)
+            if r["registered"] and r["upload_id"] not in unsupported else (r["upload_id"], False, None, None)
             for r in accepted
         ],
         "upload_id string, registered boolean, column_names array<string>, lines bigint",

@@ -110,3 +110,44 @@ def test_every_upload_gets_the_table_it_declares(spark, scratch):
     refused = spark.read.parquet(f"{scratch}/_refused_declarations").collect()
     assert [tuple(r) for r in refused] == [("up_2", "bad_type")]
     log_table.drop_log_table(spark, "up_1")
+
+
+def test_bad_map_entries_make_the_map_null(spark):
+    texts = ["1\x03a\x022\x03b", "x\x03a", "1\x03a\x021\x03b", "", "3"]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line_text string")
+    rows = log_table.read_typed(lines, ["m"], ["map<int,string>"], keep=("line_id",)).collect()
+    assert {r["line_id"]: r["m"] for r in rows} == {0: {1: "a", 2: "b"}, 1: None, 2: None, 3: None, 4: {3: None}}
+
+
+def test_a_type_spark_cannot_hold_stops_no_other_upload(spark, scratch):
+    lines = spark.createDataFrame(
+        [("wide_1", 1, "5"), ("wide_2", 1, "5")], "upload_id string, line_no bigint, line_text string"
+    )
+    columns = [("wide_1", 1, "a", "decimal(50,2)"), ("wide_2", 1, "a", "decimal(38,2)")]
+    columns = spark.createDataFrame(columns, "upload_id string, field_no int, column_name string, column_type string")
+    found = log_table.register_upload_tables(spark, lines, columns, scratch)
+    assert sorted(tuple(r) for r in found.collect()) == [("wide_1", False, None, None), ("wide_2", True, ["a"], 1)]
+    refused = spark.read.parquet(f"{scratch}/_refused_declarations").collect()
+    assert [tuple(r) for r in refused] == [("wide_1", "unsupported_type")]
+    log_table.drop_log_table(spark, "wide_2")
+
+
+def test_archive_grows_upload_by_upload(spark, scratch):
+    from clickstrata.sources import archive
+
+    ids = ["my log", "", "a/b", "50%", "a+b", "7"]
+    rows = [(u, n, f"h\t-\t2026-03-0{n} 00:00:00\tGET\t/a\t{status}\t{n}") for u in ids for n, status in ((1, 200), (2, 404))]
+    lines = spark.createDataFrame(rows + rows[:1], "upload_id string, line_no bigint, line_text string")
+
+    def report(table):
+        return {r["upload_id"]: (r["lines"], r["errors"], int(r["bytes"])) for r in archive.upload_traffic(table).collect()}
+
+    for known in (ids[:2], ids, ids):
+        part = lines.filter(lines.upload_id.isin(known))
+        table = archive.archive_uploads(spark, part, "archive_test", f"{scratch}/archive")
+        assert report(table) == {u: (2, 1, 3) for u in known}
+    later = spark.newSession().table("archive_test")
+    one = later.filter("upload_id = 'a/b'")
+    assert one.count() == 2
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryFileIndex(1 paths)" in plan and "PartitionFilters: [CASE WHEN (folder" in plan

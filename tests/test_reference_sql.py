@@ -10,8 +10,8 @@ import pytest
 
 from clickstrata import jobs
 from clickstrata.operators import features, hits, visits
-from clickstrata.plans import lasting_counts, other_inputs, uploads
-from clickstrata.sources import feature_file, log_table, merge, runs
+from clickstrata.plans import lasting_counts, other_inputs, uploads, visitor_sketches
+from clickstrata.sources import archive, feature_file, log_table, merge, runs
 
 CASES = [
     (jobs.read_log, hits.READ_LOG_SQL),
@@ -41,6 +41,7 @@ CASES = [
     (jobs.validate_feature_lines, feature_file.VALIDATE_FEATURE_LINES_SQL),
     (jobs.analyze_landed_runs, uploads.FINISHED_RUNS_SQL),
     (jobs.update_section_counts, lasting_counts.SECTION_COUNTS_SQL),
+    (jobs.archive_uploads, archive.UPLOAD_TRAFFIC_SQL),
     (jobs.list_runs, runs.LIST_RUNS_SQL),
     (jobs.ingest_log, runs.INGEST_LOG_SQL),
     (jobs.read_log_table, log_table.READ_LOG_TABLE_SQL),
@@ -108,3 +109,11 @@ def test_estimates_are_within_five_percent(spark, tables):
     }
     assert set(per_upload) == set(exact_upload)
     assert all(abs(per_upload[u] - exact_upload[u]) <= 0.05 * exact_upload[u] for u in exact_upload)
+
+
+def test_visitors_by_period_are_within_five_percent(spark, tables):
+    path, con = tables
+    exact = {r[:2]: r[2:] for r in con.execute(visitor_sketches.EXACT_VISITORS_BY_PERIOD_SQL).fetchall()}
+    found = {(r[0], r[1]): r[2:] for r in map(tuple, jobs.section_visitors_by_period(spark, path).collect())}
+    assert found.keys() == exact.keys()
+    assert all(abs(a - b) <= 0.05 * b for key in exact for a, b in zip(found[key], exact[key]))
