@@ -110,8 +110,7 @@ def popular_sections_alpha(spark: SparkSession, tables: str) -> DataFrame:
 
 def section_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """Sections numbered from 1 in code-point order."""
-    counts = feat.host_section_counts(_section_hits(spark, tables))
-    return feat.section_vocabulary(counts).frame
+    return feat.section_vocabulary(_section_hits(spark, tables)).frame
 
 
 def host_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,6 +151,17 @@ def sections_visited_together(spark: SparkSession, tables: str) -> DataFrame:
     return visits.sections_visited_together(hits)
 
 
+def section_moves(spark: SparkSession, tables: str) -> DataFrame:
+    """How often visitors move from one section straight to another."""
+    return visits.section_moves(visits.timed_hits(_lines(spark, tables), on_malformed=DROP))
+
+
+def recommend_sections(spark: SparkSession, tables: str) -> DataFrame:
+    """For every host the three unvisited sections most popular in its cluster."""
+    f, c = _clustered(spark, tables)
+    return visits.recommended_sections(f.counts.select("host", "section"), c.assigned.select("host", "cluster_id"))
+
+
 def vocabulary_size_guard(spark: SparkSession, tables: str) -> DataFrame:
     """Sections, hosts and hits, refusing a vocabulary above 10,000 sections."""
     counts = feat.host_section_counts(_section_hits(spark, tables))
@@ -232,7 +242,7 @@ def _clustered(spark: SparkSession, tables: str, distance: str = "sparse", rule:
 
 
 def kmeans(spark: SparkSession, tables: str) -> DataFrame:
-    """Final centroids and sizes of k-means over host vectors (exact distances)."""
+    """Final centroids and sizes of k-means over host vectors."""
     _, c = _clustered(spark, tables)
     return c.centroids().join(c.sizes(), "cluster_id").select("cluster_id", "centroid", "hosts")
 
@@ -336,8 +346,9 @@ def validate_feature_lines(spark: SparkSession, tables: str) -> DataFrame:
 def write_features(spark: SparkSession, tables: str) -> DataFrame:
     """Write the host vectors as a feature file and read its lines back."""
     out = workspace(spark, "features")
-    rejected = feature_file.write_features(featurize(_lines(spark, tables), on_malformed=DROP).vectors(), f"{out}/features")
-    rejected.write.parquet(f"{out}/rejected_hosts")
+    f = featurize(_lines(spark, tables), on_malformed=DROP)
+    feature_file.write_features(f.vectors(), f"{out}/features")
+    f.counts.select("host").distinct().filter(feature_file.unwritable(F.col("host"))).write.parquet(f"{out}/rejected_hosts")
     return feature_file.read_feature_file(spark, f"{out}/features")
 
 
@@ -537,10 +548,7 @@ def refresh_clusters(spark: SparkSession, tables: str) -> DataFrame:
 def compare_cluster_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Cost and silhouette of the hosts' clusters for every k from 2 to 20."""
     f = featurize(_lines(spark, tables), on_malformed=DROP)
-    try:
-        return cluster_counts.compare_cluster_counts(f.points(), f.width)
-    finally:
-        f.release()
+    return cluster_counts.compare_cluster_counts(f.points(), f.width)
 
 
 def score_hosts_with_model(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from clickstrata.functions.declared_types import parse_type
 from clickstrata.operators.hits import LINES_SQL, section_hits
 from clickstrata.operators.vector_kernels import densify_kernel
-from clickstrata.session import checkpoint_dir
+from clickstrata.session import checkpointed
 from clickstrata.sources.log_table import line_field, typed_field
 
 # Width that the vocabulary guard accepts unless told otherwise; nothing else has a limit.
@@ -73,12 +73,12 @@ def check_vocabulary_size(size: int, limit: int | None) -> None:
         )
 
 
-def section_vocabulary(counts: DataFrame, limit: int | None = None) -> Vocabulary:
-    """Distinct sections sorted by code point and numbered from 1.
+def section_vocabulary(hits: DataFrame, limit: int | None = None) -> Vocabulary:
+    """Distinct sections of hits or counts, sorted by code point and numbered from 1.
 
-    Spark compares strings by their UTF-8 bytes, which is code-point order.
+    The input is read once; the distinct sections are then kept.  Spark compares strings by their UTF-8 bytes, which is code-point order.
     The numbering window runs in one task, which the size check bounds."""
-    sections = counts.select("section").distinct()
+    sections = checkpointed(hits.select("section").distinct())
     size = sections.count()
     check_vocabulary_size(size, limit)
     if size <= BROADCAST_VOCABULARY_ROWS:
@@ -103,8 +103,7 @@ def number_in_order(frame: DataFrame, column: str, name: str, group: str | None
     gcols = [group] if group else []
     ranged = frame.repartitionByRange(slots, *gcols, column).withColumn("_part", F.spark_partition_id())
     # Both uses below must see the same ranges, also after a lost executor.
-    checkpoint_dir(spark)
-    ranged = ranged.checkpoint()
+    ranged = checkpointed(ranged)
     ranked = ranged.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_part", *gcols).orderBy(column))
     )

@@ -46,7 +46,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickstrata.operators.vector_kernels import assign_kernel, partial_sums_kernel
+from clickstrata.operators.vector_kernels import assign_kernel, partial_sums_kernel, seed_candidates_kernel
 from clickstrata.session import checkpoint_dir
 
 DEFAULT_K = 10
@@ -63,10 +63,6 @@ MAX_CENTROID_VALUES = 50_000_000
 # with a shuffle first, so the driver only ever receives k x width values.
 DIRECT_COMBINE_ROWS = 2_000_000
 
-# Salt buckets for the per-group top-k of the seeding, so that one group
-# holding most of the points is still ranked by many tasks.
-_SEED_SALTS = 64
-
 
 class EmptyInput(ValueError):
     """k-means was given no points."""
@@ -133,15 +129,13 @@ def sample_centroids(
 ) -> DataFrame:
     """Start centroids: (group,) cluster_id, idx, val and the key whose digest chose it.
 
-    Distinct vectors are found with a map-side combined aggregation, so a
-    vector shared by many points is reduced before the shuffle.  The top k
-    per group is taken in two ranked steps over salted buckets and then the
-    group, so no single task ranks a whole large group."""
+    Each task passes on its own first k distinct vectors per group, found while
+    it reads its points; only those are merged and ranked, so no step sorts or
+    shuffles all vectors."""
     gcols = [group] if group else []
-    digest = seed_digest(F.col(key), seed)
-    candidates = points.groupBy(*gcols, "idx", "val").agg(
-        F.min(F.struct(digest.alias("digest"), F.col(key).alias("key"))).alias("best")
-    )
+    named = points.select(*gcols, F.col(key).alias("key"), "idx", "val", seed_digest(F.col(key), seed).alias("digest"))
+    found = named.mapInArrow(seed_candidates_kernel(k, width, group), named.schema)
+    candidates = found.groupBy(*gcols, "idx", "val").agg(F.min(F.struct("digest", "key")).alias("best"))
     ordered = candidates.select(
         *gcols, "idx", "val",
         F.col("best.digest").alias("digest"),
@@ -154,12 +148,9 @@ def sample_centroids(
         return top.select(
             F.row_number().over(rank).cast("int").alias("cluster_id"), "idx", "val", key
         )
-    salted = ordered.withColumn("salt", F.pmod(F.xxhash64("idx", "val"), F.lit(_SEED_SALTS)))
-    in_bucket = Window.partitionBy(group, "salt").orderBy("digest", "order_key")
-    first_cut = salted.withColumn("r", F.row_number().over(in_bucket)).filter(F.col("r") <= k)
     in_group = Window.partitionBy(group).orderBy("digest", "order_key")
     return (
-        first_cut.withColumn("cluster_id", F.row_number().over(in_group).cast("int"))
+        ordered.withColumn("cluster_id", F.row_number().over(in_group).cast("int"))
         .filter(F.col("cluster_id") <= k)
         .select(group, "cluster_id", "idx", "val", key)
     )

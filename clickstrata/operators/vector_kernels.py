@@ -241,9 +241,51 @@ def assign_kernel(centroids_bc, group, mode: str, out_schema: T.StructType, all_
                     cols = {name: part.column(name) for name in passed}
                     cols["cluster_id"] = pa.array((assign + 1).astype(np.int32))
                     cols["dist"] = pa.array(dist[np.arange(n), assign])
-                    if dense:
-                        cols["features"] = _dense_list(offsets, idx, val, cent.shape[1])
-                yield pa.RecordBatch.from_pydict(cols)
+                rows = pa.RecordBatch.from_pydict(cols)
+                if dense and not all_distances:
+                    yield from _with_dense(rows, cent.shape[1])
+                else:
+                    yield rows
+
+    return run
+
+
+def _with_dense(rows: pa.RecordBatch, width: int):
+    """The rows with their dense vectors as ``features``, in blocks of bounded size."""
+    block = max(1, _BLOCK_BUDGET // max(1, width))
+    for start in range(0, rows.num_rows, block):
+        part = rows.slice(start, block)
+        yield part.append_column("features", _dense_list(*_sparse_arrays(part), width))
+
+
+def seed_candidates_kernel(k: int, width: int, group: str | None):
+    """mapInArrow function: of each task's (and group's) distinct vectors the ``k`` that come first by
+    ``digest`` and then by their dense components, one row each.
+
+    A vector that is among the first ``k`` of all is so in the task that holds its smallest digest."""
+
+    def place(row: pa.RecordBatch) -> tuple:
+        idx, val = row.column("idx")[0].as_py(), row.column("val")[0].as_py()
+        dense = [(-i if v > 0 else i - 2 * width - 2, v) for i, v in zip(idx, val)]
+        return row.column("digest")[0].as_py(), [*dense, (-width - 1, 0.0)]
+
+    def run(batches):
+        first: dict[Any, list] = {}
+        for batch in batches:
+            for g, part in _group_slices(batch, group, {None: None}):
+                held = first.setdefault(g, [])  # (place, row) in order
+                if len(held) == k:
+                    part = part.filter(pc.less_equal(part.column("digest"), held[-1][0][0]))
+                for i in pc.sort_indices(part.column("digest")).to_pylist():
+                    if len(held) == k and part.column("digest")[i].as_py() > held[-1][0][0]:
+                        break
+                    row = part.slice(i, 1)
+                    at = place(row)
+                    same = [h for h in held if h[0][1] == at[1]]
+                    if not same or at < same[0][0]:
+                        held[:] = sorted([h for h in held if h not in same] + [(at, row)], key=lambda h: h[0])[:k]
+        for held in first.values():
+            yield from (row for _, row in held)
 
     return run
 

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.declared_types import parse_type
 from clickstrata.operators.hits import LINES_SQL, section_hits
+from clickstrata.session import checkpointed
 from clickstrata.sources.log_table import line_field, typed_field
 
 # Seconds without a request after which the next request starts a new visit.
 VISIT_GAP = 1800
 
+# Sections of all clusters together up to which their popularity is broadcast.
+BROADCAST_SECTIONS = 1_000_000
+
 # Field position (from 0) of the request time.
 TIME_FIELD = 2
 
@@ -53,6 +57,59 @@ def host_visits(hits: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     )
 
 
+def section_moves(hits: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """Moves from one section straight to another within a visit, from hits with ``host, section, ts``:
+    from_section, to_section, moves, hosts, share (of all moves out of from_section).
+
+    A host's hits are taken in order of time, those of the same second by section.  As in ``host_visits`` time is
+    cut into slots of ``gap`` seconds: hits are put in order inside a slot, and of each slot only the first and the
+    last hit meet those of the host's other slots, so a busy host is spread over many tasks."""
+    slot = F.floor(F.unix_seconds("ts") / gap).alias("slot")
+    seen = hits.filter(F.col("ts").isNotNull()).select("host", slot, "ts", "section").distinct()
+    before = F.lag("section").over(Window.partitionBy("host", "slot").orderBy("ts", "section"))
+    inside = seen.select("host", before.alias("from_section"), F.col("section").alias("to_section"))
+    edge = F.struct("ts", "section")
+    slots = seen.groupBy("host", "slot").agg(F.min(edge).alias("first"), F.max(edge).alias("last"))
+    slots = slots.withColumn("before", F.lag("last").over(Window.partitionBy("host").orderBy("slot")))
+    same_visit = F.unix_seconds("first.ts") - F.unix_seconds("before.ts") <= gap
+    between = slots.filter(same_visit).select(
+        "host", F.col("before.section").alias("from_section"), F.col("first.section").alias("to_section")
+    )
+    moves = inside.unionByName(between).filter("from_section != to_section")
+    by_host = moves.groupBy("from_section", "to_section", "host").agg(F.count(F.lit(1)).alias("moves"))
+    pairs = by_host.groupBy("from_section", "to_section").agg(
+        F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("hosts")
+    )
+    leaving = F.sum("moves").over(Window.partitionBy("from_section"))
+    return pairs.withColumn("share", F.col("moves") / leaving)
+
+
+def recommended_sections(visited: DataFrame, groups: DataFrame, n: int = 3) -> DataFrame:
+    """host, rank, section, share: the ``n`` sections that most other hosts of a host's cluster visited and it did
+    not, ties in code-point order; ``share`` is the part of the cluster's hosts that did.
+
+    ``visited`` has host and section, once each; ``groups`` has host and cluster_id.  Each cluster keeps one list of
+    its sections by popularity.  A host that visited ``v`` of them finds its own within the first ``v + n``."""
+    members = visited.join(groups, "host")
+    popular = checkpointed(members.groupBy("cluster_id", "section").agg(F.count(F.lit(1)).alias("visitors")))
+    sizes = groups.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"))
+    in_order = F.array_sort(F.collect_list(F.struct((-F.col("visitors")).alias("order"), "section")))
+    lists = popular.groupBy("cluster_id").agg(in_order["section"].alias("sections")).join(sizes, "cluster_id")
+    small = popular.count() <= BROADCAST_SECTIONS
+
+    def side(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if small else frame
+
+    own = members.groupBy("host", "cluster_id").agg(F.collect_list("section").alias("own"))
+    nearest = F.slice("sections", F.lit(1), F.size("own") + n)
+    offered = own.join(side(lists), "cluster_id").select(
+        "host", "cluster_id", "members", F.posexplode(F.slice(F.array_except(nearest, "own"), 1, n)).alias("place", "section")
+    )
+    return offered.join(side(popular), ["cluster_id", "section"]).select(
+        "host", (F.col("place") + 1).alias("rank"), "section", (F.col("visitors") / F.col("members")).alias("share")
+    )
+
+
 def _least_section(order: Column) -> Column:
     """The first section in code-point order among those with the smallest ``order``."""
     return F.min(F.struct(order.alias("order"), "section"))["section"]
@@ -122,6 +179,23 @@ SELECT host, visit_no::BIGINT AS visit_no, started_at, ended_at, count(*)::BIGIN
 FROM edges GROUP BY host, visit_no, started_at, ended_at
 """
 
+SECTION_MOVES_SQL = LINES_SQL + """
+, timed AS (
+    SELECT host, section, try_strptime(f[3], '%Y-%m-%d %H:%M:%S') AS ts
+    FROM (SELECT host, section, string_split(line_text, chr(9)) AS f FROM hits)
+    WHERE regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
+),
+steps AS (
+    SELECT host, lag(section) OVER w AS from_section, section AS to_section, ts - lag(ts) OVER w AS pause
+    FROM timed WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY ts, section)
+),
+moves AS (
+    SELECT from_section, to_section, count(*) AS moves, count(DISTINCT host) AS hosts
+    FROM steps WHERE from_section <> to_section AND pause <= INTERVAL 30 MINUTE GROUP BY ALL
+)
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_section) AS share FROM moves
+"""
+
 SECTIONS_VISITED_TOGETHER_SQL = LINES_SQL + """
 , visited AS (SELECT DISTINCT host, section FROM hits),
 reach AS (SELECT section, count(*) AS n FROM visited GROUP BY section),

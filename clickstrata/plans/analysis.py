@@ -20,7 +20,7 @@ from clickstrata.operators.hits import check_lines, section_hits
 from clickstrata.plans.clustering import Clustering, cluster_hosts
 from clickstrata.plans.featurize import Featurized, featurize_hits
 from clickstrata.sources import log_table, runs
-from clickstrata.sources.feature_file import write_features
+from clickstrata.sources.feature_file import unwritable, write_features
 
 
 class RunExists(RuntimeError):
@@ -78,38 +78,31 @@ def analyze_log(
     landed = runs.read_landed(spark, root, run_id)
     hits = section_hits(landed, opts.rule, "drop", dedupe=False)
     featurized = featurize_hits(hits, opts.vocabulary_limit)
-    try:
-        _store_features(spark, featurized, root, run_id)
-        clustering = cluster_hosts(
-            featurized, distance=opts.distance, k=opts.k, seed=opts.seed,
-            tol=opts.tol, max_iter=opts.max_iter,
-        )
-        try:
-            _store_clusters(spark, featurized, clustering, root, run_id, opts.threshold)
-            model = clustering.model
-            runs.write_manifest(
-                spark, root, run_id,
-                k=model.k(None), passes=model.passes[None], converged=model.converged[None],
-                final_shift=float(model.final_shift[None]), threshold=opts.threshold,
-                rule=opts.rule, sections=featurized.width,
-            )
-        finally:
-            clustering.release()
-    finally:
-        featurized.release()
+    clustering = cluster_hosts(
+        featurized, distance=opts.distance, k=opts.k, seed=opts.seed, tol=opts.tol, max_iter=opts.max_iter
+    )
+    _store_features(featurized, clustering, root, run_id)
+    _store_clusters(spark, clustering, root, run_id, opts.threshold)
+    model = clustering.model
+    runs.write_manifest(
+        spark, root, run_id,
+        k=model.k(None), passes=model.passes[None], converged=model.converged[None],
+        final_shift=float(model.final_shift[None]), threshold=opts.threshold,
+        rule=opts.rule, sections=featurized.width,
+    )
     return stored_cluster_report(spark, root, run_id)
 
 
-def _store_features(spark: SparkSession, f: Featurized, root: str, run_id: str) -> None:
-    rejected = write_features(f.vectors(), runs.run_path(root, run_id, "features"), mode="overwrite")
-    runs.save_table(rejected, root, run_id, "rejected_hosts")
+def _store_features(f: Featurized, c: Clustering, root: str, run_id: str) -> None:
+    """The feature file, from the sparse vectors that the clustering was made of, and what it counts."""
+    vectors = feat.dense_vectors(c.points.filter(~unwritable(F.col("host"))), f.width)
+    write_features(vectors, runs.run_path(root, run_id, "features"), mode="overwrite")
+    runs.save_table(c.points.filter(unwritable(F.col("host"))).select("host"), root, run_id, "rejected_hosts")
     runs.save_table(f.vocabulary.frame, root, run_id, "vocabulary")
     runs.save_table(f.totals(), root, run_id, "section_totals")
 
 
-def _store_clusters(
-    spark: SparkSession, f: Featurized, c: Clustering, root: str, run_id: str, threshold: int
-) -> None:
+def _store_clusters(spark: SparkSession, c: Clustering, root: str, run_id: str, threshold: int) -> None:
     members_path = runs.run_path(root, run_id, "members")
     members = c.model.assign(c.points, dense=True).select("cluster_id", "host", "features")
     write_members(members, members_path, mode="overwrite")

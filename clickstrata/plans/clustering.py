@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports
 from clickstrata.plans.featurize import Featurized
+from clickstrata.session import checkpointed
 
 
 @dataclass
 class Clustering:
     """A fitted model and the points assigned to its final centroids.
 
-    ``assigned`` holds (host, idx, val, cluster_id, dist) and is persisted:
+    ``assigned`` holds (host, idx, val, cluster_id, dist) and is checkpointed:
     sizes, signatures and members all read it."""
 
     model: km.KMeansModel
@@ -40,10 +40,6 @@ class Clustering:
     def centroids(self) -> DataFrame:
         return self.model.centroid_frame(self.assigned.sparkSession)
 
-    def release(self) -> None:
-        self.assigned.unpersist()
-        self.points.unpersist()
-
 
 def cluster_points(
     points: DataFrame,
@@ -59,7 +55,8 @@ def cluster_points(
     """Checkpoint the points, fit k-means and assign every point once."""
     prepared = km.prepare_points(points)
     model = km.kmeans(prepared, width, k, seed, tol, max_iter, key, distance, init)
-    assigned = model.assign(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = checkpointed(model.assign(prepared))
+    prepared.unpersist()  # later readers find the points in their checkpoint
     return Clustering(model, assigned, prepared)
 
 

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from clickstrata.operators import features as feat
 from clickstrata.operators.hits import section_hits
+from clickstrata.session import checkpointed
 
 
 @dataclass
 class Featurized:
     """What featurization derives from one log.
 
-    ``counts`` (host, section, hits) is persisted because the vocabulary, the
-    totals and the vectors all read it; call ``release()`` when done."""
+    ``counts`` (host, section, hits) is checkpointed because the vocabulary, the
+    totals and the vectors all read it."""
 
     counts: DataFrame
     vocabulary: feat.Vocabulary
@@ -36,17 +36,11 @@ class Featurized:
         """Dense host vectors (host, features)."""
         return feat.host_vectors(self.counts, self.vocabulary)
 
-    def release(self) -> None:
-        self.counts.unpersist()
-        self.vocabulary.frame.unpersist()
-
 
 def featurize_hits(hits: DataFrame, vocabulary_limit: int | None = None) -> Featurized:
     """Counts and vocabulary of hits that already carry a section."""
-    counts = feat.host_section_counts(hits).persist(StorageLevel.MEMORY_AND_DISK)
-    vocabulary = feat.section_vocabulary(counts, vocabulary_limit)
-    vocabulary.frame.persist(StorageLevel.MEMORY_AND_DISK)
-    return Featurized(counts, vocabulary)
+    counts = checkpointed(feat.host_section_counts(hits))
+    return Featurized(counts, feat.section_vocabulary(counts, vocabulary_limit))
 
 
 def featurize(

@@ -15,6 +15,7 @@ from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports
 from clickstrata.plans.clustering import cluster_points
 from clickstrata.plans.featurize import featurize_hits
+from clickstrata.session import checkpointed
 from clickstrata.sources.feature_file import classify_feature_lines
 
 
@@ -93,7 +94,7 @@ def page_url_sections(pages: DataFrame) -> DataFrame:
 def feature_points(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Accepted feature-file lines as sparse points (line_id, host, idx, val),
     the rejected lines (line_id, line_text, reason) and the width."""
-    classified = classify_feature_lines(lines).persist()
+    classified = checkpointed(classify_feature_lines(lines))
     accepted = classified.filter(F.col("reason").isNull())
     first = accepted.select(F.size("features")).first()
     if first is None:

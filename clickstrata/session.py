@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.clickstrata.workspace"
 
@@ -38,6 +38,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and kept in the checkpoint folder, so that nothing stays in executors and a lost
+    one costs only a reread."""
+    checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one job's outputs.
 

@@ -29,13 +29,18 @@ def feature_line(host: Column, features: Column) -> Column:
     return F.concat(host, F.lit("#"), F.array_join(counts, ","))
 
 
+def unwritable(host: Column) -> Column:
+    """Whether a host cannot be written to a feature file, because it would not read back."""
+    return host.contains("#")
+
+
 def write_features(vectors: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the feature file of dense host vectors as text; returns the hosts
     that were not written because they contain '#'.  An existing ``path`` is
     refused unless ``mode`` says otherwise."""
-    writable = vectors.filter(~F.col("host").contains("#"))
+    writable = vectors.filter(~unwritable(F.col("host")))
     writable.select(feature_line(F.col("host"), F.col("features")).alias("value")).write.mode(mode).text(path)
-    return vectors.filter(F.col("host").contains("#")).select("host")
+    return vectors.filter(unwritable(F.col("host"))).select("host")
 
 
 def _tokens(line: Column) -> tuple[Column, Column, Column]:

@@ -34,6 +34,7 @@ CASES = [
     (jobs.section_hits_by_day, features.SECTION_HITS_BY_DAY_SQL),
     (jobs.host_visits, visits.HOST_VISITS_SQL),
     (jobs.sections_visited_together, visits.SECTIONS_VISITED_TOGETHER_SQL),
+    (jobs.section_moves, visits.SECTION_MOVES_SQL),
     (jobs.vocabulary_size_guard, features.VOCABULARY_SIZE_GUARD_SQL),
     (jobs.write_features, feature_file.WRITE_FEATURES_SQL),
     (jobs.feature_file_roundtrip, feature_file.FEATURE_FILE_ROUNDTRIP_SQL),

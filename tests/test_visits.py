@@ -46,3 +46,22 @@ def test_section_pairs_equal_brute_force(spark):
         found = visits.sections_visited_together(hits, threshold).collect()
         assert {(r.section_a, r.section_b): (r.hosts, r.overlap) for r in found} == expected
         assert len(found) == len(expected)
+
+
+def test_recommended_sections_by_brute_force(spark):
+    import random
+
+    rng = random.Random(6)
+    # Made-up visits of 40 hosts in three clusters; one host has seen everything, one is alone.
+    cluster = {f"h{i}": 1 + i % 2 for i in range(40)} | {"alone": 3}
+    names = [f"/s{i}" for i in range(9)]
+    seen = {h: set(rng.sample(names, rng.randint(1, 6))) for h in cluster} | {"h0": set(names)}
+    visited = spark.createDataFrame([(h, s) for h, own in seen.items() for s in own], "host string, section string")
+    groups = spark.createDataFrame(list(cluster.items()), "host string, cluster_id int")
+    expected = set()
+    for host, own in seen.items():
+        mates = [h for h in cluster if cluster[h] == cluster[host]]
+        counts = {s: sum(s in seen[h] for h in mates) for s in set(names) - own}
+        ranked = sorted((s for s in counts if counts[s]), key=lambda s: (-counts[s], s))[:3]
+        expected |= {(host, i + 1, s, counts[s] / len(mates)) for i, s in enumerate(ranked)}
+    assert {tuple(r) for r in visits.recommended_sections(visited, groups).collect()} == expected
