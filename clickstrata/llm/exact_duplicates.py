@@ -1,8 +1,8 @@
 """Exact duplicates by progressive refinement.
 
-Documents are first grouped by text length, then by a hash of a short prefix, and only groups that still
-hold two or more documents have their whole text hashed.  The first two steps work on a few numbers per
-document, so the text itself never takes part in a shuffle for grouping.
+Lengths are counted first.  Only where several texts share a length is a short prefix hashed, and only where
+several share that too is the whole text read and hashed.  What the steps hand on are ids and numbers: texts
+are looked up by document, never brought together by content, however many copies one of them has.
 
 Defined cases: a null text counts as empty; all empty texts are equal; of equal texts the largest id
 stays (a null id loses to any other); rows that repeat an id together with its text are copies like any
@@ -20,57 +20,43 @@ from clickstrata.llm.frames import small_side, stored, text_hash, text_or_empty,
 PREFIX_CHARS = 256
 
 
-def _shape(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the text, its length in bytes and the hash of its first characters."""
+def shared_prefixes(docs: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` of texts that share both length and prefix with another text."""
     text = text_or_empty(docs)
-    return docs.select(
-        "doc_id",
-        text.alias("text"),
-        F.octet_length(text).alias("n_bytes"),
-        F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix_hash"),
-        text_hash(docs).alias("text_hash"),
-    )
-
-
-def shared_shapes(docs: DataFrame) -> DataFrame:
-    """The (length, prefix hash) pairs that several documents share, found from lengths down.
-
-    Counting is combined inside each task, so a pair with a third of all documents costs one row a task."""
-    sizes = _shape(docs).groupBy("n_bytes", "prefix_hash").agg(F.count(F.lit(1)).alias("docs"))
-    sizes = stored(sizes, "text-shapes")
-    lengths = sizes.groupBy("n_bytes").agg(F.sum("docs").alias("of_length")).where("of_length > 1")
-    return (
-        sizes.where("docs > 1")
-        .join(lengths, "n_bytes", "left_semi")
-        .select("n_bytes", "prefix_hash")
-    )
-
-
-def text_digests(docs: DataFrame, every: bool = False) -> DataFrame:
-    """``doc_id, text_hash, shared, text_sha256``: the whole text is hashed where length and prefix are
-    shared, and elsewhere only if ``every`` asks for it (null otherwise)."""
-    shapes = stored(shared_shapes(docs), "shared-shapes").withColumn("shared", F.lit(True))
-    marked = _shape(docs).join(small_side(shapes), ["n_bytes", "prefix_hash"], "left")
-    shared = F.coalesce("shared", F.lit(False))
-    digest = F.sha2(F.col("text"), 256)
-    return marked.select(
-        "doc_id", "text_hash", shared.alias("shared"),
-        (digest if every else F.when(shared, digest)).alias("text_sha256"),
-    )
+    lengths = docs.select(F.octet_length(text).alias("n_bytes")).groupBy("n_bytes").count().where("count > 1")
+    lengths = small_side(stored(lengths.select("n_bytes"), "shared-lengths"))
+    starts = docs.select("doc_id", F.octet_length(text).alias("n_bytes"), F.substring(text, 1, PREFIX_CHARS).alias("start"))
+    shapes = starts.join(lengths, "n_bytes").select("doc_id", "n_bytes", F.xxhash64("start").alias("prefix_hash"))
+    shapes = stored(shapes, "text-shapes")
+    shared = shapes.groupBy("n_bytes", "prefix_hash").count().where("count > 1").drop("count")
+    shared = small_side(stored(shared, "shared-shapes"))
+    return shapes.join(shared, ["n_bytes", "prefix_hash"]).select("doc_id").distinct()
 
 
 def exact_duplicates(docs: DataFrame, every_digest: bool = False) -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256, text_hash``."""
-    digests = stored(text_digests(docs, every_digest), "text-digests")
-    groups = (
-        digests.where("shared")
-        .groupBy("text_sha256")
-        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .where("group_size > 1")
+    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256, text_hash``.
+
+    The hashes are null where no other text shares length and prefix, unless ``every_digest`` asks for them."""
+    alike = stored(shared_prefixes(docs).select(F.col("doc_id").alias("alike_id")), "alike-documents")
+    alike_side = small_side(alike)
+    text = text_or_empty(docs)
+    hashes = [text_hash(docs).alias("text_hash"), F.sha2(text, 256).alias("text_sha256")]
+    is_alike = docs["doc_id"].eqNullSafe(alike_side["alike_id"])
+    if every_digest:
+        digests = stored(docs.select("doc_id", *hashes), "text-digests")
+        rest = None
+        compared = digests.join(alike_side, digests["doc_id"].eqNullSafe(alike_side["alike_id"]), "left_semi")
+    else:
+        compared = digests = stored(
+            docs.join(alike_side, is_alike, "left_semi").select(docs["doc_id"], *hashes), "text-digests"
+        )
+        rest = docs.select("doc_id").join(alike_side, is_alike, "left_anti")
+    groups = compared.groupBy("text_sha256").agg(
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
-    groups = stored(groups, "copy-groups").withColumn("copies", F.lit(True))
+    groups = stored(groups.where("group_size > 1"), "copy-groups").withColumn("copies", F.lit(True))
     keep = F.when(F.col("copies"), F.col("keep_id")).otherwise(F.col("doc_id"))
-    return digests.join(small_side(groups), "text_sha256", "left").select(
+    judged = digests.join(small_side(groups), "text_sha256", "left").select(
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -78,6 +64,10 @@ def exact_duplicates(docs: DataFrame, every_digest: bool = False) -> DataFrame:
         "text_sha256",
         "text_hash",
     )
+    if rest is None:
+        return judged
+    alone = rest.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    return judged.unionByName(alone, allowMissingColumns=True)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -58,8 +58,6 @@ def labelled_sample(
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-
-
 def fitted(sample: DataFrame, columns: Sequence[str], fit: Callable[..., object]) -> object:
     """The result of ``fit(*columns)`` over a bounded ``sample`` with a ``doc_id``.
 
@@ -92,6 +90,14 @@ def text_hash(docs: DataFrame) -> Column:
     return F.xxhash64(text_or_empty(docs))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns of ``docs``."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def without_copies(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """``docs`` less the rows that ``judged`` (``doc_id, text_hash, kept``) does not keep, columns unchanged.
 
@@ -109,6 +115,7 @@ def without_copies(docs: DataFrame, judged: DataFrame) -> DataFrame:
     staying = docs.join(gone, same(gone), "left_anti")
     if repeated.isEmpty():
         return staying
-    one_each = staying.join(repeated, same(repeated), "left_semi").withColumn("_hash", text_hash(docs))
-    one_each = one_each.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    mark = free_name(docs, "text_hash")
+    one_each = staying.join(repeated, same(repeated), "left_semi").withColumn(mark, text_hash(docs))
+    one_each = one_each.dropDuplicates(["doc_id", mark]).drop(mark)
     return staying.join(repeated, same(repeated), "left_anti").unionByName(one_each)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstrata.llm.frames import small_side, stored, text_hash, text_or_empty
+from clickstrata.llm.frames import free_name, small_side, stored, text_hash, text_or_empty
 
 #: A word: a run without blanks and control characters 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -117,5 +117,6 @@ def mixed_documents(
     taken = taken.where("_copies > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_copies")
     taken = small_side(stored(taken, "taken-documents"))
     same = docs["doc_id"].eqNullSafe(taken["_id"]) & (text_hash(docs) == taken["_hash"])
-    copies = docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), taken["_copies"])))
-    return copies.select(*[docs[c] for c in docs.columns])
+    repeats = F.explode(F.sequence(F.lit(1), taken["_copies"])).alias(free_name(docs, "repeat"))
+    copies = docs.join(taken, same).select(*[docs[c] for c in docs.columns], repeats)
+    return copies.drop(copies.columns[-1])

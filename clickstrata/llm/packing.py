@@ -32,7 +32,6 @@ from clickstrata.llm.frames import stored
 GROUP_PIECES = 16_384
 #: How byte-level tokenizers split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-SPECIAL = b"<|endoftext|>"
 PIECE_SCHEMA = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -43,7 +42,7 @@ class Capacity:
     tokens: int = 1024
     documents: int = 1024
     attention: int = 1024 * 1024
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
     score: str = "norm"
 
     def __post_init__(self) -> None:
@@ -57,24 +56,28 @@ class TextEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
     The vocabulary of a byte-level tokenizer file is ordered by merge, so its ids serve as merge ranks and the
-    faster of two public encoders gives the same ids.  Names of special tokens in a text are ordinary text."""
+    faster of two public encoders gives the same ids.  Names of special tokens in a text become those tokens."""
 
     def __init__(self, path: str) -> None:
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary = content["model"]["vocab"]
+        special = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
         # Printable bytes stand for themselves in the file, the others for the characters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(map(byte_of.get, token)): i for token, i in vocabulary.items() if set(token) <= byte_of.keys()}
-        ranks.pop(SPECIAL, None)
-        self._fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(map(byte_of.get, token)): i for token, i in vocabulary.items() if token not in special and set(token) <= byte_of.keys()}
+        self._fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._special = list(special)
         self._path = path
 
     def encode(self, text: str) -> bytes:
         try:
+            if any(token in text for token in self._special):
+                return np.array(self._fast.encode(text, allowed_special="all"), "<u4").tobytes()
             return np.array(self._fast.encode_ordinary(text), "<u4").tobytes()
         except BaseException as error:  # the splitter gives up on endless runs of blanks
             if isinstance(error, (KeyboardInterrupt, SystemExit, MemoryError)):
@@ -82,7 +85,6 @@ class TextEncoder:
             from tokenizers import Tokenizer
 
             plain = Tokenizer.from_file(self._path)
-            plain.encode_special_tokens = True
             return np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 

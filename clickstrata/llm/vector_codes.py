@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa

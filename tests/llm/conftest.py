@@ -11,7 +11,8 @@ def documents(spark):
         full = [(r[0], r[1], "en", r[2] if len(r) > 2 else "s", len(r[1] or "")) for r in rows]
         frame = spark.createDataFrame(full, DOCUMENTS)
         if extra:  # columns whose names the operators use themselves
-            for name in ("text_hash", "fp", "kept", "size", "target", "label", "group", "score", "copies", "_id", "key"):
+            for name in ("text_hash", "fp", "kept", "size", "target", "label", "group", "score", "copies", "_id", "key", "_hash",
+                         "_copy", "_copies", "repeat"):
                 frame = frame.selectExpr("*", f"'x' AS {name}")
         return frame.repartition(3)
 

@@ -36,3 +36,25 @@ def test_one_row_of_each_text_stays(documents):
 def test_empty_table(documents):
     assert exact_duplicates(documents([])).count() == 0
     assert drop_exact_duplicates(documents([])).count() == 0
+
+
+def test_only_surviving_groups_are_read_in_full(documents):
+    start = "s" * 300
+    texts = ["one", "three", "four4", "five5", start + "a", start + "b", start + "a", start + "long"]
+    found = exact_duplicates(documents(list(enumerate(texts)))).collect()
+    assert {r.doc_id for r in found if r.text_sha256} == {4, 5, 6}
+    assert {r.doc_id for r in found if not r.kept} == {4}
+
+
+def test_same_result_without_broadcasts(spark, documents, monkeypatch):
+    from clickstrata.llm import exact_duplicates as module
+
+    monkeypatch.setattr(module, "small_side", lambda frame: frame)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(i, "same text") for i in range(20)] + [(20, "other one"), (21, None)]
+        kept = module.drop_exact_duplicates(documents(rows))
+        assert sorted(r.doc_id for r in kept.collect()) == [19, 20, 21]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

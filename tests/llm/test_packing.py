@@ -21,7 +21,7 @@ def tokenizer():
 def test_every_token_is_placed_once(documents, odd_texts, tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     rng = random.Random(2)
-    texts = odd_texts + ["a  b", "a \n b", " lead", "trail ", "it's 12 o'clock now", "l\n\nm  ", "don 't"]
+    texts = odd_texts + ["a  b", "a \n b", " lead", "trail ", "it's 12 o'clock now", "l\n\nm  ", "don 't", "a<|endoftext|> b", "<|endoftext|>", "<|endoftext"]
     texts += [" ".join(rng.choice(["alpha", "Beta,", "γ", "42"]) for _ in range(rng.randint(1, 900))) for _ in range(80)]
     rows = list(enumerate(texts))
     got = packing.packed_documents(documents(rows, extra=True), tokenizer).collect()
