@@ -16,12 +16,12 @@ from clickstrata.session import checkpoint_dir, workspace
 BROADCAST_ROWS = 200_000
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``frame`` written as Parquet to the shared work folder and read back, so that a lost
     executor costs only a reread and nothing above is computed twice."""
     spark = frame.sparkSession
     path = f"{workspace(spark, name)}/{name}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
