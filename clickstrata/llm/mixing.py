@@ -6,8 +6,8 @@ a document is emitted once for every whole number its stretch crosses.  Along th
 by size class, so that small and large ones are taken evenly.
 
 The line is built from sums of blocks: a source's documents are dealt to blocks by size class and a hash of
-the id, block sizes are summed along each source, and only the rows of one block are ordered together.  A
-source with most of the documents so has many blocks instead of one long sort.
+the id, and only the rows of one block are ordered together.  Blocks are summed in stretches and the stretches
+along each source, so a source with most of the documents is neither one long sort nor one long sum.
 
 Defined cases: a null text has size 0; null sources form one source, ordered last; sources without words
 have target 0; documents without words can be emitted, which adds no words; rows that repeat an id are
@@ -31,6 +31,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 #: Documents that are ordered together, about.
 BLOCK_ROWS = 500
+#: Blocks of a size class that are summed together.
+STRETCH_BLOCKS = 1_000
 
 
 def word_count(text: Column) -> Column:
@@ -65,10 +67,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
 
 def _block_offsets(sized: DataFrame) -> DataFrame:
     """``key, size_class, salt, rows_before``: each block of a source with the rows that lie before it."""
+    stretch = ["key", "size_class", "stretch"]
+
+    def before(rows: str, within: list[str], order: list[str]) -> Column:
+        along = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(rows).over(along), F.lit(0))
+
     blocks = sized.groupBy("key", "size_class", "salt").agg(F.count(F.lit(1)).alias("rows"))
-    along = Window.partitionBy("key").orderBy("size_class", "salt").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = stored(blocks.withColumn("stretch", F.floor(F.col("salt") / STRETCH_BLOCKS)), "block-rows")
+    stretches = blocks.groupBy(*stretch).agg(F.sum("rows").alias("rows"))
+    stretches = stretches.select(*stretch, before("rows", ["key"], ["size_class", "stretch"]).alias("stretches_before"))
+    blocks = blocks.withColumn("blocks_before", before("rows", stretch, ["salt"])).join(stretches, stretch)
     return blocks.select(
-        "key", "size_class", "salt", F.coalesce(F.sum("rows").over(along), F.lit(0)).alias("rows_before")
+        "key", "size_class", "salt", (F.col("stretches_before") + F.col("blocks_before")).alias("rows_before")
     )
 
 

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+from clickstrata.llm import mixing
 from clickstrata.llm.mixing import mix_sources, mixed_documents
 
 
@@ -41,6 +42,19 @@ def test_targets_and_taken_words(documents):
         assert abs(taken[source] - target) <= 0.02 * target + 400
 
 
+def test_one_line_runs_through_all_blocks_of_a_source(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(mixing, "STRETCH_BLOCKS", 3)
+    rows = [(i, "w " * (1 + i % 40), "abc"[min(2, i % 7)]) for i in range(900)]
+    count, copies, rate = defaultdict(int), defaultdict(int), {}
+    for r in mix_sources(documents(rows)).collect():
+        count[r.source] += 1
+        copies[r.source] += r.copies
+        rate[r.source] = r.target / r.source_size
+        assert r.copies in (int(rate[r.source]), int(rate[r.source]) + 1)
+    assert all(abs(copies[s] - count[s] * rate[s]) < 1 for s in count)  # true only if no stretch is counted twice
+
+
 def test_same_mix_for_any_partitioning(documents):
     rows = [(i % 50, f"w {i % 7} " * (i % 9), "s" if i % 3 else "t") for i in range(300)]
     mix = lambda d: sorted((r.doc_id, r.text_hash, r.copies) for r in mix_sources(d).collect())
