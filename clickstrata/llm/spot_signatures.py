@@ -27,6 +27,8 @@ ANCHORS = (
 CHAIN_WORDS = 3
 #: Documents that are put in order together, about.
 RANGE_ROWS = 1_000
+#: Stretches of about equally many ids, each of which is cut into ranges of equal width.
+STRETCHES = 200
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS, chain_words: int = CHAIN_WORDS) -> Column:
@@ -59,14 +61,20 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id, text, next_text`` with the text of the next id; the first follows the last.
 
-    Ids are cut into ranges that are ordered apart.  The first document of each range also visits the range
+    Ids (numbers) are cut into ranges that are ordered apart; far-off ids stretch the ranges only of their own
+    part of the table.  The first document of each range also visits the range
     before it, as the successor of that range's last document."""
     rows = docs.select("doc_id", text_or_empty(docs).alias("text"), text_hash(docs).alias("text_hash"))
-    count, low, high = rows.agg(F.count(F.lit(1)), F.min("doc_id"), F.max("doc_id")).first()
-    ranges = max(1, count // RANGE_ROWS)
-    width = max(1.0, ((high or 0) - (low or 0) + 1) / ranges)
-    place = F.floor((F.col("doc_id").cast("double") - F.lit(float(low or 0))) / F.lit(width))
-    rows = rows.withColumn("id_range", F.coalesce(place, F.lit(2 * ranges + 1)))
+    shares = [i / STRETCHES for i in range(STRETCHES + 1)]
+    count, cuts = rows.agg(F.count(F.lit(1)), F.percentile_approx("doc_id", shares, 20 * STRETCHES)).first()
+    cuts = sorted({float(cut) for cut in cuts or [0]})
+    parts = max(1, count // (RANGE_ROWS * len(cuts)))
+    widths = [max(1.0, (after - cut) / parts) for cut, after in zip(cuts, cuts[1:])] + [1.0]
+    number = F.col("doc_id").cast("double")
+    stretch = F.greatest(F.size(F.filter(F.lit(cuts), lambda cut: cut <= number)), F.lit(1))
+    inside = F.floor((number - F.element_at(F.lit(cuts), stretch)) / F.element_at(F.lit(widths), stretch))
+    place = stretch * parts + F.greatest(F.least(inside, F.lit(parts - 1)), F.lit(0))
+    rows = rows.withColumn("id_range", F.when(number.isNull(), (len(cuts) + 1) * parts).otherwise(place))
 
     firsts = stored(rows.groupBy("id_range").agg(F.min("doc_id").alias("first_id")), "id-ranges")
     order = Window.orderBy("id_range")  # one slim row for each range

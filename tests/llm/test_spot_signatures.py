@@ -48,6 +48,21 @@ def test_every_content_word_counts(documents):
     assert len({r.fingerprint for r in got}) == len(texts)
 
 
+def test_a_far_off_id_does_not_gather_the_others(spark, monkeypatch):
+    monkeypatch.setattr(spots, "RANGE_ROWS", 10)
+    far = spark.range(2_000).selectExpr("if(id = 7, 1000000000000, id) AS doc_id", "'a b' AS text")
+    ranges = []
+    keep = spots.stored
+
+    def stored(frame, name):
+        if name == "id-ranges":
+            ranges.append(frame.count())
+        return keep(frame, name)
+
+    monkeypatch.setattr(spots, "stored", stored)
+    assert spots.with_next_text(far).count() == 2_000 and ranges[0] > 150
+
+
 def test_missing_and_repeated_ids_and_small_tables(documents):
     rows = [(None, "the last one"), (1, "b"), (1, "b"), (2, None)]
     got = spots.edited_fingerprints(documents(rows)).collect()
