@@ -82,7 +82,7 @@ def analyze_log(
         featurized, distance=opts.distance, k=opts.k, seed=opts.seed, tol=opts.tol, max_iter=opts.max_iter
     )
     _store_features(featurized, clustering, root, run_id)
-    _store_clusters(spark, clustering, root, run_id, opts.threshold)
+    _store_clusters(featurized, clustering, root, run_id, opts.threshold)
     model = clustering.model
     runs.write_manifest(
         spark, root, run_id,
@@ -95,17 +95,18 @@ def analyze_log(
 
 def _store_features(f: Featurized, c: Clustering, root: str, run_id: str) -> None:
     """The feature file, from the sparse vectors that the clustering was made of, and what it counts."""
-    vectors = feat.dense_vectors(c.points.filter(~unwritable(F.col("host"))), f.width)
-    write_features(vectors, runs.run_path(root, run_id, "features"), mode="overwrite")
+    points = feat.spread_for_width(c.points, f.width, "host")
+    write_features(points, runs.run_path(root, run_id, "features"), mode="overwrite", width=f.width)
     runs.save_table(c.points.filter(unwritable(F.col("host"))).select("host"), root, run_id, "rejected_hosts")
     runs.save_table(f.vocabulary.frame, root, run_id, "vocabulary")
     runs.save_table(f.totals(), root, run_id, "section_totals")
 
 
-def _store_clusters(spark: SparkSession, c: Clustering, root: str, run_id: str, threshold: int) -> None:
+def _store_clusters(f: Featurized, c: Clustering, root: str, run_id: str, threshold: int) -> None:
     members_path = runs.run_path(root, run_id, "members")
-    members = c.model.assign(c.points, dense=True).select("cluster_id", "host", "features")
-    write_members(members, members_path, mode="overwrite")
+    # Sorted by cluster while the vectors are still sparse, so that writing one folder per cluster sorts no wide rows.
+    members = feat.spread_for_width(c.assigned, f.width, "cluster_id", "host")
+    write_members(feat.dense_vectors(members, f.width, ["cluster_id", "host"]), members_path, mode="overwrite")
     runs.save_table(c.centroids(), root, run_id, "centroids")
     runs.save_table(c.sizes(), root, run_id, "cluster_sizes")
     runs.save_table(c.signatures(threshold), root, run_id, "signatures")

@@ -1,3 +1,6 @@
+from pathlib import Path
+
+from clickstrata.operators.features import dense_vectors
 from clickstrata.sources import feature_file
 
 
@@ -51,3 +54,26 @@ def test_width_ties_go_to_the_larger(spark):
     texts = ["a#1,2", "b#3,4", "c#1,2,3", "d#4,5,6"]
     accepted = feature_file.read_features(lines_of(spark, texts))
     assert sorted(r["host"] for r in accepted.collect()) == ["c", "d"]
+
+
+def test_sparse_vectors_give_the_same_lines_as_dense_ones(spark, scratch):
+    vectors = {"a": [0.0, 0.0, 12.0, 0.0], "b": [3.0, 0.0, 0.0, 1.0], "c": [0.0] * 4, "d#": [1.0] * 4}
+    rows = [(h, [i + 1 for i, x in enumerate(v) if x], [x for x in v if x]) for h, v in vectors.items()]
+    points = spark.createDataFrame(rows, "host string, idx array<int>, val array<double>")
+    assert {r["host"]: r["features"] for r in dense_vectors(points, 4).collect()} == vectors
+    rejected = feature_file.write_features(points, f"{scratch}/f", width=4)
+    assert [r[0] for r in rejected.collect()] == ["d#"]
+    text = sorted(r[0] for r in feature_file.read_feature_file(spark, f"{scratch}/f").collect())
+    assert text == ["a#0,0,12,0", "b#3,0,0,1", "c#0,0,0,0"]
+
+
+def test_zeros_take_next_to_no_space(spark, scratch):
+    points = spark.createDataFrame([("a", [7], [2.0])], "host string, idx array<int>, val array<double>")
+    feature_file.write_features(points, f"{scratch}/f", width=1_000_000)
+    assert sum(p.stat().st_size for p in Path(f"{scratch}/f").iterdir()) < 20_000
+
+
+def test_plain_lists_and_those_that_need_a_closer_look_read_alike(spark):
+    texts = ["a#01,2", "b#1,,2", "c#1,2", "d#,1,2,", "e#1,2]"]  # made up, the last one unreadable
+    got = {r["host"]: r["features"] for r in feature_file.read_features(lines_of(spark, texts)).collect()}
+    assert got == {h: [1.0, 2.0] for h in "abcd"}
