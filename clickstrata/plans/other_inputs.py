@@ -6,13 +6,14 @@ from __future__ import annotations
 import numpy as np
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.text import url_path, url_section
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports
+from clickstrata.operators.features import dense_vectors, spread_for_width
 from clickstrata.plans.clustering import cluster_points
 from clickstrata.plans.featurize import featurize_hits
 from clickstrata.session import checkpointed
@@ -117,8 +118,8 @@ def cluster_feature_file(
     points, rejected, width = feature_points(lines)
     rejected.write.parquet(f"{out_dir}/rejected")
     c = cluster_points(points, width, k=k, key="host")
-    members = c.model.assign(c.points, dense=True).select("cluster_id", "line_id", "host", "features")
-    members.write.partitionBy("cluster_id").parquet(f"{out_dir}/members")
+    members = spread_for_width(c.assigned, width, "cluster_id", "line_id")
+    dense_vectors(members, width, ["cluster_id", "line_id", "host"]).write.partitionBy("cluster_id").parquet(f"{out_dir}/members")
     return (
         c.sizes().join(c.signatures(threshold), "cluster_id")
         .select("cluster_id", F.col("hosts").alias("points"), "signature")
@@ -150,13 +151,16 @@ def kmeans_from_seeds(lines: DataFrame, seeds: DataFrame, set_name: str = "set_a
     )
 
 
-def builtin_kmeans(vectors: DataFrame, k: int = km.DEFAULT_K, seed: int = 42) -> DataFrame:
+def builtin_kmeans(points: DataFrame, width: int, k: int = km.DEFAULT_K, seed: int = 42) -> DataFrame:
     """Spark ML's k-means with its parallel k-means|| seeding, for host counts
-    where exact reproducible seeding is not needed: (cluster_id, centroid, hosts)."""
-    data = vectors.select("host", array_to_vector("features").alias("v"))
+    where exact reproducible seeding is not needed: (cluster_id, centroid, hosts).
+
+    The sparse vectors (host, idx, val) stay sparse, so a pass costs their non-zero elements, not their ``width``."""
+    vector = F.udf(lambda idx, val: Vectors.sparse(width, [i - 1 for i in idx], val), VectorUDT())
+    data = checkpointed(points.select("host", vector("idx", "val").alias("v")))
     model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="p", initMode="k-means||").fit(data)
     sizes = model.transform(data).groupBy((F.col("p") + 1).cast("int").alias("cluster_id")).count()
-    centers = vectors.sparkSession.createDataFrame(
+    centers = points.sparkSession.createDataFrame(
         [(i + 1, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
         "cluster_id int, centroid array<double>",
     )
