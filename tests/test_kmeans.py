@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from clickstrata.operators import assignment
 from clickstrata.operators import kmeans as km
 from clickstrata.operators import reports, vector_kernels
+from clickstrata.plans import other_inputs
 from clickstrata.plans.clustering import cluster_points
 
 
@@ -224,3 +225,17 @@ def test_sparse_distances_choose_like_exact_ones_for_busy_hosts():
             exact, sparse = (vector_kernels._distances(*point, centroids, mode) for mode in ("exact", "sparse"))
             assert sparse.argmin() == exact.argmin()
             np.testing.assert_allclose(sparse, exact, rtol=1e-8)
+
+
+def test_ties_between_whole_numbers_are_not_summed_in_full(monkeypatch):
+    monkeypatch.setattr(vector_kernels, "_exact_pairs", None)  # calling it would be an error
+    offsets, idx, val = np.array([0, 1, 2]), np.array([4, 0]), np.array([2.0, 1.0])
+    centroids = np.eye(5)[:3]
+    assert vector_kernels._distances(offsets, idx, val, centroids, "sparse").tolist() == [[5.0, 5.0, 5.0], [0.0, 2.0, 2.0]]
+
+
+def test_built_in_kmeans_keeps_wide_vectors_sparse(spark):
+    rows = [(str(i), [1 + i % 2 * 999_999], [1.0]) for i in range(400)]
+    points = spark.createDataFrame(rows, "host string, idx array<int>, val array<double>")
+    found = other_inputs.builtin_kmeans(points, 1_000_000, k=2).select("hosts").collect()
+    assert [r["hosts"] for r in found] == [200, 200]
