@@ -3,8 +3,8 @@
 Every distinct word is counted over the whole corpus, in a table that grows with it.  The most frequent words are
 classes of their own, the others share classes by frequency.  Each shared class is cut into parts by the words'
 hashes; every doubling of the vocabulary adds parts.  A small network reads the
-classes of two words on either side and predicts first the class of the word between and then its part of that
-class; the words of one part follow their shares of the corpus.  A text's score is the sum of these conditional
+classes and parts of two words on either side and predicts first the class of the word between and then its part of
+that class; the words of one part follow their shares of the corpus.  A text's score is the sum of these conditional
 log-probabilities.
 
 Documents are coded in blocks with a list of distinct words each, so that only these lists, not every single word,
@@ -83,7 +83,9 @@ class WindowModel:
     """The network's weights.
 
     A word is given as a cell: its class if that holds no other word, and otherwise ``OWN`` plus its place among the
-    parts of all shared classes.  The cell after the last part stands for the space outside a text."""
+    parts of all shared classes.  The cell after the last part stands for the space outside a text.
+
+    A neighbour adds two rows of ``context``: one for its class and, after those, one for its part or for having none."""
 
     context: np.ndarray
     output: np.ndarray
@@ -95,8 +97,8 @@ class WindowModel:
     def start(cls, total: np.ndarray) -> WindowModel:
         """An untrained network over the number of words in each cell."""
         rng = np.random.default_rng(42)
-        context = rng.normal(0, 0.1, (2 * WINDOW, CLASSES, HIDDEN)).astype(np.float32)
         parts = total[OWN:-1].reshape(SHARED, -1) + 1
+        context = rng.normal(0, 0.1, (2 * WINDOW, CLASSES + 1 + parts.shape[1], HIDDEN)).astype(np.float32)
         classes = np.concatenate((total[:OWN], total[OWN:-1].reshape(SHARED, -1).sum(axis=1), total[-1:])) + 1
         return cls(
             context, np.zeros((HIDDEN, CLASSES), np.float32), np.log(classes / classes.sum()).astype(np.float32),
@@ -117,7 +119,9 @@ class WindowModel:
         return OWN + self.part_bias.size
 
     def _classes(self, line: np.ndarray) -> np.ndarray:
-        return np.where(line < OWN, line, OWN + (line - OWN) // self.part_bias.shape[1])
+        """The class of each cell, plus ``CLASSES`` times the number of its part, from 1, if it has one."""
+        kind, place = np.divmod(line - OWN, self.part_bias.shape[1])
+        return np.where(line < OWN, line, OWN + kind + CLASSES * (place + 1) * (line < self.outside))
 
     def _shared(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which words are of a shared class, which of these it is, and their parts."""
@@ -125,8 +129,12 @@ class WindowModel:
         return shared, *np.divmod(cells[shared] - OWN, self.part_bias.shape[1])
 
     def _hidden(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        sides = [i for i in range(-WINDOW, WINDOW + 1) if i]
-        return np.tanh(sum(self.context[i].take(classes[at + side], axis=0) for i, side in enumerate(sides)))
+        total = np.zeros((len(at), HIDDEN), np.float32)
+        for i, side in enumerate(i for i in range(-WINDOW, WINDOW + 1) if i):
+            part, own = np.divmod(classes[at + side], CLASSES)
+            total += self.context[i].take(own, axis=0)
+            total += self.context[i].take(CLASSES + part, axis=0)
+        return np.tanh(total, out=total)
 
     def log_chances(self, line: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The log-probability of the cell at each place ``at`` of ``line``, given its neighbours."""
@@ -136,7 +144,7 @@ class WindowModel:
         for start in range(0, len(at), block):
             part = at[start : start + block]
             hidden = self._hidden(classes, part)
-            found = _log_chance(hidden @ self.output + self.bias, classes[part])
+            found = _log_chance(hidden @ self.output + self.bias, classes[part] % CLASSES)
             shared, kind, place = self._shared(line[part])
             if len(shared):
                 found[shared] += _log_chance(hidden[shared] @ self.part_output + self.part_bias[kind], place)
@@ -149,12 +157,13 @@ class WindowModel:
         classes = self._classes(line)
         sides = [i for i in range(-WINDOW, WINDOW + 1) if i]
         identity = np.eye(SHARED, dtype=np.float32)
-        beside = CLASSES * np.arange(len(sides))  # the first row of each side in the stacked context
+        rows = self.context.shape[1]
+        beside = rows * np.arange(len(sides))  # the first row of each side in the stacked context
         scale = np.float32(rate / STEP)
         for start in range(0, len(at), STEP):
             part = at[start : start + STEP]
             hidden = model._hidden(classes, part)
-            error = _error(hidden @ model.output + model.bias, classes[part]) * scale
+            error = _error(hidden @ model.output + model.bias, classes[part] % CLASSES) * scale
             back = error @ model.output.T
             shared, kind, place = model._shared(line[part])
             if len(shared):
@@ -166,8 +175,10 @@ class WindowModel:
             back *= 1 - hidden**2
             np.subtract(model.output, hidden.T @ error, out=model.output)
             np.subtract(model.bias, error.sum(axis=0), out=model.bias)
-            read = np.zeros((len(part), len(sides) * CLASSES), np.float32)
-            read[np.arange(len(part))[:, None], classes[part[:, None] + sides] + beside] = 1
+            read = np.zeros((len(part), len(sides) * rows), np.float32)
+            kind, own = np.divmod(classes[part[:, None] + sides], CLASSES)
+            read[np.arange(len(part))[:, None], own + beside] = 1
+            read[np.arange(len(part))[:, None], CLASSES + kind + beside] = 1
             np.subtract(model.context, (read.T @ back).reshape(model.context.shape), out=model.context)
         return model
 

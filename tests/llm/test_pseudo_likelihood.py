@@ -78,6 +78,16 @@ def test_words_of_one_class_are_told_apart_by_their_neighbours(documents, monkey
     assert np.mean([mean[i] for i in range(1500)]) > np.mean([mean[i] for i in range(1500, 1530)]) + 0.2
 
 
+def test_neighbours_of_one_class_are_told_apart(monkeypatch):
+    monkeypatch.setattr(pl, "STEP", 16)  # the line is short
+    model = pl.WindowModel.start(np.ones(pl.OWN + pl.SHARED * 4 + 1))
+    first = np.random.default_rng(6).integers(0, 2, 3000)
+    line = np.full(2 * len(first) + 4, model.outside)
+    line[2:-2:2], line[3:-2:2] = pl.OWN + first, first  # two parts of one class, each before a word of its own
+    at = np.arange(3, len(line) - 2, 2)
+    assert np.exp(model.trained(line, at, 1.0).log_chances(line, at)).mean() > 0.9
+
+
 def test_every_distinct_word_has_its_exact_share(documents, monkeypatch):
     monkeypatch.setattr(pl, "BLOCK_ROWS", 50)
     rng = random.Random(4)
