@@ -194,6 +194,25 @@ def test_grouped_runs_match_separate_runs_even_in_chunks(spark, monkeypatch):
         assert together.passes[g] == alone.model.passes[None] == chunked.passes[g]
 
 
+def test_small_groups_need_no_job_for_each_pass(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    data = {g: rng.poisson(rng.gamma(0.4, 3.0, (n, 6))).astype(float) for g, n in (("u1", 300), ("u2", 90), ("u3", 1))}
+    rows = [
+        (g, f"h{i}", [j + 1 for j in range(6) if v[j]], [x for x in v.tolist() if x]) for g, d in data.items() for i, v in enumerate(d)
+    ]
+    points = spark.createDataFrame(rows, "upload_id string, host string, idx array<int>, val array<double>")
+    widths = dict.fromkeys(data, 6)
+    monkeypatch.setattr(km, "WHOLE_GROUP_ENTRIES", -1)
+    spread = km.grouped_kmeans(points, widths, "upload_id", k=7)
+    monkeypatch.undo()
+    monkeypatch.setattr(km, "lloyd", None)
+    whole = km.grouped_kmeans(points, widths, "upload_id", k=7)
+    assert whole.passes == spread.passes and whole.converged == spread.converged and max(whole.passes.values()) > 5
+    for g in data:
+        np.testing.assert_array_equal(whole.centroids[g], spread.centroids[g])
+        assert whole.final_shift[g] == spread.final_shift[g]
+
+
 def test_distances_are_sparse_unless_asked(spark):
     points = points_of(spark, TINY)
     default = cluster_points(points, 3, k=2).model
