@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -255,3 +256,14 @@ def test_copies_are_merged_in_the_landing_shuffle(spark, scratch):
     text = runs._text_lines(lines)
     assert text.count() == 2
     assert text._jdf.queryExecution().executedPlan().toString().count("Exchange ") <= 1
+
+
+def test_large_logs_are_landed_in_more_ranges(spark, scratch, monkeypatch):
+    texts = [line(f"h{n}", f"/s{n}/1") for n in range(400)]
+    monkeypatch.setattr(runs, "LANDED_BYTES", 1000)
+    runs.land_log(log_frame(spark, texts), f"{scratch}/log")
+    files = sorted(p for p in os.listdir(f"{scratch}/log") if p.endswith(".txt"))
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = [open(f"{scratch}/log/{name}").read().splitlines() for name in files]
+    assert sum(parts, []) == texts
+    assert max(sum(map(len, part)) for part in parts) < 3000
