@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from clickstrata.operators import kmeans as km
 from clickstrata.plans import lasting_counts, refreshed_groups
 from clickstrata.sources import steps
 from conftest import line, log_frame
@@ -96,3 +97,24 @@ def test_groups_are_refreshed_by_every_upload(spark, scratch, log):
     refreshed_groups.refresh_groups(spark, frame(spark, log, NAMES[:2]), root, 3, "drop")
     assert rows(refreshed_groups.refresh_groups(spark, frame(spark, log, NAMES), root, 3, "drop")) == once
     assert len(steps.steps(spark, root)) == len(NAMES)
+
+
+def test_small_sets_take_no_job_for_each_pass(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(f"h{n}", [1, 2, 3], [float(rng.randint(1, 40)) for _ in range(3)]) for n in range(300)]
+    points = spark.createDataFrame(rows, "host string, idx array<int>, val array<double>").persist()
+    start = km.start_centroids(points, 3, 6)
+    plain = km.lloyd(points, {None: start})
+    assert plain.passes[None] > 5
+
+    def refused(*_):
+        raise AssertionError("a pass had a job of its own")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(km, "cluster_statistics", refused)
+        small = km.refine(points, start)
+    monkeypatch.setattr(km, "WHOLE_GROUP_ENTRIES", 10)
+    large = km.refine(points, start)
+    for model in (small, large):
+        assert np.array_equal(model.centroids[None], plain.centroids[None])
+        assert (model.passes, model.converged) == (plain.passes, plain.converged)
