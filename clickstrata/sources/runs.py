@@ -41,7 +41,7 @@ MANIFEST = "_manifest"
 SUMMARY_TABLES = ("vocabulary", "section_totals", "centroids", "cluster_sizes", "signatures")
 
 
-# Bytes of text that one task lands; larger logs are cut into more ranges than the session's shuffle partitions.
+# Bytes of text that one task lands; logs with more than that for every core are cut into ranges of this size.
 LANDED_BYTES = 64 * 1024 * 1024
 
 _last_millis = 0
@@ -66,10 +66,11 @@ def _text_lines(lines: DataFrame, folder: Column | None = None) -> DataFrame:
     """Distinct lines range-partitioned and sorted by key, so each task writes one ordered stretch and a large
     upload is spread over many tasks.  Copies of a line share its range, so they are merged after the same shuffle.
 
-    The text is measured first, so that a task sorts no more of a large log than of a small one."""
+    The text is measured first, so that a task sorts no more of a large log than of a small one.  Ranges of a given
+    number stay as they are, while others may be put together by their compressed size."""
     size = lines.agg(F.sum(F.octet_length("line_text").cast("bigint"))).first()[0] or 0
-    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranges = [size // LANDED_BYTES + 1] if size > usual * LANDED_BYTES else []
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    ranges = [size // LANDED_BYTES + 1] if size > cores * LANDED_BYTES else []
     distinct = distinct_lines(lines.select(*LINE_KEY, "line_text").repartitionByRange(*ranges, *LINE_KEY))
     value = F.col("line_text").alias("value")
     if folder is None:

@@ -267,3 +267,14 @@ def test_large_logs_are_landed_in_more_ranges(spark, scratch, monkeypatch):
     parts = [open(f"{scratch}/log/{name}").read().splitlines() for name in files]
     assert sum(parts, []) == texts
     assert max(sum(map(len, part)) for part in parts) < 3000
+
+
+def test_landed_ranges_are_not_put_together(spark, scratch, monkeypatch):
+    texts = [line(f"h{n}", f"/s{n}/1") for n in range(400)]
+    size = sum(map(len, texts))
+    monkeypatch.setattr(runs, "LANDED_BYTES", size // 6)  # more than a range for each core, fewer than shuffle partitions
+    runs.land_log(log_frame(spark, texts), f"{scratch}/log")
+    files = sorted(p for p in os.listdir(f"{scratch}/log") if p.endswith(".txt"))
+    parts = [open(f"{scratch}/log/{name}").read().splitlines() for name in files]
+    assert sum(parts, []) == texts
+    assert max(sum(map(len, part)) for part in parts) < size // 3
