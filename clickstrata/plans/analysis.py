@@ -103,10 +103,10 @@ def _store_features(f: Featurized, c: Clustering, root: str, run_id: str) -> Non
 
 
 def _store_clusters(f: Featurized, c: Clustering, root: str, run_id: str, threshold: int) -> None:
-    members_path = runs.run_path(root, run_id, "members")
-    # Sorted by cluster while the vectors are still sparse, so that writing one folder per cluster sorts no wide rows.
-    members = feat.spread_for_width(c.assigned, f.width, "cluster_id", "host")
-    write_members(feat.dense_vectors(members, f.width, ["cluster_id", "host"]), members_path, mode="overwrite")
+    vector = feat.stored_vector(F.col("idx"), F.col("val"), f.width).alias("features")
+    # A cluster's hosts lie together, so that each cluster gets few files.
+    members = c.assigned.select("cluster_id", "host", vector).repartitionByRange("cluster_id", "host")
+    write_members(members, runs.run_path(root, run_id, "members"), mode="overwrite")
     runs.save_table(c.centroids(), root, run_id, "centroids")
     runs.save_table(c.sizes(), root, run_id, "cluster_sizes")
     runs.save_table(c.signatures(threshold), root, run_id, "signatures")
@@ -122,7 +122,9 @@ def write_members(members: DataFrame, path: str, text: bool = False, mode: str =
     """Store (cluster_id, host, features) with one folder per cluster_id, as
     Parquet or as text lines '(host,[v1,...])'.  Reading one cluster back
     prunes every other folder.  An existing ``path`` is refused unless
-    ``mode`` says otherwise."""
+    ``mode`` says otherwise.
+
+    ``features`` are dense arrays or, in Parquet, also vectors made by ``features.stored_vector``."""
     if text:
         lines = members.select("cluster_id", member_line(F.col("host"), F.col("features")).alias("value"))
         lines.write.mode(mode).partitionBy("cluster_id").text(path)
@@ -157,8 +159,8 @@ def stored_section_report(spark: SparkSession, root: str, run_id: str, threshold
 
 
 def read_members(spark: SparkSession, root: str, run_id: str, cluster_id: int | None = None) -> DataFrame:
-    """A run's members; with ``cluster_id`` only that cluster's folder is read."""
-    members = runs.load_table(spark, root, run_id, "members")
+    """A run's members with their dense vectors; with ``cluster_id`` only that cluster's folder is read."""
+    members = feat.read_stored_vectors(spark, runs.run_path(root, run_id, "members"))
     if cluster_id is not None:
         members = members.filter(F.col("cluster_id") == cluster_id)
     return members

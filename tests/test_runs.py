@@ -278,3 +278,19 @@ def test_landed_ranges_are_not_put_together(spark, scratch, monkeypatch):
     parts = [open(f"{scratch}/log/{name}").read().splitlines() for name in files]
     assert sum(parts, []) == texts
     assert max(sum(map(len, part)) for part in parts) < size // 3
+
+
+def test_members_are_stored_without_their_zeros(spark, scratch):
+    texts = [line(f"h{n}", f"/s{'a' * n}/1") for n in range(1, 41)]
+    analysis.analyze_log(spark, log_frame(spark, texts), scratch, "table_1")
+    stored = spark.read.parquet(f"{scratch}/table_1/members")
+    assert [tuple(r) for r in stored.select("features.size", "features.values").distinct().collect()] == [(40, [1.0])]
+    found = {r["host"]: r["features"] for r in analysis.read_members(spark, scratch, "table_1").collect()}
+    assert found == {f"h{n}": [float(n == m) for m in range(1, 41)] for n in range(1, 41)}
+
+
+def test_members_stored_as_arrays_are_still_read(spark, scratch):
+    members = spark.createDataFrame([(1, "a", [0.0, 2.0])], "cluster_id int, host string, features array<double>")
+    analysis.write_members(members, f"{scratch}/table_1/members")
+    row = analysis.read_members(spark, scratch, "table_1", 1).first()
+    assert (row["host"], row["features"]) == ("a", [0.0, 2.0])
